@@ -265,3 +265,31 @@ def center_distances(invoices: DataFrame, model: StoredModel) -> DataFrame:
     return invoices.select("invoice_no", F.explode(pairs).alias("_p")).select(
         "invoice_no", "_p.leaf_index", "_p.sq_distance"
     )
+
+
+def save_model(spark, model: StoredModel, path: str, overwrite: bool = False) -> None:
+    """Write a model as two small tables, ``registry`` and ``centers``, under ``path``.
+
+    An existing model is replaced only when ``overwrite`` is set.
+    """
+    mode = "overwrite" if overwrite else "errorifexists"
+    reg = spark.createDataFrame(
+        [(model.name, model.algorithm, model.k, model.threshold, model.distance_rank)],
+        "model_name string, algorithm string, k int, threshold double, distance_rank int",
+    )
+    nodes = spark.createDataFrame(
+        [(model.name, n.node_id, n.parent_id, n.leaf_index, [float(v) for v in n.center]) for n in model.nodes],
+        "model_name string, node_id int, parent_id int, leaf_index int, center array<double>",
+    )
+    reg.coalesce(1).write.mode(mode).parquet(f"{path}/registry")
+    nodes.coalesce(1).write.mode(mode).parquet(f"{path}/centers")
+
+
+def load_model(spark, path: str) -> StoredModel:
+    """Read a model written by ``save_model``."""
+    reg = spark.read.parquet(f"{path}/registry")
+    centers = spark.read.parquet(f"{path}/centers")
+    models = load_models(reg, centers)
+    if len(models) != 1:
+        raise ValueError(f"{path} holds {len(models)} models, expected one")
+    return next(iter(models.values())).check()

@@ -246,7 +246,32 @@ SELECT r.model_name, r.algorithm, n.leaf_index, n.center, r.threshold
 FROM model_registry r JOIN nodes n USING (model_name)
 WHERE r.model_name = 'kmeans_main' AND n.leaf_index IS NOT NULL"""
 
+MODEL_ROUNDTRIP_SQL = f"""{SCORED}
+SELECT a.model_name, a.invoice_no, a.cluster, a.distance, r.threshold, a.distance > r.threshold AS anomalous
+FROM assigned a JOIN model_registry r USING (model_name)
+WHERE a.model_name IN ('kmeans_main', 'bisect_main', 'kmeans_single')"""
+
+ELBOW_SELECTION_SQL = """
+WITH d AS (SELECT DISTINCT run_id, algorithm, k, cost FROM sweep_costs WHERE cost IS NOT NULL),
+r AS (SELECT *, lead(cost) OVER (PARTITION BY run_id, algorithm ORDER BY k) / nullif(cost, 0) AS ratio FROM d)
+SELECT run_id, algorithm,
+  CAST(coalesce(min(k) FILTER (WHERE ratio > 0.7 AND NOT isnan(ratio)), max(k)) AS INTEGER) AS chosen_k,
+  count(*) AS candidates
+FROM r GROUP BY run_id, algorithm"""
+
+SWEEP_CURVE_CHECKS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sweep_costs WHERE cost IS NOT NULL),
+s AS (SELECT *, cost > lag(cost) OVER (PARTITION BY run_id, algorithm ORDER BY k) AS rise FROM d),
+runs AS (SELECT DISTINCT run_id, algorithm FROM sweep_costs)
+SELECT r.run_id, r.algorithm, count(s.k) AS present,
+  20 - count(DISTINCT s.k) FILTER (WHERE s.k BETWEEN 1 AND 20) AS missing,
+  count(*) FILTER (WHERE s.rise) AS rises, count(*) FILTER (WHERE s.cost = 0) AS zeros
+FROM runs r LEFT JOIN s USING (run_id, algorithm) GROUP BY r.run_id, r.algorithm"""
+
 ORACLES = {
+    "model_roundtrip": MODEL_ROUNDTRIP_SQL,
+    "elbow_selection": ELBOW_SELECTION_SQL,
+    "sweep_curve_checks": SWEEP_CURVE_CHECKS_SQL,
     "read_training_csv": READ_TRAINING_CSV_SQL,
     "validate_training_lines": VALIDATE_TRAINING_LINES_SQL,
     "invoice_hour": INVOICE_HOUR_SQL,
