@@ -80,6 +80,28 @@ def cancelled_invoices(invoices: DataFrame, gap_seconds: int = DEFAULTS.gap_seco
     )
 
 
+def just_before(ts: Column) -> Column:
+    """One microsecond before ``ts``: turns ``start <= t < end`` windows into ``start < ts <= end``."""
+    return ts - F.make_dt_interval(secs=F.lit(0.000001))
+
+
+def sliding_counts_shifted(
+    events: DataFrame,
+    shifted_col: str,
+    counts: dict[str, Column],
+    window_seconds: int = DEFAULTS.window_seconds,
+    slide_seconds: int = DEFAULTS.slide_seconds,
+) -> DataFrame:
+    """``sliding_counts`` over a column already moved back by ``just_before``.
+
+    A stream needs this form: its watermark must be declared on the very
+    column the windows are built from.
+    """
+    win = F.window(F.col(shifted_col), f"{window_seconds} seconds", f"{slide_seconds} seconds")
+    agg = events.groupBy(win.alias("w")).agg(*[c.alias(n) for n, c in counts.items()])
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *counts.keys())
+
+
 def sliding_counts(
     events: DataFrame,
     ts: Column,
@@ -93,8 +115,7 @@ def sliding_counts(
     microsecond turns that into ``start < ts <= end``.  Each event expands
     into ``window / slide`` windows before the partial aggregation.
     """
-    shifted = ts - F.make_dt_interval(secs=F.lit(0.000001))
-    win = F.window(shifted, f"{window_seconds} seconds", f"{slide_seconds} seconds")
+    win = F.window(just_before(ts), f"{window_seconds} seconds", f"{slide_seconds} seconds")
     agg = events.groupBy(win.alias("w")).agg(*[c.alias(n) for n, c in counts.items()])
     return agg.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *counts.keys()
