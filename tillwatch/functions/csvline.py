@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 _FIELD = r'[ ]*(?:"(?:[^"]|"")*"[ ]*|[^," ][^,]*|)'
 # A whole well-formed line: fields separated by commas.
 LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
-# Each field of a well-formed line, in order.
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+# Each field of a well-formed line, in order, matched on the line with a
+# comma put in front: every match then consumes its own separator, so an
+# empty first field cannot be skipped as an empty match.
+FIELD_PATTERN = rf",({_FIELD})"
 # Field 3: an integer with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Field 5: a plain decimal number with an optional sign.
@@ -42,7 +44,9 @@ FIELD_NAMES = (
 
 def split_fields(value: Column) -> Column:
     """The raw fields of a well-formed line (null when the line is malformed)."""
-    return F.when(value.rlike(LINE_PATTERN), F.regexp_extract_all(value, F.lit(FIELD_PATTERN), 1))
+    return F.when(
+        value.rlike(LINE_PATTERN), F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(FIELD_PATTERN), 1)
+    )
 
 
 def unquote(raw: Column) -> Column:

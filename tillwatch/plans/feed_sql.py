@@ -30,7 +30,7 @@ DECODED_CTE = f"""
 records AS (SELECT DISTINCT * FROM feed_messages WHERE topic = 'purchases'),
 split AS (
   SELECT *, CASE WHEN regexp_full_match(value, '{_full(LINE_PATTERN)}')
-                 THEN regexp_extract_all(value, '{FIELD_PATTERN}', 1) END AS parts
+                 THEN regexp_extract_all(',' || value, '{FIELD_PATTERN}', 1) END AS parts
   FROM records),
 fields AS (
   SELECT *, {_unquote('parts[1]')} AS f0, {_unquote('parts[2]')} AS f1, {_unquote('parts[3]')} AS f2,
