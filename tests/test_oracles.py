@@ -44,9 +44,20 @@ def duck(data_dir):
     return con
 
 
+def _same(a, b):
+    """Equal values; doubles may differ in the last bits, since a sum of many
+    doubles depends on the order in which the two engines add them."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, duck, data_dir, name):
     got = _rows(QUERIES[name](spark, os.path.join(data_dir, "sf0.01")).collect())
     want = _rows(duck.sql(SQL[name]).fetchall())
     assert len(got) == len(want)
-    assert got == want
+    bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
+    assert not bad, bad[:5]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillwatch.config import DEFAULTS
 from tillwatch.operators.features import price_aggregates, exact_mean
 from tillwatch.functions.hour import invoice_hour
+from tillwatch.session import materialize
 
 ORDER = ["_us", "partition", "offset"]
 US = 1_000_000
@@ -32,11 +33,14 @@ def sessionize(
     gap_seconds: int = DEFAULTS.gap_seconds,
     bucket_seconds: int = DEFAULTS.scan_bucket_seconds,
     key: str = "invoice_no",
+    reuse: bool = True,
 ) -> DataFrame:
     """Every purchase with ``_us`` (event time, µs), ``gap_us`` and ``session_no``.
 
     ``gap_us`` is the time since the previous purchase of the same number
     (null for the first); ``session_no`` counts sessions from 1 per number.
+    With ``reuse`` the bucket-level scan is materialized once, since both
+    the bucket summary and the final join read it.
     """
     gap_us = gap_seconds * US
     p = purchases.withColumn("_us", F.unix_micros("event_ts")).withColumn(
@@ -47,6 +51,8 @@ def sessionize(
     p = p.withColumn(
         "_start_in", (F.col("_prev_in").isNotNull() & (F.col("_us") - F.col("_prev_in") > gap_us)).cast("long")
     ).withColumn("_starts_in", F.sum("_start_in").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+    if reuse:
+        p = materialize(p)
 
     summary = p.groupBy(key, "_bucket").agg(
         F.min("_us").alias("_first_us"),

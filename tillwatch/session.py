@@ -36,7 +36,11 @@ def work_root(spark: SparkSession) -> str:
     folder under the system temporary directory.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir()
+    shared = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and shared:
+        sc.setCheckpointDir(shared)
+        root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
@@ -50,3 +54,14 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the work root for one run of a job."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the copy.
+
+    For an intermediate result read by more than one later step: it is
+    computed once instead of once per reader, and a lost executor re-reads
+    the files instead of replaying the lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
