@@ -9,6 +9,7 @@ parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRAINING_LINES = T.StructType(
@@ -105,3 +106,31 @@ def model_registry(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_centers(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "cluster_centers")
+
+
+# Columns of the shop's purchase export, in file order:
+# InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country
+PURCHASE_CSV = T.StructType([f for f in TRAINING_LINES.fields if f.name != "line_no"])
+
+
+def purchase_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Purchase lines from CSV exports, in the layout of ``training_lines``.
+
+    Columns are taken by position with the declared types (the header row,
+    if any, is skipped, not used for names), so no pass over the data is
+    spent inferring a schema.  Fields may be double-quoted with ``""`` for
+    a quote inside; a number that does not parse becomes null, and the
+    line is kept so the line checks can report it.  ``line_no`` increases
+    in file order within each file (it is not consecutive); it comes from
+    the split and row position, so reading never funnels through one task.
+    """
+    lines = (
+        spark.read.schema(PURCHASE_CSV)
+        .option("header", header)
+        .option("enforceSchema", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    return lines.select(F.monotonically_increasing_id().alias("line_no"), *PURCHASE_CSV.fieldNames())
