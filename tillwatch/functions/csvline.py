@@ -30,6 +30,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Field 5: a plain decimal number with an optional sign.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
+# Reject reasons, in the order they are checked.
+REASONS = ("field_count", "missing_invoice", "bad_quantity", "bad_price")
+
 FIELD_NAMES = (
     "invoice_no",
     "stock_code",

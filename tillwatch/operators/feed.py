@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.csvline import FIELD_NAMES, reason_from_fields, split_fields, unquote
+from tillwatch.functions.csvline import FIELD_NAMES, REASONS, reason_from_fields, split_fields, unquote
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -92,6 +92,30 @@ def reject_rate_per_minute(records: DataFrame) -> DataFrame:
     )
 
 
+def rejects_by_partition_minute(records: DataFrame) -> DataFrame:
+    """Per partition, minute of ``msg_ts`` and reason: rejected records, and all records of that minute.
+
+    A broken till shows one reason spread over every partition; a broken
+    partition shows rejects in one partition only.  One aggregation counts
+    all records and each reason side by side (partial on the map side),
+    then the per-reason columns become rows; only reasons that occur are
+    kept.
+    """
+    tagged = with_decoding(records).select(
+        "partition", minute_of(F.col("msg_ts")).alias("minute_start"), "reason"
+    )
+    counts = tagged.groupBy("partition", "minute_start").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count(F.when(F.col("reason") == r, F.lit(1))).alias(r) for r in REASONS],
+    )
+    per_reason = counts.unpivot(
+        ["partition", "minute_start", "records"], list(REASONS), "reason", "rejected"
+    )
+    return per_reason.filter(F.col("rejected") > 0).select(
+        "partition", "minute_start", "reason", "rejected", "records"
+    )
+
+
 def feed_quality_by_partition(messages: DataFrame, topic: str = "purchases", block: int = 1 << 20) -> DataFrame:
     """Per partition: stored rows, distinct records, offset range, rejects, late records.
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.config import DEFAULTS
+from tillwatch.config import DEFAULTS, FEATURES
 from tillwatch.operators import assembly, feed, monitoring, sessions
 from tillwatch.operators import features as feat
 from tillwatch.operators import models as mdl
@@ -65,6 +65,11 @@ def reject_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
     return feed.reject_rate_per_minute(records(spark, base))
 
 
+def feed_rejects_by_partition_minute(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected records per partition, minute and reason, with the minute's record count."""
+    return feed.rejects_by_partition_minute(records(spark, base))
+
+
 def feed_quality_by_partition(spark: SparkSession, base: str) -> DataFrame:
     """Per-partition health: rows, records, offsets, rejects, late records."""
     return feed.feed_quality_by_partition(tables.feed_messages(spark, base))
@@ -205,3 +210,32 @@ def cancellation_counts_by_session(spark: SparkSession, base: str) -> DataFrame:
             "cancelled": F.count(F.when(F.coalesce(F.col("invoice_no").startswith("C"), F.lit(False)), F.lit(1))),
         },
     )
+
+
+def model_drift_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored model's cost over the feed's invoices, per UTC day the invoice closed.
+
+    Only invoices that pass the training rule are scored, so a day's mean
+    distance compares with what the model was fitted on; a rising mean or
+    anomaly count says the model is due for retraining.  Every model is
+    scored in the same pass over the invoices (k-means by nearest leaf,
+    bisecting by tree descent); the grouping by model and day is partial
+    on the map side and yields one row per model and day.
+    """
+    models = mdl.load_models(tables.model_registry(spark, base), tables.cluster_centers(spark, base))
+    ordered = [models[n].check() for n in sorted(models)]
+    day = F.date_from_unix_date(F.floor(F.unix_micros("last_updated") / F.lit(86_400_000_000)).cast("int"))
+    usable = feat.training_filter(invoices(spark, base)).select(day.alias("day"), *FEATURES)
+    scored = mdl.score_many(usable, ordered, ["day"])
+    threshold = F.lit(None).cast("double")
+    for m in ordered:
+        if m.threshold is not None:
+            threshold = F.when(F.col("model_name") == m.name, F.lit(float(m.threshold))).otherwise(threshold)
+    out = scored.groupBy("model_name", "day").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("distance").alias("cost"),
+        F.count(F.when(F.col("distance") > threshold, F.lit(1))).alias("anomalies"),
+    )
+    return out.select(
+        "model_name", "day", "invoices", "cost", (F.col("cost") / F.col("invoices")).alias("mean_distance"), "anomalies"
+    )

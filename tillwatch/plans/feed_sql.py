@@ -7,7 +7,7 @@ session" pointers found with a range join.
 """
 
 from tillwatch.functions.csvline import DECIMAL_PATTERN, FIELD_PATTERN, INTEGER_PATTERN, LINE_PATTERN
-from tillwatch.plans.history_sql import _hour
+from tillwatch.plans.history_sql import ASSIGNED_CTE, DESCENT_CTE, NEAREST_CTE, NODES_CTE, _hour
 
 GAP_US = 40 * 1_000_000
 RETENTION_US = 480 * 1_000_000
@@ -129,6 +129,15 @@ SELECT make_timestamp(epoch_us(msg_ts) - epoch_us(msg_ts) % 60000000) AS minute_
   count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
 FROM decoded GROUP BY 1"""
 
+FEED_REJECTS_BY_PARTITION_MINUTE_SQL = f"""WITH {DECODED_CTE},
+tagged AS (
+  SELECT partition, make_timestamp(epoch_us(msg_ts) - epoch_us(msg_ts) % 60000000) AS minute_start, reason
+  FROM decoded),
+counted AS (SELECT partition, minute_start, reason, count(*) AS rejected FROM tagged GROUP BY partition, minute_start, reason)
+SELECT partition, minute_start, reason, rejected,
+  CAST(sum(rejected) OVER (PARTITION BY partition, minute_start) AS BIGINT) AS records
+FROM counted QUALIFY reason IS NOT NULL"""
+
 FEED_QUALITY_BY_PARTITION_SQL = f"""WITH {DECODED_CTE},
 rows_ AS (SELECT partition, count(*) AS rows FROM feed_messages WHERE topic = 'purchases' GROUP BY partition),
 late AS (
@@ -254,6 +263,24 @@ APPROX_DISTINCT_CHECK_SQL = f"""WITH {DECODED_CTE}
 SELECT make_timestamp(us - us % 3600000000) AS hour_start, count(*) AS purchases,
   count(DISTINCT invoice_no) AS invoice_numbers FROM purchases GROUP BY 1"""
 
+# The feed invoices that pass the training rule, under the name the scoring
+# CTEs read; an invoice number can open several invoices, so the key pairs
+# it with the invoice's first time.
+_FEED_TRAINING_CTE = """
+training AS (
+  SELECT invoice_no || '@' || CAST(epoch_us(first_ts) AS VARCHAR) AS invoice_no,
+    CAST(DATE '1970-01-01' + CAST(floor(epoch_us(last_updated) / 86400000000) AS INTEGER) AS DATE) AS day,
+    avg_unit_price, min_unit_price, max_unit_price, invoice_hour, number_items
+  FROM invoices
+  WHERE invoice_no IS NOT NULL AND NOT starts_with(invoice_no, 'C') AND invoice_hour >= 0
+    AND number_items > 0 AND avg_unit_price > 0 AND min_unit_price > 0 AND max_unit_price > 0)"""
+
+MODEL_DRIFT_COST_SQL = f"""{ASSEMBLED},{_FEED_TRAINING_CTE},{NODES_CTE},{NEAREST_CTE},{DESCENT_CTE},{ASSIGNED_CTE}
+SELECT a.model_name, t.day, count(*) AS invoices, sum(a.distance) AS cost, sum(a.distance) / count(*) AS mean_distance,
+  count(*) FILTER (WHERE a.distance > r.threshold) AS anomalies
+FROM assigned a JOIN training t USING (invoice_no) JOIN model_registry r USING (model_name)
+GROUP BY a.model_name, t.day"""
+
 ORACLES = {
     "read_feed": READ_FEED_SQL,
     "decode_purchases": DECODE_PURCHASES_SQL,
@@ -277,4 +304,6 @@ ORACLES = {
     "stream_invoice_vectors": STREAM_INVOICE_VECTORS_SQL,
     "hourly_invoice_activity": HOURLY_INVOICE_ACTIVITY_SQL,
     "customer_anomaly_counts": CUSTOMER_ANOMALY_COUNTS_SQL,
+    "feed_rejects_by_partition_minute": FEED_REJECTS_BY_PARTITION_MINUTE_SQL,
+    "model_drift_cost": MODEL_DRIFT_COST_SQL,
 }
