@@ -41,7 +41,6 @@ from pyspark.sql import types as T
 
 from tillwatch.config import DEFAULTS
 from tillwatch.operators.sessions import US, sessionize, summarize
-from tillwatch.session import materialize
 
 # The segment walk runs in Python workers; ship its code with the task so
 # workers need not have this package installed.
@@ -111,8 +110,9 @@ def label_purchases(
     purchase of their invoice number.
     """
     retention_us = retention_seconds * US
-    # Read twice below (session bounds and the join back), so written once.
-    rows = materialize(sessionize(purchases, gap_seconds))
+    # Read twice below (session bounds and the join back); both reads start
+    # from the scan that ``sessionize`` has already written once.
+    rows = sessionize(purchases, gap_seconds)
     bounds = rows.groupBy("invoice_no", "session_no").agg(
         F.min("_us").alias("start_us"), F.max("_us").alias("end_us")
     )
