@@ -5,11 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tillwatch.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from tillwatch.session import local_session
+
     return local_session(4, shuffle_partitions=8, app="tillwatch-tests")
 
 
