@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.small_side import small_side
 from tillwatch.session import materialize
 
 SEED = 17
@@ -82,9 +83,7 @@ def mix_sources(
     that share an id are drawn alike; an empty table gives an empty mix.
     """
     rates = source_rates(df, source_col, weights, total)
-    rates = materialize(rates.select("source", poisson_steps(F.col("rate")).alias("steps")))
-    if rates.count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
+    rates = small_side(rates.select("source", poisson_steps(F.col("rate")).alias("steps")), BROADCAST_SOURCES)
     row = F.struct(*[df[c].alias(c) for c in df.columns])
     rows = df.select(row.alias("row"), df[source_col].alias("of"), df[id_col].alias("id"))
     drawn = rows.join(rates, F.col("of").eqNullSafe(F.col("source"))).select(
