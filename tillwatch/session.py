@@ -31,7 +31,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  On a cluster this must be set to a
+    A URL with its scheme, read from ``spark.checkpoint.dir``.  On a cluster this must be set to a
     shared file system; only a local-mode session without it gets a fresh
     folder under the system temporary directory.
     """
@@ -46,8 +46,6 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
         root = sc.getCheckpointDir()
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root
 
 
