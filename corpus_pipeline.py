@@ -18,12 +18,12 @@ from tillwatch.llm.language_id import UNKNOWN, fit_languages, language_column
 from tillwatch.llm.mixing import mix_sources
 from tillwatch.llm.simhash import near_duplicates
 from tillwatch.llm.small_side import small_side
-from tillwatch.session import run_folder
+from tillwatch.session import materialize, run_folder
 
 
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """``docs`` except those whose id is in ``removed``."""
-    return docs.join(small_side(removed.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(materialize(removed.select("doc_id"))), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

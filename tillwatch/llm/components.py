@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.small_side import small_side
 from tillwatch.session import materialize
 
 
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         best = pairs.groupBy("a").agg(F.min(_order("b", turn)).alias("best"))
         step = materialize(best.select(F.col("a").alias("node"), F.least("best", _order("a", turn))["node"].alias("to")))
         steps.append(step)
-        ends = pairs.join(step.toDF("a", "to_a"), "a").join(step.toDF("b", "to_b"), "b")
+        ends = pairs.join(small_side(step.toDF("a", "to_a")), "a").join(small_side(step.toDF("b", "to_b")), "b")
         pairs = materialize(ends.where("to_a <> to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct())
     if not steps:
         return pairs.toDF("node", "component")

@@ -13,11 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.small_side import small_side
 from tillwatch.session import materialize
 
 #: Bits of the bitmap that marks repeated keys.  It is broadcast, at most
 #: BITMAP_BITS / 64 rows; a fuller bitmap only sends more rows to the full hash.
 BITMAP_BITS = 1 << 22
+#: Most groups of copies that are broadcast, at about 100 bytes each; more are joined by a shuffle.
+BROADCAST_GROUPS = 200_000
 
 
 def _still_repeated(rows: DataFrame, key: Column) -> DataFrame:
@@ -66,12 +69,12 @@ def duplicate_groups(
     hashed = materialize(rows.select("id", "carried", F.when(F.col("suspect"), F.sha2("text", 256)).alias("digest")))
 
     suspects = hashed.where("digest is not null")
-    groups = (
+    groups = materialize(
         suspects.groupBy("digest")
         .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    grouped = suspects.join(groups, "digest", "left").select(
+    grouped = suspects.join(small_side(groups, BROADCAST_GROUPS), "digest", "left").select(
         "id", "carried",
         F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

@@ -83,10 +83,10 @@ def mix_sources(
     that share an id are drawn alike; an empty table gives an empty mix.
     """
     rates = source_rates(df, source_col, weights, total)
-    rates = small_side(rates.select("source", poisson_steps(F.col("rate")).alias("steps")), BROADCAST_SOURCES)
+    rates = materialize(rates.select("source", poisson_steps(F.col("rate")).alias("steps")))
     row = F.struct(*[df[c].alias(c) for c in df.columns])
     rows = df.select(row.alias("row"), df[source_col].alias("of"), df[id_col].alias("id"))
-    drawn = rows.join(rates, F.col("of").eqNullSafe(F.col("source"))).select(
+    drawn = rows.join(small_side(rates, BROADCAST_SOURCES), F.col("of").eqNullSafe(F.col("source"))).select(
         "row", "id", poisson_draw(F.col("steps"), uniform(F.lit(seed), F.col("id"))).alias("copies")
     )
     copies = drawn.where("copies > 0").select(

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.session import materialize
-
 
 def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
-    """``df``, computed once, and sent to every task if it has at most ``most_rows`` rows.
+    """``df``, sent to every task if it has at most ``most_rows`` rows, else left to a shuffle.
 
-    A larger table is left to a shuffled hash join.  Rows must be short.
+    ``df`` must be computed already (see ``materialize``) and its rows
+    must be short.  The shuffle forgets how ``df`` is partitioned: then
+    Spark shuffles both sides for the join, and can split a key that holds
+    much of the other side over several tasks.
     """
-    df = materialize(df)
-    return F.broadcast(df) if df.count() <= most_rows else df.hint("shuffle_hash")
+    if df.count() <= most_rows:
+        return F.broadcast(df)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).hint("shuffle_hash")

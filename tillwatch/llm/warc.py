@@ -124,7 +124,7 @@ def write_archive(
         .groupBy("sha").agg(F.max("id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
     name = lambda i: F.concat(F.lit("urn:capture:"), F.coalesce(F.col(i).cast("string"), F.lit("")), F.lit(":"), "sha")
-    captures = rows.join(small_side(repeated), "sha", "left").select(
+    captures = rows.join(small_side(materialize(repeated), 200_000), "sha", "left").select(
         name("id").alias("name"), "url", "payload",
         F.when(F.col("stored").isNotNull() & ~F.col("id").eqNullSafe(F.col("stored")), name("stored")).alias("refers_to"),
     )
