@@ -27,7 +27,7 @@ def test_held_out_examples_and_odd_rows(table):
     odd = [(5000, None, None), (5001, "", None), (5002, "GRUMBLERS everywhere", None), (5003, "plain1 " * 200_000 + "vexor", 0)]
     docs = table(rows[900:] + [(*r, None, None) for r in odd], SCHEMA)
     training = table(rows[:900] + [(7000, "vexor plain1", None, None, None), (7001, "vexor", 5, None, None)], SCHEMA)
-    got = {r["doc_id"]: r for r in score_toxicity(docs, training).collect()}
+    got = {r["doc_id"]: r for r in score_toxicity(docs, fit_examples(training, training)).collect()}
     assert len(got) == 304
     wrong = [i for i, _, toxic, _, _ in rows[900:] if got[i]["predicted"] != toxic]
     assert len(wrong) <= 3
@@ -36,7 +36,7 @@ def test_held_out_examples_and_odd_rows(table):
 
 
 def test_neighbours_equal_brute_force(table):
-    index = fit_examples(table([r[:3] for r in labelled(random.Random(8), 900)], "id long, text string, toxic int"))
+    index = fit_examples(*[table(labelled(random.Random(8), 900), SCHEMA)] * 2)
     assert index.blocks > 2
     matrix = np.zeros((len(index.ids), len(index.terms)))
     for cell in range(len(index.offsets) - 1):
@@ -56,6 +56,6 @@ def test_neighbours_equal_brute_force(table):
 
 def test_no_labels_and_empty_tables(table):
     docs = table([(1, "some text", None, None, None)], SCHEMA)
-    assert [tuple(r)[:3] for r in score_toxicity(docs, docs).collect()] == [(1, 0.0, 0)]
-    assert score_toxicity(docs.limit(0), docs).collect() == []
+    assert [tuple(r)[:3] for r in score_toxicity(docs, fit_examples(docs, docs)).collect()] == [(1, 0.0, 0)]
+    assert score_toxicity(docs.limit(0), fit_examples(docs, docs.limit(0))).collect() == []
     assert ExampleIndex(np.empty(0, np.int64), np.empty(0), 0.0, []).judge("text") == (0.0, [])

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.sampling import labelled_sample
+from tillwatch.llm.small_side import small_side
 from tillwatch.llm.words import split_words
 from tillwatch.session import materialize
 
@@ -155,18 +156,30 @@ def _telling_terms(sample: DataFrame, terms: int) -> tuple[np.ndarray, np.ndarra
     return np.array([r["term"] for r in top], np.int64), idf
 
 
-def fit_examples(rows: DataFrame, per_label: int = EXAMPLES_PER_LABEL, terms: int = TERMS) -> ExampleIndex:
-    """Index the labelled ``rows`` (``id``, ``text``, ``toxic``), about ``per_label`` of each label.
+def fit_examples(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    per_label: int = EXAMPLES_PER_LABEL,
+    terms: int = TERMS,
+) -> ExampleIndex:
+    """Index texts of ``docs`` that ``labels`` marks 0 or 1 in ``label_col``, about ``per_label`` of each.
 
-    Rows whose label is neither 0 nor 1 are not used.  Near copies count as
+    ``labels`` names documents by ``id_col``; it is sampled before texts
+    are looked up, so that only the examples' texts move.  Near copies count as
     one example, or the words they share would look telling.  Examples without a
     telling term have no direction; they only set the base rate.
     """
-    sample = labelled_sample(rows.where("toxic in (0, 1)"), "toxic", per_label, SEED)
+    known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("toxic"))
+    picked = small_side(materialize(labelled_sample(known.where("toxic in (0, 1)"), "toxic", per_label, SEED)))
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    sample = texts.join(picked, "id").select("id", "text", "toxic", "stands_for")
     one = F.min(F.struct("id", "toxic", "stands_for", "text")).alias("one")
     sample = materialize(sample.groupBy(_rarest_passage(F.col("text"))).agg(one).select("one.*"))
     index = ExampleIndex(*_telling_terms(sample, terms), 0.0, [])
-    id_type = rows.schema["id"].dataType.simpleString()
+    id_type = sample.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,19 +207,14 @@ def toxicity_column(text: Column, index: ExampleIndex) -> Column:
     return run(text)
 
 
-def score_toxicity(
-    docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
-) -> DataFrame:
+def score_toxicity(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``score`` (0 to 1), ``predicted`` and ``evidence`` for every row of ``docs``.
 
-    ``training`` has the same columns and a label of 0 or 1.  A text with
-    no term in common with a toxic example, an empty or null one included,
-    gets the base rate of labelled texts of that kind.  Without labelled
-    toxic rows every score is 0.  Other columns are ignored.
+    A text with no term in common with a toxic example, an empty or null
+    one included, gets the base rate of labelled texts of that kind.  With
+    an index of no toxic examples every score is 0.  Other columns are
+    ignored.
     """
-    index = fit_examples(training.select(
-        training[id_col].alias("id"), training[text_col].alias("text"), training[label_col].cast("int").alias("toxic")
-    ))
     found = docs.select(docs[id_col].alias("id"), toxicity_column(docs[text_col], index).alias("found"))
     return found.select(
         F.col("id").alias(id_col), "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence"
@@ -223,5 +231,5 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     known = labels.where(~held_out(F.col("doc_id")))
-    found = score_toxicity(docs, docs.select("doc_id", "text").join(known, "doc_id"))
+    found = score_toxicity(docs, fit_examples(docs, known))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "evidence")
