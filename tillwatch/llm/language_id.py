@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,8 @@ FILTERS = 8
 TEXTS_PER_LANGUAGE = 1500
 WINDOWS_PER_TEXT = 2
 UNKNOWN = "und"
+#: Texts that are judged together.
+BATCH = 64
 SEED = 11
 
 
@@ -77,15 +78,15 @@ class ByteNetwork:
         """Language and probability per text, the mean over its windows weighted by their bytes."""
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         usable = [i for i, t in enumerate(texts) if has_letter(t)] if self.languages else []
-        for at in range(0, len(usable), 64):  # short texts share a batch
-            some = usable[at:at + 64]
-            windows = [windows_of(texts[i]) for i in some]
-            starts = np.cumsum([0] + [len(w) for w in windows[:-1]])
-            joined = np.concatenate(windows)
-            odds = self.probabilities(joined) * np.count_nonzero(joined, axis=1)[:, None]
-            for i, row in zip(some, np.add.reduceat(odds, starts, axis=0), strict=True):
-                names[i] = self.languages[int(row.argmax())]
-                scores[i] = min(1.0, float(row.max() / row.sum()))
+        if not usable:
+            return names, scores
+        windows = [windows_of(texts[i]) for i in usable]
+        starts = np.cumsum([0] + [len(w) for w in windows[:-1]])
+        joined = np.concatenate(windows)
+        odds = self.probabilities(joined) * np.count_nonzero(joined, axis=1)[:, None]
+        for i, row in zip(usable, np.add.reduceat(odds, starts, axis=0), strict=True):
+            names[i] = self.languages[int(row.argmax())]
+            scores[i] = min(1.0, float(row.max() / row.sum()))
         return names, scores
 
 
@@ -165,12 +166,17 @@ def fit_languages(rows: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> By
 def language_column(text: Column, network: ByteNetwork) -> Column:
     """Struct of ``lang`` and ``score`` for a text column."""
 
-    @F.pandas_udf("lang string, score double")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        names, scores = network.predict([t if isinstance(t, str) else None for t in texts])
-        return pd.DataFrame({"lang": names, "score": scores})
-
-    return run(text)
+    @F.arrow_udf("lang string, score double")
+    def run(texts: pa.Array) -> pa.Array:
+        names, scores = [], []
+        for at in range(0, len(texts), BATCH):  # short texts share a batch
+            found = network.predict(texts[at:at + BATCH].to_pylist())
+            names += found[0]
+            scores += found[1]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+
+    # Else Spark runs the network anew for each use of the column, in a filter and a projection for instance.
+    return run.asNondeterministic()(text)
 
 
 def identify_languages(

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,13 @@ MOST_GAP = 15
 #: Share of a template that must be covered for its label to count.
 LEAST_COVER = 0.6
 
-FIELDS = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans"]
+_SPAN = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("cover", pa.float64())])
+#: What is found in a text.
+FOUND = pa.struct([
+    ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()),
+    ("base_labels", pa.list_(pa.string())), ("labels", pa.list_(pa.string())), ("score", pa.float64()),
+    ("spans", pa.list_(_SPAN)),
+])
 
 
 @dataclass
@@ -165,13 +171,12 @@ def licence_column(text: Column, phrases: Mapping[str, str] = PHRASES, templates
     """Struct with what ``scan_licences`` returns, for a text column."""
     automaton = LicenceAutomaton(phrases, templates)
 
-    @F.pandas_udf(
+    @F.arrow_udf(
         "n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, "
         "score double, spans array<struct<label:string,start:long,end:long,cover:double>>"
     )
-    def run(texts: pd.Series) -> pd.DataFrame:
-        found = pd.DataFrame([automaton.scan(t if isinstance(t, str) else None) for t in texts], columns=FIELDS)
-        return found.astype({"first_word": "Int64", "last_word": "Int64"})
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array((automaton.scan(t.as_py()) for t in texts), FOUND)
 
     return run(text)
 
@@ -187,7 +192,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts have no words.  Other columns are ignored.
     """
     found = docs.select(docs[id_col].alias("id"), licence_column(docs[text_col]).alias("found"))
-    return found.select(F.col("id").alias(id_col), *[F.col("found")[f].alias(f) for f in FIELDS])
+    return found.select(F.col("id").alias(id_col), "found.*")
 
 
 def licensed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

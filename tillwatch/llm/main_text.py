@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,9 +197,9 @@ def main_text(page: str | None) -> str:
 def main_text_column(page: Column) -> Column:
     """``main_text`` over a column of html."""
 
-    @F.pandas_udf("string")
-    def run(pages: pd.Series) -> pd.Series:
-        return pd.Series([main_text(p if isinstance(p, str) else None) for p in pages], dtype=object)
+    @F.arrow_udf("string")
+    def run(pages: pa.Array) -> pa.Array:
+        return pa.array((main_text(p.as_py()) for p in pages), pa.string())
 
     return run(page)
 

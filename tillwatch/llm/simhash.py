@@ -17,7 +17,6 @@ from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,9 +58,9 @@ def fingerprint(text: str | None, words: int = 3) -> int:
 def fingerprint_column(text: Column, words: int = 3) -> Column:
     """``fingerprint`` over a text column."""
 
-    @F.pandas_udf("long")
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array((fingerprint(t.as_py(), words) for t in texts), pa.int64())
 
     return run(text)
 

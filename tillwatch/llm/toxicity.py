@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,10 +119,10 @@ class ExampleIndex:
 def _rarest_passage(text: Column) -> Column:
     """The smallest hash of five words in a row: near copies mostly agree on it."""
 
-    @F.pandas_udf("long")
-    def run(texts: pd.Series) -> pd.Series:
-        found = [split_words(t if isinstance(t, str) else None) for t in texts]
-        return pd.Series([int(w.shingles(min(5, len(w))).min()) if len(w) else 0 for w in found], dtype="int64")
+    @F.arrow_udf("long")
+    def run(texts: pa.Array) -> pa.Array:
+        found = (split_words(t.as_py()) for t in texts)
+        return pa.array((int(w.shingles(min(5, len(w))).min()) if len(w) else 0 for w in found), pa.int64())
 
     return run(text)
 
@@ -199,10 +198,11 @@ def fit_examples(
 def toxicity_column(text: Column, index: ExampleIndex) -> Column:
     """Struct of ``score`` and ``evidence`` (ids of the nearest examples, as strings) for a text column."""
 
-    @F.pandas_udf("score double, evidence array<string>")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        found = [index.judge(t if isinstance(t, str) else None) for t in texts]
-        return pd.DataFrame({"score": [s for s, _ in found], "evidence": [[str(i) for i in e] for _, e in found]})
+    @F.arrow_udf("score double, evidence array<string>")
+    def run(texts: pa.Array) -> pa.Array:
+        scores, evidence = zip(*(index.judge(t.as_py()) for t in texts), strict=True) if len(texts) else ((), ())
+        named = [[str(i) for i in ids] for ids in evidence]
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(named, pa.list_(pa.string()))], ["score", "evidence"])
 
     return run(text)
 
