@@ -40,3 +40,13 @@ def test_decoded_fields(spark):
     assert rows[1]["customer_id"] is None
     assert rows[2]["quantity"] == 6 and rows[2]["customer_id"] is None
     assert rows[13]["quantity"] == 6 and rows[13]["unit_price"] == -1.5
+
+
+def test_very_long_lines(spark):
+    # Made up: a quoted description of a million characters, and a line of nothing but separators.
+    long = "x, y" * 250_000
+    values = [f'1,A,"{long}",6,12/1/2010 8:26,2.55,100,UK', "," * 200_000, '"' * 199_999, "7" * 500_000]
+    schema = "key string, value string, topic string, partition int, offset long, msg_ts timestamp"
+    records = spark.createDataFrame([("k", v, "purchases", 0, i, None) for i, v in enumerate(values)], schema)
+    assert [r["description"] == long for r in decode_purchases(records).collect()] == [True]
+    assert [r["reason"] for r in feed_rejects(records).orderBy("offset").collect()] == ["field_count"] * 3

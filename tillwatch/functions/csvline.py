@@ -17,10 +17,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: optional spaces, then a quoted field (doubled quotes inside) or
-# an unquoted one that does not start with a quote, or nothing.
-_FIELD = r'[ ]*(?:"(?:[^"]|"")*"[ ]*|[^," ][^,]*|)'
+# an unquoted one that does not start with a quote, or nothing.  Repeats are
+# possessive: Java's matcher then loops where it would recurse, so neither a
+# long field nor a long line can overflow its stack.
+_FIELD = r'[ ]*+(?:"[^"]*+(?:""[^"]*+)*+"[ ]*+|[^," ][^,]*+|)'
 # A whole well-formed line: fields separated by commas.
-LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
+LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # Each field of a well-formed line, in order, matched on the line with a
 # comma put in front: every match then consumes its own separator, so an
 # empty first field cannot be skipped as an empty match.

@@ -6,18 +6,20 @@ Spark plan: sessions by ``lag``, then a recursive walk along "next opening
 session" pointers found with a range join.
 """
 
-from tillwatch.functions.csvline import DECIMAL_PATTERN, FIELD_PATTERN, INTEGER_PATTERN, LINE_PATTERN
 from tillwatch.plans.history_sql import ASSIGNED_CTE, DESCENT_CTE, NEAREST_CTE, NODES_CTE, _hour
 
+# One CSV field, a line of them, and the numbers in fields 3 and 5; stated
+# apart from the patterns that the feed is decoded with.
+FIELD = r' *(?:"(?:[^"]|"")*" *|[^," ][^,]*|)'
+LINE_PATTERN = f"{FIELD}(?:,{FIELD})*"
+FIELD_PATTERN = f",({FIELD})"
+INTEGER_PATTERN = r"[+-]?[0-9]+"
+DECIMAL_PATTERN = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)"
+
 GAP_US = 40 * 1_000_000
 RETENTION_US = 480 * 1_000_000
 
 
-def _full(pattern: str) -> str:
-    """A Java-style anchored pattern as a body for ``regexp_full_match``."""
-    return pattern.removeprefix("^").removesuffix("$")
-
-
 def _unquote(x: str) -> str:
     t = f"trim({x}, ' ')"
     return (
@@ -29,7 +31,7 @@ def _unquote(x: str) -> str:
 DECODED_CTE = f"""
 records AS (SELECT DISTINCT * FROM feed_messages WHERE topic = 'purchases'),
 split AS (
-  SELECT *, CASE WHEN regexp_full_match(value, '{_full(LINE_PATTERN)}')
+  SELECT *, CASE WHEN regexp_full_match(value, '{LINE_PATTERN}')
                  THEN regexp_extract_all(',' || value, '{FIELD_PATTERN}', 1) END AS parts
   FROM records),
 fields AS (
@@ -41,9 +43,9 @@ decoded AS (
   SELECT *, CASE
     WHEN coalesce(len(parts), -1) <> 8 THEN 'field_count'
     WHEN f0 IS NULL THEN 'missing_invoice'
-    WHEN NOT coalesce(regexp_full_match(f3, '{_full(INTEGER_PATTERN)}') AND TRY_CAST(f3 AS INTEGER) IS NOT NULL, false)
+    WHEN NOT coalesce(regexp_full_match(f3, '{INTEGER_PATTERN}') AND TRY_CAST(f3 AS INTEGER) IS NOT NULL, false)
       THEN 'bad_quantity'
-    WHEN NOT coalesce(regexp_full_match(f5, '{_full(DECIMAL_PATTERN)}') AND isfinite(TRY_CAST(f5 AS DOUBLE)), false)
+    WHEN NOT coalesce(regexp_full_match(f5, '{DECIMAL_PATTERN}') AND isfinite(TRY_CAST(f5 AS DOUBLE)), false)
       THEN 'bad_price'
     END AS reason
   FROM fields),
@@ -266,10 +268,10 @@ SELECT make_timestamp(us - us % 3600000000) AS hour_start, count(*) AS purchases
 # The feed invoices that pass the training rule, under the name the scoring
 # CTEs read; an invoice number can open several invoices, so the key pairs
 # it with the invoice's first time.
-_FEED_TRAINING_CTE = """
+_FEED_TRAINING_CTE = f"""
 training AS (
   SELECT invoice_no || '@' || CAST(epoch_us(first_ts) AS VARCHAR) AS invoice_no,
-    CAST(DATE '1970-01-01' + CAST(floor(epoch_us(last_updated) / 86400000000) AS INTEGER) AS DATE) AS day,
+    CAST(DATE '1970-01-01' + CAST(floor((epoch_us(last_updated) + {GAP_US}) / 86400000000) AS INTEGER) AS DATE) AS day,
     avg_unit_price, min_unit_price, max_unit_price, invoice_hour, number_items
   FROM invoices
   WHERE invoice_no IS NOT NULL AND NOT starts_with(invoice_no, 'C') AND invoice_hour >= 0
