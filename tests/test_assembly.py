@@ -129,3 +129,21 @@ def test_cancellation_windows(spark):
     assert counts[60] == 0 and counts[120] == 1
     assert all(counts[e] == 2 for e in range(180, 541, 60))
     assert counts[600] == 1
+
+
+@pytest.mark.parametrize("prices", [[1e15, 3.0], [0.00004, 0.00002], [1.23456], [0.1, 0.2, 0.3]])
+def test_mean_keeps_every_price(spark, prices):
+    rows = [("7", i, 1, p) for i, p in enumerate(prices)]
+    mean = assembly.assemble_invoices(purchases(spark, rows)).first()["avg_unit_price"]
+    assert mean == pytest.approx(sum(prices) / len(prices), rel=1e-15)
+
+
+def test_one_number_busy_for_a_week(spark):
+    # One number with a purchase every 30 s for a week, cut by the retention of an earlier invoice.
+    rows = [("hot", 0, 1, 1.0)] + [("hot", 100 + 30 * i, 2, 1.5) for i in range(20_160)]
+    got = assembly.assemble_invoices(purchases(spark, rows)).orderBy("first_ts").collect()
+    want, dropped = reference(rows)
+    assert [r["lines"] for r in got] == [n for _, _, n in want["hot"]]
+    assert {r["offset"] for r in assembly.late_lines_dropped(purchases(spark, rows)).collect()} == dropped
+    last = assembly.running_invoice_state(purchases(spark, rows)).orderBy("batch_end").collect()[-1]
+    assert (last["lines"], last["avg_unit_price"]) == (got[-1]["lines"], 1.5)

@@ -23,9 +23,9 @@ invoice, which cuts the walk into independent segments:
   its volume, so a group stays small even for a very busy invoice number.
 
 The walk's verdict per session (reached or not, and the cut-off time
-``tau`` before which its purchases are dropped) is joined back to the
-purchases; with adaptive execution a large session is split across tasks
-on that join.
+``tau`` up to which its purchases are dropped) is joined to totals per
+session and time slice, which are small however busy the number is.  Only
+the slice that ``tau`` cuts in two is read again purchase by purchase.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwatch.config import DEFAULTS
-from tillwatch.operators.sessions import US, sessionize, summarize
+from tillwatch.operators.sessions import MERGE, US, merged, sessionize, summary, summed_columns, totals
+from tillwatch.session import materialize
 
 # The segment walk runs in Python workers; ship its code with the task so
 # workers need not have this package installed.
@@ -99,23 +100,9 @@ def walk_segment(sessions: pd.DataFrame, retention_us: int) -> pd.DataFrame:
     )
 
 
-def label_purchases(
-    purchases: DataFrame,
-    gap_seconds: int = DEFAULTS.gap_seconds,
-    retention_seconds: int = DEFAULTS.retention_seconds,
-) -> DataFrame:
-    """Every purchase with ``accepted`` and, when accepted, its invoice's ``session_no``.
-
-    Dropped purchases carry ``gap_seconds``: the time since the last accepted
-    purchase of their invoice number.
-    """
+def _verdicts(bounds: DataFrame, retention_seconds: int) -> DataFrame:
+    """``walk_segment``'s verdict for every session of ``bounds`` (its first and last time)."""
     retention_us = retention_seconds * US
-    # Read twice below (session bounds and the join back); both reads start
-    # from the scan that ``sessionize`` has already written once.
-    rows = sessionize(purchases, gap_seconds)
-    bounds = rows.groupBy("invoice_no", "session_no").agg(
-        F.min("_us").alias("start_us"), F.max("_us").alias("end_us")
-    )
     # Sessions per number are bounded by span / gap, so this window is small per number.
     w = Window.partitionBy("invoice_no").orderBy("session_no")
     bounds = bounds.withColumn("_prev_end", F.lag("end_us").over(w)).withColumn(
@@ -139,8 +126,53 @@ def label_purchases(
         .groupBy("invoice_no", "segment")
         .applyInPandas(lambda pdf: walk_segment(pdf, retention_us), WALK_SCHEMA)
     )
-    verdict = simple.unionByName(walked)
-    labelled = rows.join(verdict, ["invoice_no", "session_no"])
+    return simple.unionByName(walked)
+
+
+def _slice_of(us):
+    return F.floor(us / F.lit(DEFAULTS.scan_bucket_seconds * US))
+
+
+def accepted_totals(
+    purchases: DataFrame, gap_seconds: int, retention_seconds: int, batch_seconds: int | None = None
+) -> DataFrame:
+    """Mergeable totals of the accepted purchases, per invoice and time slice.
+
+    Keys are ``invoice_no``, ``session_no`` and ``_part``: the micro-batch
+    of ``batch_seconds`` if given, else a slice of the session scan.
+    """
+    part = _slice_of if batch_seconds is None else lambda us: _batch_of(us, batch_seconds)
+    keys = ["invoice_no", "session_no", "_part"]
+    rows = sessionize(summed_columns(purchases), gap_seconds).withColumn("_part", part(F.col("_us")))
+    parts = materialize(totals(rows, keys).withColumn("_last_us", F.unix_micros("last_updated")))
+    bounds = parts.groupBy("invoice_no", "session_no").agg(
+        F.min("_first._us").alias("start_us"), F.max("_last_us").alias("end_us")
+    )
+    verdict = materialize(_verdicts(bounds, retention_seconds).filter("reached").drop("reached", "ref_us"))
+    judged = parts.join(verdict, ["invoice_no", "session_no"])
+    whole = judged.filter(F.col("tau_us").isNull() | (F.col("_first._us") > F.col("tau_us")))
+    cut = verdict.filter("tau_us is not null").withColumn("_part", part(F.col("tau_us")))
+    rest = totals(rows.join(cut, keys).filter(F.col("_us") > F.col("tau_us")), keys)
+    # A part whose first purchase is late enough was taken whole above.
+    split = judged.filter(F.col("_first._us") <= F.col("tau_us")).select(*keys)
+    return whole.drop("tau_us", "_last_us").unionByName(rest.join(split, keys, "left_semi"))
+
+
+def label_purchases(
+    purchases: DataFrame,
+    gap_seconds: int = DEFAULTS.gap_seconds,
+    retention_seconds: int = DEFAULTS.retention_seconds,
+) -> DataFrame:
+    """Every purchase with ``accepted`` and, when accepted, its invoice's ``session_no``.
+
+    Dropped purchases carry ``gap_seconds``: the time since the last accepted
+    purchase of their invoice number.
+    """
+    rows = sessionize(purchases, gap_seconds)
+    bounds = rows.groupBy("invoice_no", "session_no").agg(
+        F.min("_us").alias("start_us"), F.max("_us").alias("end_us")
+    )
+    labelled = rows.join(_verdicts(bounds, retention_seconds), ["invoice_no", "session_no"])
     accepted = F.col("reached") & (F.col("tau_us").isNull() | (F.col("_us") > F.col("tau_us")))
     ref = F.when(F.col("reached") & F.col("tau_us").isNull(), F.lit(None)).otherwise(F.col("ref_us"))
     return labelled.select(
@@ -172,8 +204,9 @@ def assemble_invoices(
     retention_seconds: int = DEFAULTS.retention_seconds,
 ) -> DataFrame:
     """Every invoice (closed or still open) with its totals over accepted purchases."""
-    labelled = label_purchases(purchases, gap_seconds, retention_seconds)
-    return summarize(labelled.filter("accepted"), ["invoice_no", "session_no"]).select(*INVOICE_COLUMNS)
+    keys = ["invoice_no", "session_no"]
+    parts = accepted_totals(purchases, gap_seconds, retention_seconds)
+    return summary(merged(parts, keys), keys).select(*INVOICE_COLUMNS)
 
 
 def late_lines_dropped(
@@ -182,7 +215,8 @@ def late_lines_dropped(
     retention_seconds: int = DEFAULTS.retention_seconds,
 ) -> DataFrame:
     """Purchases dropped because their invoice had closed but was still remembered."""
-    labelled = label_purchases(purchases, gap_seconds, retention_seconds)
+    slim = purchases.select("partition", "offset", "invoice_no", "event_ts")
+    labelled = label_purchases(slim, gap_seconds, retention_seconds)
     return labelled.filter(~F.col("accepted")).select("partition", "offset", "invoice_no", "event_ts", "gap_seconds")
 
 
@@ -215,13 +249,11 @@ def invoice_init(
 
     Batches are epoch-aligned intervals of ``batch_seconds`` of event time.
     """
-    acc = label_purchases(purchases, gap_seconds, retention_seconds).filter("accepted")
-    acc = acc.withColumn("_batch", _batch_of(F.col("_us"), batch_seconds))
-    # The first batch comes from a partial aggregation joined back, not from a
-    # window over the invoice, so one long invoice is not sorted in one task.
-    opened = acc.groupBy("invoice_no", "session_no").agg(F.min("_batch").alias("_first_batch"))
-    acc = acc.join(opened, ["invoice_no", "session_no"]).filter(F.col("_batch") == F.col("_first_batch"))
-    s = summarize(acc, ["invoice_no", "session_no"])
+    keys = ["invoice_no", "session_no"]
+    parts = accepted_totals(purchases, gap_seconds, retention_seconds, batch_seconds)
+    # An invoice has at most one row per batch here, so the window stays small.
+    order = F.row_number().over(Window.partitionBy(*keys).orderBy("_part"))
+    s = summary(parts.withColumn("_n", order).filter("_n = 1"), keys)
     return s.select(
         "invoice_no",
         "first_ts",
@@ -248,43 +280,17 @@ def running_invoice_state(
     then accumulated over the invoice's batches; an invoice has at most one
     row per batch, so the running window stays small.
     """
-    from tillwatch.config import DEFAULTS as D
-    from tillwatch.operators.features import usable_price
-
-    acc = label_purchases(purchases, gap_seconds, retention_seconds).filter("accepted")
-    acc = acc.withColumn("_batch", _batch_of(F.col("_us"), batch_seconds))
-    price = F.col("unit_price")
-    good = usable_price(price)
-    per_batch = acc.groupBy("invoice_no", "session_no", "_batch").agg(
-        F.min("event_ts").alias("_first"),
-        F.max("event_ts").alias("_last"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum("quantity").alias("_items"),
-        F.sum(F.when(good, price.try_cast(f"decimal(18,{D.price_scale})"))).alias("_psum"),
-        F.count(F.when(good, F.lit(1))).alias("_pn"),
-        F.min(F.when(good, price)).alias("_pmin"),
-        F.max(F.when(good, price)).alias("_pmax"),
-    )
-    w = Window.partitionBy("invoice_no", "session_no").orderBy("_batch").rowsBetween(Window.unboundedPreceding, 0)
-    run = per_batch.select(
-        "invoice_no",
-        F.min("_first").over(Window.partitionBy("invoice_no", "session_no")).alias("first_ts"),
-        ((F.col("_batch") + 1) * F.lit(batch_seconds)).alias("_end_s"),
-        F.sum("_lines").over(w).alias("lines"),
-        F.sum("_items").over(w).cast("double").alias("number_items"),
-        F.sum("_psum").over(w).alias("_psum_run"),
-        F.sum("_pn").over(w).alias("_pn_run"),
-        F.min("_pmin").over(w).alias("min_unit_price"),
-        F.max("_pmax").over(w).alias("max_unit_price"),
-        F.max("_last").over(w).alias("last_updated"),
-    )
-    return run.select(
+    keys = ["invoice_no", "session_no"]
+    parts = accepted_totals(purchases, gap_seconds, retention_seconds, batch_seconds)
+    w = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    running = parts.select(*keys, "_part", *[how(c).over(w).alias(c) for c, how in MERGE.items()])
+    return summary(running, [*keys, "_part"]).select(
         "invoice_no",
         "first_ts",
-        F.timestamp_seconds(F.col("_end_s")).alias("batch_end"),
-        F.col("lines").cast("bigint").alias("lines"),
+        F.timestamp_seconds((F.col("_part") + 1) * F.lit(batch_seconds)).alias("batch_end"),
+        "lines",
         "number_items",
-        F.try_divide(F.col("_psum_run").cast("double"), F.col("_pn_run").cast("double")).alias("avg_unit_price"),
+        "avg_unit_price",
         "min_unit_price",
         "max_unit_price",
         "last_updated",

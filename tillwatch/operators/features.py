@@ -4,7 +4,8 @@ The mean price is computed from an exact decimal sum and a count rather
 than with a floating-point ``avg``: a floating sum depends on the order in
 which partial aggregates meet, so the same invoice could get a different
 mean on every run.  A decimal sum is order-independent and is converted to
-a double once.
+a double once.  Invoices with a price that the decimal type cannot hold
+exactly are averaged as doubles.
 """
 
 from __future__ import annotations
@@ -21,14 +22,28 @@ def usable_price(price: Column) -> Column:
     return price.isNotNull() & ~F.isnan(price)
 
 
-def exact_price_sum(price: Column, scale: int = DEFAULTS.price_scale) -> Column:
-    """Aggregate: exact decimal sum of the usable prices."""
-    return F.sum(F.when(usable_price(price), price.try_cast(f"decimal(18,{scale})")))
+def price_aggregates(price: Column, scale: int = DEFAULTS.price_scale) -> list[Column]:
+    """Aggregates shared by every invoice summary; ``mean_price`` reads the first four."""
+    good = usable_price(price)
+    exact = price.try_cast(f"decimal(18,{scale})")
+    return [
+        F.sum(F.when(good, exact)).alias("_price_sum"),
+        F.sum(F.when(good, price)).alias("_price_plain"),
+        F.count(F.when(good & ~exact.cast("double").eqNullSafe(price), F.lit(1))).alias("_price_odd"),
+        F.count(F.when(good, F.lit(1))).alias("_price_n"),
+        F.min(F.when(good, price)).alias("min_unit_price"),
+        F.max(F.when(good, price)).alias("max_unit_price"),
+    ]
 
 
-def exact_mean(decimal_sum: Column, count: Column) -> Column:
-    """Mean from a decimal sum and a count; null when there is nothing to average."""
-    return F.try_divide(decimal_sum.cast("double"), count.cast("double"))
+def mean_price() -> Column:
+    """Mean of the summed prices; null when there is nothing to average.
+
+    The decimal sum counts only if the cast to decimal changed none of the
+    prices; else the plain sum does, so that no price is rounded or lost.
+    """
+    total = F.when(F.col("_price_odd") == 0, F.col("_price_sum").cast("double")).otherwise(F.col("_price_plain"))
+    return F.try_divide(total, F.col("_price_n").cast("double"))
 
 
 def with_hour(lines: DataFrame, date_col: str = "invoice_date") -> DataFrame:
@@ -41,17 +56,6 @@ def with_offset_hour(lines: DataFrame, date_col: str = "invoice_date") -> DataFr
     return lines.withColumn("invoice_hour", invoice_hour_offset(F.col(date_col)))
 
 
-def price_aggregates(price: Column, scale: int = DEFAULTS.price_scale) -> list[Column]:
-    """Aggregates shared by every invoice summary: decimal sum, count, min, max."""
-    good = usable_price(price)
-    return [
-        exact_price_sum(price, scale).alias("_price_sum"),
-        F.count(F.when(good, F.lit(1))).alias("_price_n"),
-        F.min(F.when(good, price)).alias("min_unit_price"),
-        F.max(F.when(good, price)).alias("max_unit_price"),
-    ]
-
-
 def invoice_features(
     lines: DataFrame,
     key: str = "invoice_no",
@@ -75,7 +79,7 @@ def invoice_features(
     )
     return grouped.select(
         key,
-        exact_mean(F.col("_price_sum"), F.col("_price_n")).alias("avg_unit_price"),
+        mean_price().alias("avg_unit_price"),
         "min_unit_price",
         "max_unit_price",
         "invoice_hour",

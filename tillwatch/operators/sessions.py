@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULTS
-from tillwatch.operators.features import price_aggregates, exact_mean
+from tillwatch.operators.features import mean_price, price_aggregates
 from tillwatch.functions.hour import invoice_hour
 from tillwatch.session import materialize
 
@@ -87,38 +87,52 @@ def sessionize(
     )
 
 
-def first_in_order(value, order_us="_us"):
-    """Aggregate: ``value`` of the first purchase in ``(event_ts, partition, offset)`` order."""
-    return F.min_by(value, F.struct(F.col(order_us), F.col("partition"), F.col("offset")))
+#: What summaries of purchases need of them.
+SUMMED = ("partition", "offset", "invoice_no", "quantity", "unit_price", "invoice_hour", "customer_id", "event_ts")
 
 
-def summarize(rows: DataFrame, keys: list[str], price_scale: int = DEFAULTS.price_scale) -> DataFrame:
-    """Invoice-style totals of purchase rows grouped by ``keys``.
+def summed_columns(purchases: DataFrame) -> DataFrame:
+    """Purchases with only the columns that summaries need, the hour already read from the date."""
+    return purchases.withColumn("invoice_hour", invoice_hour(F.col("invoice_date"))).select(*SUMMED)
 
-    Partial aggregation: a group holding many purchases is combined
-    map-side before the shuffle.
-    """
-    agg = rows.groupBy(*keys).agg(
-        F.min("event_ts").alias("first_ts"),
+
+def totals(rows: DataFrame, keys: list[str], price_scale: int = DEFAULTS.price_scale) -> DataFrame:
+    """Mergeable totals of ``summed_columns`` rows per ``keys``; combined on the map side first."""
+    first = F.struct("_us", "partition", "offset", "event_ts", "invoice_hour", "customer_id")
+    return rows.groupBy(*keys).agg(
+        F.min(first).alias("_first"),
         F.max("event_ts").alias("last_updated"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("double").alias("number_items"),
+        F.sum("quantity").alias("_items"),
         *price_aggregates(F.col("unit_price"), price_scale),
-        first_in_order(F.struct(invoice_hour(F.col("invoice_date")).alias("h"), F.col("customer_id").alias("c"))).alias(
-            "_first"
-        ),
     )
-    return agg.select(
+
+
+#: How each total of one part combines with those of other parts.
+MERGE = {
+    "_first": F.min, "last_updated": F.max, "lines": F.sum, "_items": F.sum, "_price_sum": F.sum, "_price_plain": F.sum,
+    "_price_odd": F.sum, "_price_n": F.sum, "min_unit_price": F.min, "max_unit_price": F.max,
+}
+
+
+def merged(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Totals of parts, merged per ``keys``."""
+    return parts.groupBy(*keys).agg(*[how(c).alias(c) for c, how in MERGE.items()])
+
+
+def summary(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Invoice-style columns of merged totals."""
+    return sums.select(
         *keys,
-        "first_ts",
+        F.col("_first.event_ts").alias("first_ts"),
         "last_updated",
-        "lines",
-        "number_items",
-        exact_mean(F.col("_price_sum"), F.col("_price_n")).alias("avg_unit_price"),
+        F.col("lines").cast("bigint").alias("lines"),
+        F.col("_items").cast("double").alias("number_items"),
+        mean_price().alias("avg_unit_price"),
         "min_unit_price",
         "max_unit_price",
-        F.col("_first.h").alias("invoice_hour"),
-        F.col("_first.c").alias("customer_id"),
+        F.col("_first.invoice_hour").alias("invoice_hour"),
+        F.col("_first.customer_id").alias("customer_id"),
     )
 
 
@@ -128,7 +142,8 @@ def invoice_sessions(purchases: DataFrame, gap_seconds: int = DEFAULTS.gap_secon
     ``session_end`` is the last purchase time plus the gap: the moment the
     session is known to be over.
     """
-    s = summarize(sessionize(purchases, gap_seconds), ["invoice_no", "session_no"])
+    keys = ["invoice_no", "session_no"]
+    s = summary(totals(sessionize(summed_columns(purchases), gap_seconds), keys), keys)
     return s.select(
         "invoice_no",
         F.col("first_ts").alias("session_start"),
@@ -162,7 +177,7 @@ def session_gap_profile(
         .otherwise(F.lit(f"gt_{retention_seconds}s"))
     )
     per_number = (
-        sessionize(purchases, gap_seconds)
+        sessionize(purchases.select("invoice_no", "partition", "offset", "event_ts"), gap_seconds)
         .select(label.alias("bucket"), "invoice_no")
         .groupBy("bucket", "invoice_no")
         .agg(F.count(F.lit(1)).alias("_n"))
