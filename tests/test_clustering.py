@@ -1,10 +1,14 @@
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillwatch.config import FEATURES
 from tillwatch.operators import clustering as cl
+from tillwatch.operators import features as feat
+from tillwatch.operators import models
+from tillwatch.plans import training
 
 
 def _blobs(spark, seed=3):
@@ -21,22 +25,21 @@ def _sq(p, c):
     return sum((a - b) * (a - b) for a, b in zip(p, c))
 
 
-def test_kmeans_laws(spark):
-    pts = _blobs(spark)
-    found = cl.refine_kmeans(pts, cl.fit(pts, 3, "kmeans"))
-    rows = pts.collect()
-    for r in rows:
-        p = [r[c] for c in FEATURES]
-        d = [_sq(p, c) for c in found.centers]
-        assert min(d) == d[d.index(min(d))]
+def _centres_are_means(points, centers):
+    """Each centre is the mean of the invoices nearest to it."""
     members = {}
-    for r in rows:
-        p = [r[c] for c in FEATURES]
-        d = [_sq(p, c) for c in found.centers]
+    for p in points:
+        d = [_sq(p, c) for c in centers]
         members.setdefault(d.index(min(d)), []).append(p)
+    assert len(members) == len(centers)
     for k, ps in members.items():
-        mean = [sum(x) / len(ps) for x in zip(*ps)]
-        assert all(abs(a - b) <= 1e-6 * max(1.0, abs(b)) for a, b in zip(found.centers[k], mean))
+        mean = [sum(x) / len(ps) for x in zip(*ps, strict=True)]
+        assert all(abs(a - b) <= 1e-6 * max(1.0, abs(b)) for a, b in zip(centers[k], mean, strict=True))
+
+
+def test_kmeans_centres_are_means(spark):
+    pts = _blobs(spark)
+    _centres_are_means([[r[c] for c in FEATURES] for r in pts.collect()], cl.fit(pts, 3, "kmeans").centers)
 
 
 def test_planted_groups_recovered(spark):
@@ -57,17 +60,67 @@ def test_baseline_is_first_sweep_point(spark):
 
 def test_empty_input_is_an_error(spark):
     empty = _blobs(spark).filter(F.lit(False))
-    try:
+    with pytest.raises(Exception, match="no invoices"):
         cl.baseline(empty).collect()
-    except Exception:
-        return
-    raise AssertionError("expected an error for no invoices")
 
 
-def test_sweep_on_stored_history(spark, data_dir):
-    from tillwatch.plans import training
-
-    out = training.kmeans_fit_k(spark, os.path.join(data_dir, "sf0.001"), 3).collect()
-    train = training._training(spark, os.path.join(data_dir, "sf0.001")).count()
-    assert sum(r["members"] for r in out) == train
+def test_fit_on_stored_history(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    out = training.kmeans_fit_k(spark, base, 3).orderBy("cluster").collect()
+    points = [[r[c] for c in FEATURES] for r in training._training(spark, base).collect()]
+    assert sum(r["members"] for r in out) == len(points)
     assert len({r["cost"] for r in out}) == 1
+    _centres_are_means(points, [r["center"] for r in out])
+
+
+def _purchase_lines(spark):
+    """Made-up history: one invoice per planted point, as one line each."""
+    lines = _blobs(spark).select(
+        F.col("invoice_no"), F.lit("A").alias("stock_code"), F.lit("x").alias("description"),
+        F.col("number_items").cast("int").alias("quantity"),
+        F.format_string("11/2/2026 %d:00", F.col("invoice_hour").cast("int")).alias("invoice_date"),
+        F.col("avg_unit_price").alias("unit_price"), F.lit("c").alias("customer_id"), F.lit("UK").alias("country"),
+    )
+    return lines.withColumn("line_no", F.monotonically_increasing_id())
+
+
+@pytest.mark.parametrize("algorithm", ["kmeans", "bisecting"])
+def test_training_job(spark, tmp_path, algorithm):
+    out = str(tmp_path / "job")
+    table, _ = training.train(spark, _purchase_lines(spark), algorithm, out, ks=range(1, 6), rank=10)
+    rows = table.orderBy("cluster").collect()
+    costs = {r["k"]: r["cost"] for r in spark.read.parquet(f"{out}/costs").collect()}
+    assert sorted(costs) == [1, 2, 3, 4, 5]
+    ratios = [k for k in range(1, 5) if costs[k + 1] / costs[k] > 0.7]
+    assert {r["k"] for r in rows} == {min(ratios, default=5)} and len(rows) == rows[0]["k"]
+    assert sum(r["members"] for r in rows) == 180
+
+    # The stored model puts every invoice where the fit put it, at the same distance.
+    model = training.load_trained(spark, out)
+    assert (model.algorithm, model.k) == (algorithm, len(rows))
+    assert len(model.nodes) == (2 * len(rows) - 1 if algorithm == "bisecting" else len(rows))
+    points = feat.training_invoices(_purchase_lines(spark))
+    scored = models.score(points, model).collect()
+    for r in rows:
+        mine = [[p[c] for c in FEATURES] for p in scored if p["cluster"] == r["cluster"]]
+        assert len(mine) == r["members"]
+        assert [sum(x) / len(mine) for x in zip(*mine, strict=True)] == pytest.approx(r["center"], rel=1e-6)
+    tenth = sorted((p["distance"] for p in scored), reverse=True)[9]
+    assert spark.read.parquet(f"{out}/threshold").first()[0] == pytest.approx(tenth, rel=1e-9)
+
+
+def test_reloaded_tree_gives_the_leaves_of_the_fit(spark, tmp_path):
+    points = _blobs(spark)
+    found = cl.fit(points, 7, "bisecting")
+    found.model.save(str(tmp_path / "tree"))
+    found.nodes = cl.tree_nodes(spark, str(tmp_path / "tree"))
+    models.save_model(spark, found.as_stored("tree"), str(tmp_path / "model"))
+    stored = models.load_model(spark, str(tmp_path / "model"))
+    want = {r["invoice_no"]: r["cluster"] for r in cl.assign(points, found, ["invoice_no"]).collect()}
+    assert {r["invoice_no"]: r["cluster"] for r in models.score(points, stored).collect()} == want
+
+
+def test_bisecting_sweep_falls(spark):
+    costs, fits = cl.sweep(_blobs(spark), "bisecting", ks=[1, 2, 3, 6])
+    assert [k for k, _ in costs] == [1, 2, 3, 6] and len(fits[6].centers) == 6
+    assert all(later <= cost * (1 + 1e-9) for (_, cost), (_, later) in zip(costs, costs[1:], strict=False))

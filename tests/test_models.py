@@ -1,4 +1,3 @@
-import datetime as dt
 import itertools
 import os
 
@@ -122,4 +121,3 @@ def test_approx_distinct_hourly(spark, data_dir):
     got = {r["hour_start"]: r["invoice_numbers"] for r in feed.approx_distinct_invoices_hourly(spark, base).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[h] - exact[h]) <= 0.1 * exact[h] for h in exact)
-    assert dt.datetime  # hours are compared as returned by Spark

@@ -17,8 +17,9 @@ from tillwatch.config import DEFAULTS, FEATURES
 from tillwatch.operators import assembly, feed, monitoring, sessions
 from tillwatch.operators import features as feat
 from tillwatch.operators import models as mdl
-from tillwatch.session import run_folder
+from tillwatch.session import run_folder, written
 from tillwatch.sources import tables
+from tillwatch.streaming import job
 
 MAIN_KMEANS = "kmeans_main"
 MAIN_BISECTING = "bisect_main"
@@ -40,29 +41,55 @@ def invoices(spark: SparkSession, base: str) -> DataFrame:
     return assembly.assemble_invoices(purchases(spark, base))
 
 
+def publish(messages: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write messages under ``folder``, one sub-folder per topic, and read back what was published."""
+    target = folder or run_folder(messages.sparkSession, "published")
+    messages.write.mode("append").partitionBy("topic").parquet(target)
+    return messages.sparkSession.read.schema(messages.schema).parquet(target).select(messages.columns)
+
+
 def _model(spark: SparkSession, base: str, name: str) -> mdl.StoredModel:
     models = mdl.load_models(tables.model_registry(spark, base), tables.cluster_centers(spark, base), [name])
     return models[name].check()
 
 
 def read_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Raw records of the purchases topic, each (topic, partition, offset) once."""
-    return records(spark, base).select("key", "value", "topic", "partition", "offset", "msg_ts")
+    """Raw records of the purchases topic, read as a stream, each (topic, partition, offset) once."""
+    # A pattern, since the table may be one file and a plain path must be a folder.
+    return read_records(spark, f"{base}/feed_messages.parquet*", run_folder(spark, "records"))
+
+
+def read_records(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Take in what is new at ``source`` since the last call with ``folder``; all distinct records so far.
+
+    The stream's checkpoint and the table of records live under ``folder``.
+    The stream stores records as they come, however late, and repeated ones
+    are removed on reading, so no watermark can lose a record.
+    """
+    columns = ["key", "value", "topic", "partition", "offset", "msg_ts"]
+    fresh = job.read_messages(spark, source).select(columns)
+    query = (
+        fresh.writeStream.format("parquet").option("path", f"{folder}/table")
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return feed.distinct_records(spark.read.schema(fresh.schema).parquet(f"{folder}/table"))
 
 
 def decode_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """Typed purchase lines keyed by the invoice number inside the line."""
+    """Typed purchase lines keyed by the invoice number inside the line; invalid records go to a rejects table."""
+    feed_rejects(spark, base)
     return purchases(spark, base)
 
 
 def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Records that are not valid purchase lines, with the first reason."""
-    return feed.feed_rejects(records(spark, base))
+    """Records that are not valid purchase lines, with the first reason, written to a table of their own."""
+    return written(feed.feed_rejects(records(spark, base)), "rejects")
 
 
 def reject_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
-    """Records and rejected records per minute of arrival."""
-    return feed.reject_rate_per_minute(records(spark, base))
+    """Records and rejected records per minute of arrival, over the feed read as a stream."""
+    return feed.reject_rate_per_minute(read_feed(spark, base))
 
 
 def feed_rejects_by_partition_minute(spark: SparkSession, base: str) -> DataFrame:
@@ -100,15 +127,12 @@ def assemble_invoices(spark: SparkSession, base: str) -> DataFrame:
     The invoices are appended under the work folder and read back, so the
     outputs that follow start from the stored invoice table.
     """
-    inv = invoices(spark, base)
-    target = run_folder(spark, "invoices")
-    inv.write.mode("append").parquet(target)
-    return spark.read.schema(inv.schema).parquet(target)
+    return written(invoices(spark, base), "invoices")
 
 
 def late_lines_dropped(spark: SparkSession, base: str) -> DataFrame:
-    """Purchases discarded because their invoice had closed but was still remembered."""
-    return assembly.late_lines_dropped(purchases(spark, base))
+    """Purchases discarded because their invoice had closed but was still remembered, written to a side table."""
+    return written(assembly.late_lines_dropped(purchases(spark, base)), "late-lines")
 
 
 def reopened_invoices(spark: SparkSession, base: str) -> DataFrame:
@@ -144,7 +168,7 @@ def invalid_invoices_strict(spark: SparkSession, base: str) -> DataFrame:
 
 def invalid_invoice_messages(spark: SparkSession, base: str) -> DataFrame:
     """Invalid invoices rendered as messages for the invalid-invoices topic."""
-    return monitoring.invalid_invoice_messages(monitoring.invalid_invoices(invoices(spark, base)))
+    return publish(monitoring.invalid_invoice_messages(monitoring.invalid_invoices(invoices(spark, base))))
 
 
 def cancelled_invoices(spark: SparkSession, base: str) -> DataFrame:
@@ -159,27 +183,24 @@ def cancellation_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def cancellation_messages(spark: SparkSession, base: str) -> DataFrame:
     """Sliding cancellation counts rendered as messages."""
-    return monitoring.cancellation_messages(monitoring.cancellation_counts(invoices(spark, base)))
+    return publish(monitoring.cancellation_messages(monitoring.cancellation_counts(invoices(spark, base))))
 
 
 def stream_anomalies_kmeans(spark: SparkSession, base: str) -> DataFrame:
     """Feed invoices above the main k-means model's threshold, as messages."""
     model = _model(spark, base, MAIN_KMEANS)
-    return monitoring.anomalies(invoices(spark, base), model, DEFAULTS.topic_kmeans)
+    return publish(monitoring.anomalies(invoices(spark, base), model, DEFAULTS.topic_kmeans))
 
 
 def stream_anomalies_bisecting(spark: SparkSession, base: str) -> DataFrame:
     """Feed invoices above the main bisecting tree's threshold, as messages."""
     model = _model(spark, base, MAIN_BISECTING)
-    return monitoring.anomalies(invoices(spark, base), model, DEFAULTS.topic_bisecting)
+    return publish(monitoring.anomalies(invoices(spark, base), model, DEFAULTS.topic_bisecting))
 
 
 def stream_invoice_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Feed invoices as five-value feature arrays, appended to a table kept for retraining."""
-    vec = monitoring.invoice_vectors(invoices(spark, base))
-    target = run_folder(spark, "invoice-vectors")
-    vec.write.mode("append").parquet(target)
-    return spark.read.schema(vec.schema).parquet(target)
+    return written(monitoring.invoice_vectors(invoices(spark, base)), "invoice-vectors")
 
 
 def hourly_invoice_activity(spark: SparkSession, base: str) -> DataFrame:
@@ -224,7 +245,7 @@ def model_drift_cost(spark: SparkSession, base: str) -> DataFrame:
     """
     models = mdl.load_models(tables.model_registry(spark, base), tables.cluster_centers(spark, base))
     ordered = [models[n].check() for n in sorted(models)]
-    day = F.date_from_unix_date(F.floor(F.unix_micros("last_updated") / F.lit(86_400_000_000)).cast("int"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros(monitoring.close_ts()) / F.lit(86_400_000_000)).cast("int"))
     usable = feat.training_filter(invoices(spark, base)).select(day.alias("day"), *FEATURES)
     scored = mdl.score_many(usable, ordered, ["day"])
     threshold = F.lit(None).cast("double")

@@ -14,7 +14,7 @@ from tillwatch.functions.hour import invoice_hour, invoice_hour_offset
 from tillwatch.operators import features as feat
 from tillwatch.operators import models as mdl
 from tillwatch.operators import thresholds as thr
-from tillwatch.session import run_folder
+from tillwatch.session import run_folder, written
 from tillwatch.sources import tables
 
 MAIN_KMEANS = "kmeans_main"
@@ -42,8 +42,16 @@ def read_training_csv(spark: SparkSession, base: str, out: str | None = None) ->
 
 
 def validate_training_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Lines that cannot contribute a usable value, each with its first failing reason."""
-    return feat.validate_lines(tables.training_lines(spark, base))
+    """Lines that cannot contribute a usable value, each with its first failing reason.
+
+    They are written to a quarantine table; the accepted lines go unchanged
+    to a table of their own beside it.
+    """
+    lines = tables.training_lines(spark, base)
+    folder = run_folder(spark, "validated-lines")
+    rejected = written(feat.validate_lines(lines), "quarantine", f"{folder}/quarantine")
+    written(lines.join(rejected.select("line_no"), "line_no", "left_anti").select(lines.columns), "accepted", f"{folder}/accepted")
+    return rejected
 
 
 def invoice_hour_query(spark: SparkSession, base: str) -> DataFrame:
@@ -162,14 +170,13 @@ def anomaly_threshold(spark: SparkSession, base: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return write_thresholds(out, run_folder(spark, "thresholds"))
 
 
-def write_thresholds(thresholds: DataFrame, folder: str) -> None:
-    """Write each model's threshold as its own one-row table under ``folder``."""
-    for row in thresholds.collect():
-        one = thresholds.sparkSession.createDataFrame([(row["threshold"],)], "threshold double")
-        one.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{row['model_name']}")
+def write_thresholds(thresholds: DataFrame, folder: str) -> DataFrame:
+    """Write each model's threshold as a one-row table ``model_name=...`` under ``folder``; all of them, as read back."""
+    thresholds.repartition(1).write.partitionBy("model_name").parquet(folder)
+    return thresholds.sparkSession.read.schema(thresholds.schema).parquet(folder).select(thresholds.columns)
 
 
 def _main_pair(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,6 @@ re-reads a file instead of replaying the whole lineage).
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import BisectingKMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +44,6 @@ def fit_k(spark: SparkSession, base: str, k: int = 3, algorithm: str = "kmeans")
     """Fit one k; one row per centre with members and the total cost."""
     points = stored_points(spark, _training(spark, base))
     found = cl.fit(points, k, algorithm)
-    if algorithm == "kmeans" and k > 1:
-        found = cl.refine_kmeans(points, found)
     out = cl.centre_table(points, found)
     points.unpersist()
     return out
@@ -121,11 +118,12 @@ def train(
     spark.createDataFrame([(float(threshold),)], "threshold double").coalesce(1).write.mode(mode).parquet(
         f"{out}/threshold"
     )
-    stored = chosen.as_stored(f"{algorithm}_k{k}", threshold)
-    stored.distance_rank = rank
     if algorithm == "bisecting" and chosen.model is not None:
         writer = chosen.model.write()
         (writer.overwrite() if overwrite else writer).save(f"{out}/model/tree")
+        chosen.nodes = cl.tree_nodes(spark, f"{out}/model/tree")
+    stored = chosen.as_stored(f"{algorithm}_k{k}", threshold)
+    stored.distance_rank = rank
     mdl.save_model(spark, stored, f"{out}/model", overwrite)
     table = cl.centre_table(points, chosen).select(
         F.lit(k).cast("int").alias("k"), "cluster", "center", "members", F.lit(float(threshold)).alias("threshold")
@@ -134,16 +132,9 @@ def train(
     return table, stored
 
 
-def load_trained(spark: SparkSession, out: str) -> tuple[mdl.StoredModel, object | None]:
-    """Reload a trained model: its centre table, and the tree model when there is one."""
-    import os
-
-    model = mdl.load_model(spark, f"{out}/model")
-    tree = None
-    tree_path = f"{out}/model/tree"
-    if os.path.exists(tree_path.removeprefix("file:")):
-        tree = BisectingKMeansModel.load(tree_path)
-    return model, tree
+def load_trained(spark: SparkSession, out: str) -> mdl.StoredModel:
+    """Reload a trained model; a bisecting one is a tree and scores by descending it."""
+    return mdl.load_model(spark, f"{out}/model")
 
 
 def train_kmeans(spark: SparkSession, base: str) -> DataFrame:
@@ -186,8 +177,8 @@ def retrain_and_score_feed(spark: SparkSession, base: str) -> DataFrame:
 
     out = run_folder(spark, "retrain")
     train(spark, tables.training_lines(spark, base), "kmeans", out)
-    model, _ = load_trained(spark, out)
-    a = model.nearest_leaf()
+    model = load_trained(spark, out)
+    a = model.assignment()
     inv = feed.invoices(spark, base)
     return inv.select(
         "invoice_no",

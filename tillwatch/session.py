@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tillwatch") -> SparkSession:
@@ -21,6 +21,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -54,6 +55,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Append ``df`` to the table at ``path``, by default a fresh one called ``name``, and read the table."""
+    target = path or run_folder(df.sparkSession, name)
+    df.write.mode("append").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and continue from the copy.
 

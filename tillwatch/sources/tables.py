@@ -47,6 +47,15 @@ SWEEP_COSTS = T.StructType(
     ]
 )
 
+EMITTED_INVOICES = T.StructType(
+    [
+        T.StructField("emission_id", T.LongType()),
+        T.StructField("invoice_no", T.StringType()),
+        T.StructField("last_line_ts", T.TimestampType()),
+        T.StructField("emitted_at", T.TimestampType()),
+    ]
+)
+
 MODEL_REGISTRY = T.StructType(
     [
         T.StructField("model_name", T.StringType()),
@@ -74,6 +83,7 @@ SCHEMAS = {
     "training_lines": TRAINING_LINES,
     "feed_messages": FEED_MESSAGES,
     "sweep_costs": SWEEP_COSTS,
+    "emitted_invoices": EMITTED_INVOICES,
     "model_registry": MODEL_REGISTRY,
     "cluster_centers": CLUSTER_CENTERS,
 }
@@ -100,6 +110,10 @@ def sweep_costs(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "sweep_costs")
 
 
+def emitted_invoices(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "emitted_invoices")
+
+
 def model_registry(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "model_registry")
 

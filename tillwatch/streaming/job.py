@@ -70,13 +70,18 @@ def read_messages(spark: SparkSession, source: str, fmt: str = "parquet", topic:
     return spark.readStream.schema(tables.FEED_MESSAGES).options(**options).parquet(source)
 
 
-def decoded_stream(messages: DataFrame, watermark: str, topic: str = "purchases") -> tuple[DataFrame, DataFrame]:
-    """Distinct records of the topic (within the watermark), as purchases and as rejects."""
-    records = (
-        messages.filter(F.col("topic") == topic)
+def distinct_stream(messages: DataFrame, watermark: str, topics: str = "purchases") -> DataFrame:
+    """Records of the comma-separated ``topics``, each (topic, partition, offset) once within the watermark."""
+    return (
+        messages.filter(F.col("topic").isin([t.strip() for t in topics.split(",")]))
         .withWatermark("msg_ts", watermark)
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     )
+
+
+def decoded_stream(messages: DataFrame, watermark: str, topics: str = "purchases") -> tuple[DataFrame, DataFrame]:
+    """Distinct records of the topics (within the watermark), as purchases and as rejects."""
+    records = distinct_stream(messages, watermark, topics)
     return feedops.decode_purchases(records), feedops.feed_rejects(records)
 
 
@@ -86,10 +91,11 @@ def start_assembly(
     paths: Paths,
     watermark: str = "5 minutes",
     trigger: dict | None = None,
+    topics: str = "purchases",
 ):
     """Start query 1; returns the invoice query and the rejects query."""
     trigger = trigger or {"processingTime": f"{DEFAULTS.batch_seconds} seconds"}
-    purchases, rejects = decoded_stream(messages, watermark)
+    purchases, rejects = decoded_stream(messages, watermark, topics)
     invoices = assemble_stream(purchases)
     q_inv = (
         invoices.writeStream.format("parquet")
