@@ -42,5 +42,14 @@ def test_meets_target_weights_and_keeps_rows(table):
     assert abs(halves[0] - halves[1]) < 1000
 
 
+def test_high_rates_are_poisson_too(table):
+    df = table([(i, "rare", "rare", 1, None) for i in range(400)], SCHEMA)
+    counts = [r["count"] for r in mix_sources(df, total=400 * 300).groupBy("doc_id").count().collect()]
+    mean = sum(counts) / 400
+    variance = sum((c - mean) ** 2 for c in counts) / 399
+    assert abs(mean - 300) < 6 * math.sqrt(300 / 400)
+    assert 200 < variance < 420
+
+
 def test_empty_table(table):
     assert mix_sources(table([], SCHEMA)).collect() == []

@@ -15,8 +15,10 @@ from tillwatch.llm.small_side import small_side
 from tillwatch.session import materialize
 
 SEED = 17
-#: Most sources whose rates are broadcast; more are joined by a shuffle.
-BROADCAST_SOURCES = 100_000
+#: Highest rate drawn at once; a higher one is the sum of several draws, which keeps the table of each source short.
+DRAW_RATE = 16.0
+#: Most sources whose tables are broadcast, at about 700 bytes each; more are joined by a shuffle.
+BROADCAST_SOURCES = 20_000
 #: Sources weigh as the square root of their size: large ones lead, small ones are heard.
 SIZE_POWER = 0.5
 
@@ -48,6 +50,12 @@ def poisson_draw(steps: Column, u: Column) -> Column:
     return F.size(F.filter(steps, lambda p: p < u))
 
 
+def copies_of(draws: Column, steps: Column, *key: Column) -> Column:
+    """The sum of ``draws`` Poisson numbers, itself one of ``draws`` times the rate, fixed by the hash of ``key``."""
+    numbers = F.sequence(F.lit(1), draws)
+    return F.aggregate(numbers, F.lit(0), lambda total, i: total + poisson_draw(steps, uniform(*key, i)))
+
+
 def source_rates(df: DataFrame, source_col: str, weights: DataFrame | None, total: int | None) -> DataFrame:
     """``source``, ``rows`` and ``rate``, the mean number of copies of each of the source's documents."""
     sizes = df.groupBy(df[source_col].alias("source")).agg(F.count("*").alias("rows"))
@@ -83,11 +91,14 @@ def mix_sources(
     that share an id are drawn alike; an empty table gives an empty mix.
     """
     rates = source_rates(df, source_col, weights, total)
-    rates = materialize(rates.select("source", poisson_steps(F.col("rate")).alias("steps")))
+    draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / DRAW_RATE).cast("int"))
+    rates = materialize(
+        rates.withColumn("draws", draws).select("source", "draws", poisson_steps(F.col("rate") / draws).alias("steps"))
+    )
     row = F.struct(*[df[c].alias(c) for c in df.columns])
     rows = df.select(row.alias("row"), df[source_col].alias("of"), df[id_col].alias("id"))
     drawn = rows.join(small_side(rates, BROADCAST_SOURCES), F.col("of").eqNullSafe(F.col("source"))).select(
-        "row", "id", poisson_draw(F.col("steps"), uniform(F.lit(seed), F.col("id"))).alias("copies")
+        "row", "id", copies_of(F.col("draws"), F.col("steps"), F.lit(seed), F.col("id")).alias("copies")
     )
     copies = drawn.where("copies > 0").select(
         "row", "id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
