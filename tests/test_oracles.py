@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tillwatch.plans import feed, feed_sql, history, history_sql, training
+from tillwatch.plans import feed, feed_sql, history, history_sql, review, training
 
 TABLES = ["training_lines", "feed_messages", "sweep_costs", "model_registry", "cluster_centers"]
 QUERIES = {
@@ -17,6 +17,8 @@ QUERIES = {
     "elbow_selection": training.elbow_selection,
     "sweep_curve_checks": training.sweep_curve_checks,
     "model_roundtrip": training.model_roundtrip,
+    "restate_late_invoices": review.restate_late_invoices,
+    "anomaly_case_report": review.anomaly_case_report,
 }
 SQL = {**history_sql.ORACLES, **feed_sql.ORACLES}
 

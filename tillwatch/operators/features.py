@@ -10,6 +10,8 @@ exactly are averaged as doubles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +64,12 @@ def invoice_features(
     order: str = "line_no",
     price_scale: int = DEFAULTS.price_scale,
     hour_rule=invoice_hour,
+    first: Sequence[str] = (),
 ) -> DataFrame:
     """One feature row per exact invoice number (a null number is one group).
 
-    The hour is that of the invoice's first line by ``order``.  Repeated
+    The hour is that of the invoice's first line by ``order``, and so are
+    the columns named in ``first``, which follow the features.  Repeated
     purchase lines count each time.  Aggregation is partial (map-side), so
     an invoice number holding a large share of the lines does not load a
     single task.
@@ -76,6 +80,7 @@ def invoice_features(
         F.sum("quantity").cast("double").alias("number_items"),
         F.min_by(hour_rule(F.col("invoice_date")), F.col(order)).alias("invoice_hour"),
         F.count(F.lit(1)).alias("lines"),
+        *[F.min_by(c, order).alias(c) for c in first],
     )
     return grouped.select(
         key,
@@ -85,6 +90,7 @@ def invoice_features(
         "invoice_hour",
         "number_items",
         "lines",
+        *first,
     )
 
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.session import materialize
 
 def _no_rows_error(count_col: str, what: str):
     return F.when(F.col(count_col) == 0, F.raise_error(F.lit(f"no {what} to calibrate a threshold on")))
@@ -65,8 +66,10 @@ def approx_nth_largest(scored: DataFrame, n: int, value: str = "distance", accur
     The value comes from a quantile sketch (``percentile_approx``) whose
     rank error is at most ``invoices / accuracy``; it is always a value that
     occurs in the data.  With fewer than ``n`` rows it is the smallest value.
-    Only the count and the threshold reach the driver.
+    Only the count and the threshold reach the driver.  The distances are
+    stored first, so that what they come from is computed once.
     """
+    scored = materialize(scored.select(value))
     total = scored.count()
     if total == 0:
         raise ValueError("no distances to calibrate a threshold on")

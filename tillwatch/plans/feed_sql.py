@@ -107,7 +107,7 @@ def _nearest_cte(model: str) -> str:
 nodes AS (SELECT DISTINCT ON (model_name, node_id) * FROM cluster_centers ORDER BY model_name, node_id),
 scored AS (
   SELECT * FROM (
-    SELECT t.invoice_no, t.first_ts, {_DIST} AS distance,
+    SELECT t.invoice_no, t.first_ts, c.leaf_index, {_DIST} AS distance,
       row_number() OVER (PARTITION BY t.invoice_no, t.first_ts ORDER BY {_DIST}, c.leaf_index) AS rn
     FROM invoices t JOIN nodes c ON c.model_name = '{model}' AND c.leaf_index IS NOT NULL)
   WHERE rn = 1),
@@ -283,6 +283,50 @@ SELECT a.model_name, t.day, count(*) AS invoices, sum(a.distance) AS cost, sum(a
 FROM assigned a JOIN training t USING (invoice_no) JOIN model_registry r USING (model_name)
 GROUP BY a.model_name, t.day"""
 
+# Dropped purchases with the invoice that was opened last before them, and both taken together.
+_RESTATED_CTE = f"""
+dropped AS (SELECT p.* FROM sessioned p ANTI JOIN accepted a ON a.partition = p.partition AND a."offset" = p."offset"),
+owned AS (
+  SELECT d.invoice_no, d.quantity, d.unit_price, i.first_ts
+  FROM dropped d ASOF JOIN invoices i ON i.invoice_no = d.invoice_no AND d.event_ts >= i.first_ts),
+late AS (
+  SELECT invoice_no, first_ts, count(*) AS n, sum(quantity) AS items, sum(unit_price) AS total,
+    min(unit_price) AS low, max(unit_price) AS high
+  FROM owned GROUP BY ALL),
+restated AS (
+  SELECT i.invoice_no, i.first_ts, l.n AS dropped_lines, i.lines + l.n AS lines, i.number_items + l.items AS number_items,
+    (i.avg_unit_price * i.lines + l.total) / (i.lines + l.n) AS avg_unit_price,
+    least(i.min_unit_price, l.low) AS min_unit_price, greatest(i.max_unit_price, l.high) AS max_unit_price,
+    i.invoice_hour
+  FROM invoices i JOIN late l ON l.invoice_no = i.invoice_no AND l.first_ts = i.first_ts)"""
+
+RESTATE_LATE_INVOICES_SQL = f"""{ASSEMBLED},{_nearest_cte('kmeans_main')},{_RESTATED_CTE},
+again AS (
+  SELECT t.invoice_no, t.first_ts, min({_DIST}) AS distance
+  FROM restated t JOIN nodes c ON c.model_name = 'kmeans_main' AND c.leaf_index IS NOT NULL GROUP BY ALL)
+SELECT t.* EXCLUDE (invoice_hour), f.distance AS old_distance, a.distance AS new_distance,
+  f.anomalous AS old_anomalous, a.distance > r.threshold AS new_anomalous
+FROM restated t JOIN flagged f ON f.invoice_no = t.invoice_no AND f.first_ts = t.first_ts
+JOIN again a ON a.invoice_no = t.invoice_no AND a.first_ts = t.first_ts
+JOIN model_registry r ON r.model_name = 'kmeans_main'"""
+
+_PARTS = ", ".join(f"(i.{n} - c.center[{i + 1}]) * (i.{n} - c.center[{i + 1}])" for i, n in enumerate(_FEATS))
+
+ANOMALY_CASE_REPORT_SQL = f"""{ASSEMBLED},{_nearest_cte('kmeans_main')},
+past AS (
+  SELECT customer_id, count(*) AS past_invoices, max(items) AS past_max_items FROM (
+    SELECT first(customer_id ORDER BY line_no) AS customer_id, CAST(sum(quantity) AS DOUBLE) AS items
+    FROM training_lines WHERE invoice_no IS NOT NULL GROUP BY invoice_no)
+  GROUP BY customer_id),
+cases AS (
+  SELECT i.*, f.distance, [{_PARTS}] AS parts
+  FROM invoices i JOIN flagged f ON f.invoice_no = i.invoice_no AND f.first_ts = i.first_ts AND f.anomalous
+  JOIN nodes c ON c.model_name = 'kmeans_main' AND c.leaf_index = f.leaf_index)
+SELECT invoice_no, first_ts, customer_id, number_items, distance,
+  {_FEATS}[list_position(parts, list_max(parts))] AS top_feature, list_max(parts) / nullif(distance, 0) AS top_share,
+  coalesce(p.past_invoices, 0) AS past_invoices, p.past_max_items
+FROM cases LEFT JOIN past p USING (customer_id)"""
+
 ORACLES = {
     "read_feed": READ_FEED_SQL,
     "decode_purchases": DECODE_PURCHASES_SQL,
@@ -308,4 +352,6 @@ ORACLES = {
     "customer_anomaly_counts": CUSTOMER_ANOMALY_COUNTS_SQL,
     "feed_rejects_by_partition_minute": FEED_REJECTS_BY_PARTITION_MINUTE_SQL,
     "model_drift_cost": MODEL_DRIFT_COST_SQL,
+    "restate_late_invoices": RESTATE_LATE_INVOICES_SQL,
+    "anomaly_case_report": ANOMALY_CASE_REPORT_SQL,
 }

@@ -244,13 +244,11 @@ def threshold_sensitivity(spark: SparkSession, base: str, ranks=(100, 500, 1000,
 def anomaly_rate_by_country_hour(spark: SparkSession, base: str) -> DataFrame:
     """Share of main k-means anomalies per country (trimmed, upper case) and hour."""
     lines = tables.training_lines(spark, base)
-    feats = feat.invoice_features(lines)
-    country = lines.groupBy("invoice_no").agg(F.min_by("country", "line_no").alias("first_country"))
-    training = feat.training_filter(feats.join(country, "invoice_no"))
+    training = feat.training_filter(feat.invoice_features(lines, first=["country"]))
     model = _models(spark, base, [MAIN_KMEANS])[MAIN_KMEANS]
     a = model.assignment()
     scored = training.select(
-        F.upper(F.trim("first_country")).alias("country"),
+        F.upper(F.trim("country")).alias("country"),
         "invoice_hour",
         (a["distance"] > F.lit(model.threshold)).alias("_anomalous"),
     )
