@@ -100,6 +100,11 @@ class StoredModel:
         """Struct ``(distance, cluster)`` of the nearest leaf, whatever the algorithm."""
         return nearest_center([(n.leaf_index, n.center) for n in self.leaves()])
 
+    def center(self, cluster: Column) -> Column:
+        """The centre of the leaf numbered ``cluster``, as an array."""
+        pairs = [(F.lit(int(n.leaf_index)), F.array(*[F.lit(float(v)) for v in n.center])) for n in self.leaves()]
+        return F.create_map(*[x for pair in pairs for x in pair])[cluster]
+
 
 def distinct_centers(centers: DataFrame) -> DataFrame:
     """Centre rows with repeated ``(model_name, node_id)`` copies removed."""

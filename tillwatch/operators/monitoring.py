@@ -168,6 +168,17 @@ def anomalies(invoices: DataFrame, model: StoredModel, topic: str) -> DataFrame:
     )
 
 
+def judged_invoices(invoices: DataFrame, model: StoredModel) -> DataFrame:
+    """Every invoice with the leaf that ``model`` assigns it to, its distance, and whether that is an anomaly."""
+    found = invoices.select("invoice_no", "first_ts", model.assignment().alias("_a"))
+    return found.select(
+        F.lit(model.algorithm).alias("algorithm"), "invoice_no", "first_ts",
+        F.col("_a.cluster").alias("cluster"), model.center(F.col("_a.cluster")).alias("center"),
+        F.col("_a.distance").alias("distance"), F.lit(float(model.threshold)).alias("threshold"),
+        (F.col("_a.distance") > F.lit(float(model.threshold))).alias("anomalous"),
+    )
+
+
 def invoice_vectors(invoices: DataFrame) -> DataFrame:
     """Completed invoices as five-value feature arrays, the form kept for retraining."""
     return invoices.select("invoice_no", "first_ts", F.array(*[F.col(c) for c in FEATURES]).alias("features"))

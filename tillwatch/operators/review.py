@@ -56,9 +56,7 @@ def anomaly_cases(invoices: DataFrame, past: DataFrame, model: StoredModel) -> D
     """
     nearest = model.nearest_leaf()
     flagged = invoices.withColumn("_near", nearest).filter(F.col("_near.distance") > F.lit(model.threshold))
-    centers = F.create_map(*[x for leaf in model.leaves() for x in (
-        F.lit(int(leaf.leaf_index)), F.array(*[F.lit(float(v)) for v in leaf.center]))])
-    flagged = flagged.withColumn("_center", centers[F.col("_near.cluster")])
+    flagged = flagged.withColumn("_center", model.center(F.col("_near.cluster")))
     # The greatest struct wins: the largest part first, then the earliest feature.
     off = [F.col(name) - F.col("_center")[i] for i, name in enumerate(FEATURES)]
     parts = [

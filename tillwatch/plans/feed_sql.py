@@ -49,7 +49,7 @@ decoded AS (
       THEN 'bad_price'
     END AS reason
   FROM fields),
-purchases AS (
+purchases AS MATERIALIZED (
   SELECT partition, "offset", f0 AS invoice_no, f1 AS stock_code, f2 AS description,
     CAST(f3 AS INTEGER) AS quantity, f4 AS invoice_date, CAST(f5 AS DOUBLE) AS unit_price,
     f6 AS customer_id, f7 AS country, msg_ts AS event_ts, epoch_us(msg_ts) AS us
@@ -61,7 +61,7 @@ def _sessions_cte(source: str = "purchases") -> str:
 ordered AS (
   SELECT *, us - lag(us) OVER (PARTITION BY invoice_no ORDER BY us, partition, "offset") AS gap_us
   FROM {source}),
-sessioned AS (
+sessioned AS MATERIALIZED (
   SELECT *, sum(CASE WHEN gap_us IS NULL OR gap_us > {GAP_US} THEN 1 ELSE 0 END)
     OVER (PARTITION BY invoice_no ORDER BY us, partition, "offset" ROWS UNBOUNDED PRECEDING) AS sno
   FROM ordered),
@@ -70,18 +70,14 @@ bounds AS (SELECT invoice_no, sno, min(us) AS s, max(us) AS e FROM sessioned GRO
 
 def _chain_cte(source: str = "purchases") -> str:
     return f"""{_sessions_cte(source)},
-nxt0 AS (
-  SELECT a.invoice_no, a.sno, a.e, min(b.sno) AS next_sno
-  FROM bounds a LEFT JOIN bounds b ON b.invoice_no = a.invoice_no AND b.e > a.e + {RETENTION_US}
-  GROUP BY a.invoice_no, a.sno, a.e),
-nxt AS (
-  SELECT n.*, b.s AS next_s FROM nxt0 n LEFT JOIN bounds b ON b.invoice_no = n.invoice_no AND b.sno = n.next_sno),
+nxt AS MATERIALIZED (
+  SELECT a.invoice_no, a.sno, a.e, b.sno AS next_sno, b.s AS next_s
+  FROM bounds a ASOF JOIN bounds b ON a.invoice_no = b.invoice_no AND a.e + {RETENTION_US} < b.e),
 chain AS (
   SELECT invoice_no, CAST(1 AS BIGINT) AS sno, CAST(NULL AS BIGINT) AS tau FROM bounds WHERE sno = 1
   UNION ALL
   SELECT n.invoice_no, n.next_sno, CASE WHEN n.next_s <= n.e + {RETENTION_US} THEN n.e + {RETENTION_US} END
-  FROM chain c JOIN nxt n ON n.invoice_no = c.invoice_no AND n.sno = c.sno
-  WHERE n.next_sno IS NOT NULL),
+  FROM chain c JOIN nxt n ON n.invoice_no = c.invoice_no AND n.sno = c.sno),
 accepted AS (
   SELECT p.* FROM sessioned p JOIN chain c ON c.invoice_no = p.invoice_no AND c.sno = p.sno
   WHERE c.tau IS NULL OR p.us > c.tau),

@@ -18,8 +18,10 @@ from tillwatch.operators import clustering as cl
 from tillwatch.operators import features as feat
 from tillwatch.operators import models as mdl
 from tillwatch.operators import thresholds as thr
+from tillwatch.operators.monitoring import judged_invoices
 from tillwatch.session import run_folder
 from tillwatch.sources import tables
+from tillwatch.streaming import job
 
 SWEEP = range(DEFAULTS.k_min, DEFAULTS.k_max + 1)
 
@@ -187,3 +189,28 @@ def retrain_and_score_feed(spark: SparkSession, base: str) -> DataFrame:
         a["distance"].alias("distance"),
         (a["distance"] > F.lit(float(model.threshold))).alias("anomalous"),
     )
+
+
+def retrain(spark: SparkSession, lines: DataFrame, out: str) -> tuple[mdl.StoredModel, mdl.StoredModel]:
+    """Train a k-means model and a bisecting tree on purchase lines, write both under ``out``, and read them back."""
+    algorithms = ("kmeans", "bisecting")
+    for algorithm in algorithms:
+        train(spark, lines, algorithm, f"{out}/{algorithm}")
+    kmeans, bisecting = (load_trained(spark, f"{out}/{algorithm}") for algorithm in algorithms)
+    return kmeans, bisecting
+
+
+def monitor(
+    spark: SparkSession, messages: DataFrame, paths: job.Paths, models: tuple[mdl.StoredModel, mdl.StoredModel], **options
+) -> DataFrame:
+    """Take in what is new in the message stream and publish what follows; all invoices so far, judged by both models.
+
+    Everything that a later call with the same ``paths`` needs to go on is
+    in their checkpoints.  ``options`` go to ``start_assembly``.
+    """
+    once = {"availableNow": True}
+    job.run_until_done(job.start_assembly(spark, messages, paths, trigger=once, **options))
+    job.run_until_done(job.start_publishing(spark, paths, *models, trigger=once))
+    invoices = job.completed_invoices(spark, paths)
+    kmeans, bisecting = (judged_invoices(invoices, model) for model in models)
+    return kmeans.unionByName(bisecting)

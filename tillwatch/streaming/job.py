@@ -19,6 +19,8 @@ assembly, which Spark does not allow inside one query.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,11 +94,16 @@ def start_assembly(
     watermark: str = "5 minutes",
     trigger: dict | None = None,
     topics: str = "purchases",
+    quiet_seconds: int | None = None,
 ):
-    """Start query 1; returns the invoice query and the rejects query."""
+    """Start query 1; returns the invoice query and the rejects query.
+
+    With ``quiet_seconds``, invoices also close on a feed that has fallen
+    silent: that long after their last purchase came in, by the clock.
+    """
     trigger = trigger or {"processingTime": f"{DEFAULTS.batch_seconds} seconds"}
     purchases, rejects = decoded_stream(messages, watermark, topics)
-    invoices = assemble_stream(purchases)
+    invoices = assemble_stream(purchases, quiet_seconds=quiet_seconds)
     q_inv = (
         invoices.writeStream.format("parquet")
         .option("checkpointLocation", paths.checkpoint("assemble"))
@@ -171,6 +178,20 @@ def start_publishing(
     ]
 
 
+def run_until_silent(query, seconds: float) -> None:
+    """Stop ``query`` after the first batch that begins over ``seconds`` after the last one with input."""
+    began = lambda p: dt.datetime.fromisoformat(p["timestamp"])
+    last = began({"timestamp": dt.datetime.now(dt.timezone.utc).isoformat()})
+    while query.isActive:
+        batches = query.recentProgress
+        last = max([last, *(began(b) for b in batches if b["numInputRows"])])
+        if batches and (began(batches[-1]) - last).total_seconds() > seconds:
+            query.stop()
+        time.sleep(0.5)
+    if query.exception() is not None:
+        raise RuntimeError(f"stream {query.name or query.id} failed: {query.exception()}")
+
+
 def run_until_done(queries, timeout_seconds: int = 600) -> None:
     """Wait for queries started with an ``availableNow`` trigger, then stop them."""
     for q in queries:
