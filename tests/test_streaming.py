@@ -55,3 +55,24 @@ def test_invoices_close_on_a_silent_feed(spark, tmp_path):
     waits = {r["invoice_no"]: r["silent_seconds"] for r in got}
     # The first invoice would have closed at 80 s, the second at 90 s; the last message came at 90 s.
     assert waits == {"1": 10.0, "2": None} and len(got) == 2
+
+
+def test_a_long_run_is_waited_for():
+    class LongRun:
+        """Needs longer than any time limit."""
+
+        isActive, stopped = True, False
+
+        def awaitTermination(self, timeout=None):
+            self.isActive = timeout is not None
+            return not self.isActive
+
+        def stop(self):
+            self.isActive, self.stopped = False, True
+
+        def exception(self):
+            return None
+
+    run = LongRun()
+    job.run_until_done([run])
+    assert not run.isActive and not run.stopped

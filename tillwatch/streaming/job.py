@@ -192,11 +192,9 @@ def run_until_silent(query, seconds: float) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {query.exception()}")
 
 
-def run_until_done(queries, timeout_seconds: int = 600) -> None:
-    """Wait for queries started with an ``availableNow`` trigger, then stop them."""
+def run_until_done(queries) -> None:
+    """Wait until queries started with an ``availableNow`` trigger have taken in all there is, however long that takes."""
     for q in queries:
-        q.awaitTermination(timeout_seconds)
-        if q.isActive:
-            q.stop()
+        q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
