@@ -39,9 +39,9 @@ def test_neighbours_equal_brute_force(table):
     index = fit_examples(*[table(labelled(random.Random(8), 900), SCHEMA)] * 2)
     assert index.blocks > 2
     matrix = np.zeros((len(index.ids), len(index.terms)))
-    for cell in range(len(index.offsets) - 1):
-        posting = slice(index.offsets[cell], index.offsets[cell + 1])
-        matrix[index.owner[posting], cell // index.blocks] = index.weight[posting]
+    for term in range(len(index.terms)):
+        posting = slice(index.offsets[term], index.offsets[term + 1])
+        matrix[index.owner[posting], term] = index.weight[posting]
     assert np.allclose(np.linalg.norm(matrix, axis=1), 1)
     for text in ("vexor", "grumblo snarkoid plain3", "grumbling grumbling vexor", "nothing known"):
         positions, counts = index.vector(text)
@@ -58,4 +58,13 @@ def test_no_labels_and_empty_tables(table):
     docs = table([(1, "some text", None, None, None)], SCHEMA)
     assert [tuple(r)[:3] for r in score_toxicity(docs, fit_examples(docs, docs)).collect()] == [(1, 0.0, 0)]
     assert score_toxicity(docs.limit(0), fit_examples(docs, docs.limit(0))).collect() == []
-    assert ExampleIndex(np.empty(0, np.int64), np.empty(0), 0.0, []).judge("text") == (0.0, [])
+    assert ExampleIndex([]).judge("text") == (0.0, [])
+
+
+def test_copy_of_a_toxic_example_with_rare_words(table):
+    rows = labelled(random.Random(6), 900)
+    # Made-up abuse that no other example has.
+    rare = " ".join(random.Random(7).choices(MILD, k=60)) + " blorptwit"
+    training = table([*rows, (9000, rare, 1, None, None)], SCHEMA)
+    got = score_toxicity(table([(1, rare, None, None, None)], SCHEMA), fit_examples(training, training)).first()
+    assert got["predicted"] == 1 and got["evidence"][0] == "9000"

@@ -1,12 +1,13 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that set toxic examples apart: a
-term is a word or the beginning of one, since abuse is inflected.  The
-nearest examples by cosine are found exactly with a block-max inverted
-index: examples lie in blocks, each term knows its largest weight in each
-block, and blocks that cannot beat the neighbours found so far are
-skipped.  Neighbours vote with their similarity, each for as many labelled
-texts as it stands for in the sample.
+Texts are TF-IDF vectors over all their words.  Words that set toxic
+examples apart weigh more than others, or a few insults would drown in a
+long text; beginnings of words that do so are terms too, since abuse is
+inflected.  The nearest examples by cosine are found exactly with a block-max
+inverted index: examples lie in blocks, each common term knows its largest
+weight in each block, and blocks that cannot beat the neighbours found so
+far are skipped.  Neighbours vote with a power of their similarity, each
+for as many labelled texts as it stands for in the sample.
 """
 
 from __future__ import annotations
@@ -23,99 +24,160 @@ from tillwatch.llm.small_side import small_side
 from tillwatch.llm.words import split_words
 from tillwatch.session import materialize
 
-#: Labelled examples of each kind that are learned from, and terms that are kept.
+#: Labelled examples of each kind that are learned from.
 EXAMPLES_PER_LABEL = 3000
-TERMS = 2000
-#: Least log-likelihood ratio of a term; below it, chance explains a lean among a million terms.
+#: Least log-likelihood ratio of a telling term; below it, chance explains a lean among a million terms.
 LEAST_RATIO = 12.0
-#: How many times more common a term must be among toxic examples than among others.
+#: How many times more common a telling term must be among toxic examples than among others.
 LEAST_LEAN = 10
+#: How many times more a telling term weighs than another one of the same rarity.
+TELLING = 50.0
 #: Lengths in bytes of the word beginnings that count as terms.
 BEGINNINGS = (4, 5, 6)
 NEIGHBOURS = 15
 BLOCK = 32
-#: Weight of the vote for the base rate, against similarities of at most one each.
-PRIOR_VOTES = 0.1
+#: Terms in at least this share of the examples have block maxima; the few places of rarer ones are all read.
+COMMON = 0.05
+#: Power of the similarity in a vote: one copy of the text counts more than many texts that are a little like it.
+SHARPNESS = 4
+#: Weight of the vote for the base rate, against votes of at most one each.
+PRIOR_VOTES = 0.01
 SEED = 23
 
 
-def text_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the text's distinct terms and how often each occurs."""
+def _hashes(text: str | None) -> list[np.ndarray]:
+    """Hashes of the text's words, which are even, and of their beginnings of each length, which are odd."""
     words = split_words(text)
-    terms = [words.hashes, *(words.beginnings(n) for n in BEGINNINGS)]
-    return np.unique(np.concatenate(terms).view(np.int64), return_counts=True)
+    return [words.hashes.view(np.int64) & ~1, *(words.beginnings(n).view(np.int64) | 1 for n in BEGINNINGS)]
+
+
+def text_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the text's distinct words and beginnings of words, and how often each occurs."""
+    return np.unique(np.concatenate(_hashes(text)), return_counts=True)
 
 
 class ExampleIndex:
     """Labelled examples as unit TF-IDF vectors, in an inverted index with block maxima."""
 
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, base_rate: float, examples: list[tuple]):
-        """``examples`` are (id, label, stands for, term positions, counts); ``terms`` are sorted hashes."""
-        self.terms, self.idf, self.base_rate = terms, idf, base_rate
-        vectors = [(i, y, np.asarray(t), self._weigh(np.asarray(t), np.asarray(c)), n) for i, y, n, t, c in examples]
-        # Examples with the same strongest term share a block, which keeps the block maxima tight.
-        vectors.sort(key=lambda v: (int(v[2][v[3].argmax()]), str(v[0])))
-        self.ids = [v[0] for v in vectors]
-        self.labels = np.array([v[1] for v in vectors], np.float64)
-        self.stands_for = np.array([v[4] for v in vectors], np.float64)
-        self.blocks = -(-len(vectors) // BLOCK)
-        term = np.concatenate([v[2] for v in vectors] or [np.empty(0, np.int64)]).astype(np.int64)
-        owner = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
-        weight = np.concatenate([v[3] for v in vectors] or [np.empty(0)])
-        order = np.lexsort((owner, term))
-        self.owner, self.weight = owner[order], weight[order]
-        cells = term[order] * max(1, self.blocks) + self.owner // BLOCK
-        self.offsets = np.searchsorted(cells, np.arange(len(terms) * max(1, self.blocks) + 1))
-        self.maxima = np.zeros((len(terms), max(1, self.blocks)), np.float64)
-        np.maximum.at(self.maxima, (term[order], self.owner // BLOCK), self.weight)
-        self.filter = np.zeros(1 << 20, bool)
-        self.filter[terms & 0xFFFFF] = True
+    def __init__(self, examples: list[tuple]):
+        """``examples`` are (id, label, stands for, distinct term hashes, counts)."""
+        labels = np.array([e[1] for e in examples], np.int64)
+        owner = np.repeat(np.arange(len(examples), dtype=np.int32), [len(e[3]) for e in examples])
+        hashes = np.concatenate([e[3] for e in examples] or [np.empty(0, np.int64)])
+        counts = np.concatenate([e[4] for e in examples] or [np.empty(0, np.int32)])
+        self.terms, term = np.unique(hashes, return_inverse=True)
+        toxic = np.bincount(term[labels[owner] == 1], minlength=len(self.terms))
+        having = np.bincount(term, minlength=len(self.terms))
+        telling = _telling(having - toxic, toxic, int((labels == 0).sum()), int((labels == 1).sum()))
+        # Every word is a term, and so are the beginnings that tell something.
+        kept = telling | (self.terms & 1 == 0)
+        used = kept[term]
+        owner, term, counts = owner[used], (np.cumsum(kept) - 1)[term[used]], counts[used]
+        self.terms, having, telling = self.terms[kept], having[kept], telling[kept]
+        self.beginnings = np.zeros(1 << 16, bool)
+        self.beginnings[self.terms[self.terms & 1 == 1] >> 1 & 0xFFFF] = True
+        self.idf = (np.log((1 + len(examples)) / (1 + having)) + 1e-3) * np.where(telling, TELLING, 1.0)
+        stands_for = np.array([e[2] for e in examples], np.float64)
+        plain = np.bincount(owner[telling[term]], minlength=len(examples)) == 0
+        self.base_rate = float(stands_for[plain] @ labels[plain]) / max(1.0, float(stands_for[plain].sum()))
+
+        weight = (1 + np.log(counts)) * self.idf[term]
+        weight /= np.sqrt(np.bincount(owner, weight**2, minlength=len(examples)))[owner]
+        often = having >= max(1, COMMON * len(examples))
+        # Examples with the same strongest common term share a block, which keeps the block maxima tight.
+        strongest = np.full(len(examples), -1)
+        order = np.lexsort((weight, owner))
+        order = order[often[term[order]]]
+        strongest[owner[order]] = term[order]
+        ranked = sorted(range(len(examples)), key=lambda i: (int(strongest[i]), str(examples[i][0])))
+        self.ids = [examples[i][0] for i in ranked]
+        self.labels, self.stands_for = labels[ranked].astype(np.float64), stands_for[ranked]
+        place = np.empty(len(examples), np.int64)
+        place[ranked] = np.arange(len(examples))
+        order = np.lexsort((place[owner], term))
+        self.owner, self.weight = place[owner][order].astype(np.int32), weight[order].astype(np.float32)
+        self.offsets = np.append(0, np.cumsum(having))
+        self.blocks = -(-len(examples) // BLOCK)
+
+        #: Row of each common term in the table of their weights, -1 for rare terms.
+        self.row = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32)
+        self.common = np.zeros((int(often.sum()), self.blocks * BLOCK), np.float32)
+        rows = self.row[term[order]]
+        self.common[rows[rows >= 0], self.owner[rows >= 0]] = self.weight[rows >= 0]
+        self.maxima = self.common.reshape(len(self.common), self.blocks, BLOCK).max(axis=2)
 
     def _weigh(self, positions: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.idf[positions]
-        return weights / np.linalg.norm(weights)
+        return (weights / np.linalg.norm(weights)).astype(np.float32)
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the text's known terms and their counts."""
-        words = split_words(text)
-        found = [h[self.filter[h & 0xFFFFF]] for h in
-                 (x.view(np.int64) for x in (words.hashes, *(words.beginnings(n) for n in BEGINNINGS)))]
-        hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+        words, *beginnings = _hashes(text)
+        known = [h[self.beginnings[h >> 1 & 0xFFFF]] for h in beginnings]
+        hashes, counts = np.unique(np.concatenate([words, *known]), return_counts=True)
         if not len(self.terms) or not len(hashes):
             return np.empty(0, np.int64), np.empty(0, np.int64)
         at = np.searchsorted(self.terms, hashes).clip(max=len(self.terms) - 1)
         known = self.terms[at] == hashes
         return at[known], counts[known]
 
+    def _rare_part(self, positions: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """What these terms add to the cosine with each example."""
+        starts, sizes = self.offsets[positions], self.offsets[positions + 1] - self.offsets[positions]
+        ends = np.cumsum(sizes)
+        postings = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+        parts = self.weight[postings] * np.repeat(query, sizes)
+        return np.bincount(self.owner[postings], parts, minlength=self.blocks * BLOCK).reshape(-1, BLOCK)
+
     def nearest(self, positions: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of highest cosine above zero, and the cosines; exact, ties by position."""
         if not len(positions) or not self.blocks:
             return np.empty(0, np.int64), np.empty(0)
-        query = self._weigh(positions, counts)
-        bounds = query @ self.maxima[positions]
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            found = np.zeros(BLOCK)
-            for position, part in zip(positions.tolist(), query.tolist(), strict=True):
-                cell = position * self.blocks + block
-                posting = slice(self.offsets[cell], self.offsets[cell + 1])
-                found[self.owner[posting] - block * BLOCK] += part * self.weight[posting]
-            hits = np.flatnonzero(found)
-            best, cosines = np.append(best, hits + block * BLOCK), np.append(cosines, found[hits])
-            order = np.lexsort((best, -np.round(cosines, 12)))[:k]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
+        query, rows = self._weigh(positions, counts), self.row[positions]
+        cosines = self._rare_part(positions[rows < 0], query[rows < 0])
+        query, rows = query[rows >= 0], rows[rows >= 0]
+        bounds = cosines.max(axis=1) + query @ self.maxima[rows]
+        order = np.argsort(-bounds, kind="stable")
+        # The most promising blocks set the mark that the others have to reach.
+        first = -(-2 * k // BLOCK)
+        best, found = self._best(order[:first], cosines, rows, query, k)
+        mark = found[-1] - 1e-5 if len(found) == k else 0.0
+        if len(rest := order[first:][bounds[order[first:]] > mark]):
+            best, found = self._best(np.append(order[:first], rest), cosines, rows, query, k)
+        return best, found
+
+    def _best(self, blocks: np.ndarray, cosines: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int) -> tuple:
+        """The ``k`` best examples of some blocks, given what rare terms add and the weights of common ones."""
+        if len(blocks) * 2 > self.blocks:  # Whole rows are faster to copy than many pieces.
+            common = (query @ self.common[rows]).reshape(-1, BLOCK)[blocks]
+        else:
+            shaped = self.common.reshape(len(self.common), self.blocks, BLOCK)
+            common = np.tensordot(query, shaped[rows[:, None], blocks], 1)
+        total = (cosines[blocks] + common).ravel()
+        places = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        hits = np.flatnonzero(total > 0)
+        if len(hits) > k:
+            hits = hits[total[hits] >= np.partition(total[hits], -k)[-k] - 1e-6]
+        order = hits[np.lexsort((places[hits], -np.round(total[hits], 6)))][:k]
+        return places[order], total[order]
 
     def judge(self, text: str | None) -> tuple[float, list]:
         """Toxicity from 0 to 1, and the ids of the nearest examples as evidence."""
         near, cosines = self.nearest(*self.vector(text))
-        votes = cosines * self.stands_for[near]
+        votes = cosines**SHARPNESS * self.stands_for[near]
         toxic = float(votes @ self.labels[near]) + PRIOR_VOTES * self.base_rate
         return min(1.0, toxic / (float(votes.sum()) + PRIOR_VOTES)), [self.ids[i] for i in near[:3]]
 
 
+def _telling(in_clean: np.ndarray, in_toxic: np.ndarray, clean: int, toxic: int) -> np.ndarray:
+    """Which terms are tied to toxic examples, given how many examples of each kind have them."""
+    if not toxic:
+        return np.zeros(len(in_toxic), bool)
+    part = lambda n, size: n * np.log(np.maximum(n, 1) * (clean + toxic) / ((in_clean + in_toxic) * max(1, size)))
+    leans = in_toxic * clean > in_clean * toxic * LEAST_LEAN
+    return leans & (in_toxic >= 3) & (part(in_toxic, toxic) + part(in_clean, clean) >= LEAST_RATIO)
+
+
 def _rarest_passage(text: Column) -> Column:
     """The smallest hash of five words in a row: near copies mostly agree on it."""
 
@@ -127,34 +189,6 @@ def _rarest_passage(text: Column) -> Column:
     return run(text)
 
 
-def _telling_terms(sample: DataFrame, terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms most strongly tied to toxic examples by the log-likelihood ratio, and their IDF."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
-            for label in (False, True):
-                found = [text_terms(batch.column("text")[int(i)].as_py())[0] for i in np.flatnonzero(toxic == label)]
-                hashes, counts = np.unique(np.concatenate(found or [np.empty(0, np.int64)]), return_counts=True)
-                zeros = np.zeros_like(counts)
-                pair = (zeros, counts) if label else (counts, zeros)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes, *pair)], ["term", "clean", "toxic"])
-
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
-    if not toxic:
-        return np.empty(0, np.int64), np.empty(0)
-    used = sample.select("text", "toxic").mapInArrow(run, "term long, clean long, toxic long")
-    used = used.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
-    part = lambda n, size: n * F.log(n * F.lit(clean + toxic) / ((F.col("clean") + F.col("toxic")) * F.lit(max(1, size))))
-    ratio = part(F.col("toxic"), toxic) + F.when(F.col("clean") > 0, part(F.col("clean"), clean)).otherwise(0.0)
-    leans = F.col("toxic") * F.lit(clean) > F.col("clean") * F.lit(toxic * LEAST_LEAN)
-    top = used.where(leans | F.lit(clean == 0)).where(ratio >= LEAST_RATIO).orderBy(ratio.desc(), "term").limit(terms).collect()
-    top.sort(key=lambda r: r["term"])
-    idf = np.log((1 + clean + toxic) / np.array([1 + r["clean"] + r["toxic"] for r in top])) + 1e-3
-    return np.array([r["term"] for r in top], np.int64), idf
-
-
 def fit_examples(
     docs: DataFrame,
     labels: DataFrame,
@@ -162,37 +196,33 @@ def fit_examples(
     text_col: str = "text",
     label_col: str = "toxic",
     per_label: int = EXAMPLES_PER_LABEL,
-    terms: int = TERMS,
 ) -> ExampleIndex:
     """Index texts of ``docs`` that ``labels`` marks 0 or 1 in ``label_col``, about ``per_label`` of each.
 
     ``labels`` names documents by ``id_col``; it is sampled before texts
     are looked up, so that only the examples' texts move.  Near copies count as
-    one example, or the words they share would look telling.  Examples without a
-    telling term have no direction; they only set the base rate.
+    one example, or the words they share would look telling.  The index holds
+    every term of every example in memory.
     """
     known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("toxic"))
     picked = small_side(materialize(labelled_sample(known.where("toxic in (0, 1)"), "toxic", per_label, SEED)))
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     sample = texts.join(picked, "id").select("id", "text", "toxic", "stands_for")
     one = F.min(F.struct("id", "toxic", "stands_for", "text")).alias("one")
-    sample = materialize(sample.groupBy(_rarest_passage(F.col("text"))).agg(one).select("one.*"))
-    index = ExampleIndex(*_telling_terms(sample, terms), 0.0, [])
+    sample = sample.groupBy(_rarest_passage(F.col("text"))).agg(one).select("one.*")
     id_type = sample.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [index.vector(t.as_py()) for t in batch.column("text")]
-            columns = [batch.column("id"), batch.column("toxic").cast(pa.int64()), batch.column("stands_for")]
-            columns += [pa.array([f[i].tolist() for f in found], pa.list_(pa.int64())) for i in (0, 1)]
+            found = [text_terms(t.as_py()) for t in batch.column("text")]
+            columns = [batch.column(c) for c in names[:3]]
+            columns += [pa.array([f[i].astype(t).tobytes() for f in found], pa.binary()) for i, t in enumerate(types)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["id", "toxic", "stands_for", "positions", "counts"]
-    schema = f"id {id_type}, toxic long, stands_for double, positions array<long>, counts array<long>"
+    names, types = ["id", "toxic", "stands_for", "terms", "counts"], (np.int64, np.int32)
+    schema = f"id {id_type}, toxic int, stands_for double, terms binary, counts binary"
     found = sample.select("id", "text", "toxic", "stands_for").mapInArrow(run, schema).collect()
-    plain = [r for r in found if not r["positions"]]
-    base_rate = sum(r["toxic"] * r["stands_for"] for r in plain) / max(1.0, sum(r["stands_for"] for r in plain))
-    return ExampleIndex(index.terms, index.idf, base_rate, [tuple(r) for r in found if r["positions"]])
+    return ExampleIndex([(*r[:3], *(np.frombuffer(x, t) for x, t in zip(r[3:], types, strict=True))) for r in found])
 
 
 def toxicity_column(text: Column, index: ExampleIndex) -> Column:
