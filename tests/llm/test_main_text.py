@@ -28,6 +28,14 @@ def test_page_without_an_article_element():
     assert main_text(page) == "\n\n".join(["Council votes", PROSE, "So it is.", MORE])
 
 
+def test_teasers_in_article_elements_do_not_replace_the_text():
+    cards = "<article><h3>Bridge closed</h3><p>Two lanes shut</p></article>" * 2
+    related = f"<div class=related><article><p>{PROSE} related</p></article></div><aside><article>{PROSE} aside</article></aside>"
+    page = f"<body><div><h1>Council votes</h1><p>{PROSE}</p><p>{MORE}</p></div><div>{cards}</div>{related}"
+    assert main_text(page) == "\n\n".join(["Council votes", PROSE, MORE])
+    assert main_text(f"<div class='page has-sidebar'><article><p>{PROSE}</p></article></div>") == PROSE
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<nav>a</nav>", ""), ("<article>One word", "One word"), ("<article><p>x</article><p>y", "x"),
     ("<article><p>a < b &lt;p&gt; &#233;&#x1F600;</p></article>", "a < b <p> é😀"),

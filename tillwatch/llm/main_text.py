@@ -89,10 +89,13 @@ def _place(tag: str, attributes: str, around: str) -> str:
         if _HIDDEN.search(attributes):
             return "readers"
         for _, *values in _MARK.findall(attributes):
-            marks.update(p.lower() for p in _NAME_PART.findall("".join(values)))
+            for name in "".join(values).split():
+                parts = [p.lower() for p in _NAME_PART.findall(name)]
+                # "has-sidebar" says what else is on the page, not what this element is.
+                marks.update(parts if parts[:1] not in (["has"], ["with"], ["no"]) else ())
     if tag not in ("body", "html") and marks & READERS:
         return "readers"
-    if tag in ("article", "main"):
+    if tag == "main" or tag == "article" and around != "aside":
         return "article"
     if tag in ASIDE or tag == "header" and around != "article" or tag not in ("body", "html") and marks & MARKS:
         return "aside"
@@ -140,9 +143,9 @@ def page_blocks(page: str) -> Iterator[Block]:
     yield from finished()
 
 
-def _decide(block: Block, has_article: bool) -> bool | None:
+def _decide(block: Block) -> bool | None:
     """First pass: whether the block is main text, or None if it is too short to tell."""
-    if block.within in ("aside", "readers") or has_article and block.within != "article":
+    if block.within in ("aside", "readers"):
         return False
     if block.linked > MOST_LINKS * len(block.text):
         return False
@@ -161,37 +164,38 @@ def main_text(page: str | None) -> str:
     """The page's article, its blocks joined by an empty line; empty if there is none.
 
     Inside an article element, everything counts but asides, link lists
-    and comments.  Without such an element, prose is told from the rest
-    by its stop words.  An open block takes the label of the decided
-    blocks before and after it; where they differ the nearer one counts,
-    and the later of two equally near, so that a heading goes with what
-    follows.  Without any decided neighbour, it is main text only inside
-    an article.
+    and comments.  Outside, prose is told from the rest by its stop words.
+    An open block takes the label of the decided blocks before and after
+    it on its side of the article's edge; where they differ the nearer one
+    counts, and the later of two equally near, so that a heading goes with
+    what follows.  Without any decided neighbour, it is main text only
+    inside an article, and only if nothing on the page is surely main text:
+    a card of a few short lines is a teaser then.
     """
     blocks = list(page_blocks(page or ""))
-    has_article = any(b.within == "article" and b.linked <= MOST_LINKS * len(b.text) for b in blocks)
-    labels = [_decide(b, has_article) for b in blocks]
-    # Blocks outside the article say nothing about those inside.
-    inside = [i for i, b in enumerate(blocks) if not has_article or b.within == "article"]
-    before: list[int | None] = []
-    last = None
-    for i in inside:
-        last = i if labels[i] is not None else last
-        before.append(last)
-    following = None
+    labels = [_decide(b) for b in blocks]
+    sure = any(labels)
     kept = []
-    for i, previous in zip(reversed(inside), reversed(before), strict=True):
-        if labels[i] is not None:
-            following, label = i, labels[i]
-        elif previous is None and following is None:
-            label = has_article
-        elif previous is None or following is not None and following - i <= i - previous:
-            label = labels[following]
-        else:
-            label = labels[previous]
-        if label:
-            kept.append(blocks[i].text)
-    return "\n\n".join(reversed(kept))
+    for article in (True, False):
+        side = [i for i, b in enumerate(blocks) if (b.within == "article") == article]
+        before: list[int | None] = []
+        last = None
+        for i in side:
+            last = i if labels[i] is not None else last
+            before.append(last)
+        following = None
+        for i, previous in zip(reversed(side), reversed(before), strict=True):
+            if labels[i] is not None:
+                following, label = i, labels[i]
+            elif previous is None and following is None:
+                label = article and not sure
+            elif previous is None or following is not None and following - i <= i - previous:
+                label = labels[following]
+            else:
+                label = labels[previous]
+            if label:
+                kept.append(i)
+    return "\n\n".join(blocks[i].text for i in sorted(kept))
 
 
 def main_text_column(page: Column) -> Column:
