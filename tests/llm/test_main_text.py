@@ -36,6 +36,20 @@ def test_teasers_in_article_elements_do_not_replace_the_text():
     assert main_text(f"<div class='page has-sidebar'><article><p>{PROSE}</p></article></div>") == PROSE
 
 
+@pytest.mark.parametrize("text", [
+    "В понедельник комитет сообщил, что он не будет менять план и что большинство его членов с этим согласны. ",
+    "Η επιτροπή είπε τη Δευτέρα ότι δεν θα αλλάξει το σχέδιο και ότι τα περισσότερα μέλη της συμφωνούν με αυτό. ",
+    "قالت اللجنة يوم الاثنين إنها لن تغير الخطة في هذا العام وإن معظم الأعضاء في المدينة اتفقوا على ذلك من قبل. ",
+    "委员会星期一表示，不会改变这项计划，大多数成员都同意这一决定，并将在明年春天之前完成所有道路工程。",
+    "Valiokunta sanoi maanantaina, ettei se aio muuttaa suunnitelmaa ja että useimmat jäsenet hyväksyvät sen. ",
+])
+@pytest.mark.parametrize("times", [1, 4])
+def test_languages_without_an_article_element(text, times):
+    text = (text * times).strip()
+    page = f"<body><div><a href=1>{text}</a></div><div><h1>1</h1><p>{text}</p></div><footer>{text}</footer>"
+    assert main_text(page) == f"1\n\n{text}"
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<nav>a</nav>", ""), ("<article>One word", "One word"), ("<article><p>x</article><p>y", "x"),
     ("<article><p>a < b &lt;p&gt; &#233;&#x1F600;</p></article>", "a < b <p> é😀"),

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Frequent words of English, German, French and Spanish prose.
+#: Frequent words of English, German, French, Spanish, Portuguese, Italian, Dutch, Swedish, Polish, Russian, Greek and
+#: Arabic prose.
 STOP_WORDS = frozenset(
     """a about after all also an and are as at be been but by can for from had has have he her his if in into is it
     its more no not of on one or our she so than that the their them there they this to was we were what when which
@@ -28,7 +29,22 @@ STOP_WORDS = frozenset(
     au aux avec ce ces cette comme dans de des du elle en est et il ils je la le les leur mais ne nous on ou par pas
     plus pour que qui sa se ses son sont sur un une vous
     al como con del el ella ellos era esta este fue hay las lo los más muy nos para pero por porque se ser si sin
-    sobre su sus también una uno y ya""".split()
+    sobre su sus también una uno y ya
+    ao aos as até com da das do dos ela ele em essa esse foi isso mas mais não nas nos num numa os pela pelo quando são
+    sem seu sua também um uma
+    agli ai alla alle anche che chi ci con cui dal dalla degli dei del della delle di gli ha hanno il io loro ma nel
+    nella non per più quando questa questo sono stato sua suo sul tra un è
+    aan bij dan dat de deze die dit door een en er het hij hun ik is maar met naar niet nog of om onder ook op over te
+    tot uit van voor was werd wordt ze zich zijn
+    att av då den det de där efter eller en ett från för han har hon i inte jag kan med men när och om på sig som till
+    var vi är
+    ale czy dla do go ich jak jako jest już które który lub ma na nie od po przez przy się są tak tego to tym w z za że
+    а без бы был была были было в вы для до его ее её если есть за и из или их к как когда которые который мы на не но о
+    об он она они от по при с со так также то только у уже что чтобы это этот я
+    από αυτό αν για δεν είναι ένα ένας έχει η θα και κατά με μετά μια μας να ο οι όμως όπως όταν ότι που πως σε στα στη
+    στην στις στο στον στους τα τη την της τις το τον του τους των ως
+    أن أو إلى إن التي الذي الذين بعد بين ثم حتى على عن في قبل قد كان كانت كل كما لا لم له لها ما مع من منذ هذا هذه هو هي
+    و ولا وقد وفي وهو""".split()
 )
 #: Elements whose text belongs to the block around them.
 INLINE = frozenset(
@@ -67,6 +83,8 @@ _MARK = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = re.compile(r"[^\W\d_]+")
+#: Characters of scripts that say as much as several letters or put no spaces between words.
+_DENSE = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -143,19 +161,28 @@ def page_blocks(page: str) -> Iterator[Block]:
     yield from finished()
 
 
+def _size(text: str) -> int:
+    """Length in letters; a character of a dense script counts as three."""
+    return len(text) if text.isascii() else len(text) + 2 * len(_DENSE.findall(text))
+
+
+def _is_prose(text: str) -> bool:
+    """Whether the text has as many stop words as prose, or is in a script where words cannot be told apart."""
+    words = _WORD.findall(text.lower())
+    if sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * max(1, len(words)):
+        return True
+    return not text.isascii() and 2 * len(_DENSE.findall(text)) > sum(map(len, words))
+
+
 def _decide(block: Block) -> bool | None:
     """First pass: whether the block is main text, or None if it is too short to tell."""
     if block.within in ("aside", "readers"):
         return False
     if block.linked > MOST_LINKS * len(block.text):
         return False
-    if len(block.text) < SHORT_CHARS:
+    if _size(block.text) < SHORT_CHARS:
         return None
-    if block.within == "article":
-        return True
-    words = _WORD.findall(block.text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-    if share >= LEAST_STOP_WORDS:
+    if block.within == "article" or _is_prose(block.text):
         return True
     return False if len(block.text) >= LONG_CHARS else None
 
@@ -164,7 +191,9 @@ def main_text(page: str | None) -> str:
     """The page's article, its blocks joined by an empty line; empty if there is none.
 
     Inside an article element, everything counts but asides, link lists
-    and comments.  Outside, prose is told from the rest by its stop words.
+    and comments.  Outside, prose is told from the rest by its stop words;
+    on a page without prose in a language whose stop words are known, only
+    length and links count.
     An open block takes the label of the decided blocks before and after
     it on its side of the article's edge; where they differ the nearer one
     counts, and the later of two equally near, so that a heading goes with
@@ -174,6 +203,11 @@ def main_text(page: str | None) -> str:
     """
     blocks = list(page_blocks(page or ""))
     labels = [_decide(b) for b in blocks]
+    unlike = [i for i, b in enumerate(blocks) if b.within == "open" and not labels[i]
+              and b.linked <= MOST_LINKS * len(b.text) and _size(b.text) >= SHORT_CHARS]
+    if unlike and not any(label and _is_prose(b.text) for b, label in zip(blocks, labels, strict=True)):
+        for i in unlike:
+            labels[i] = True
     sure = any(labels)
     kept = []
     for article in (True, False):
