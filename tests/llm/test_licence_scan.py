@@ -63,6 +63,18 @@ def test_changed_licence_text_is_covered():
     assert automaton.scan("Licensed under CC BY-NC 4.0.")["labels"] == ["cc"]
 
 
+@pytest.mark.parametrize("label, first, last", [("mit", "The above copyright", "of the Software."), ("bsd", "Redistributions of source", "disclaimer.")])
+def test_licence_text_without_a_long_sentence(label, first, last):
+    text = next(" ".join(t.split()) for name, t in TEMPLATES if name == label and first.lower() in " ".join(t.lower().split()))
+    start = text.lower().index(first.lower())
+    stop = text.lower().index(last.lower().rstrip("."), start) + len(last)
+    assert len(split_words(text[start:stop])) > 15
+    rest = text[:start] + text[stop:]
+    got = LicenceAutomaton(PHRASES, TEMPLATES).scan(rest)
+    assert [s["label"] for s in got["spans"]] == [label]
+    assert got["spans"][0]["cover"] == pytest.approx(len(split_words(rest)) / len(split_words(text)), abs=0.02)
+
+
 def test_query_joins_labels(spark, table, tmp_path):
     table([(1, "MIT License or Apache License")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     got = licensed_documents(spark, str(tmp_path)).first()

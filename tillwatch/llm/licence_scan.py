@@ -2,8 +2,8 @@
 
 One automaton holds every licence template, word by word.  Reading a text
 through it yields, for each word, the longest run of words ending there
-that some template contains.  Long runs that follow one another in both
-the text and a template are chained, so a licence with changed names or
+that some template contains.  Long runs that stand close together in the text
+and follow one another in a template are chained, so a licence with changed names or
 missing sentences is still recognised by the share of it that is there.
 """
 
@@ -22,7 +22,7 @@ from tillwatch.llm.words import split_words
 
 #: Fewest words of a run that takes part in a chain.
 LEAST_RUN = 5
-#: Most words between two chained runs, in the text and in the template.
+#: Most words of the text between two chained runs; of the template, any number may be missing there.
 MOST_GAP = 15
 #: Share of a template that must be covered for its label to count.
 LEAST_COVER = 0.6
@@ -154,16 +154,25 @@ class LicenceAutomaton:
                 if number < self.phrase_count:
                     continue
                 own = chains.setdefault(number, [])
-                last = own[-1] if own else None
-                if last and end > last["upto"] and end - length - last["upto"] <= MOST_GAP and place - length - last["end"] <= MOST_GAP:
-                    last["covered"] += min(length, end - last["upto"])
-                    last["end"], last["upto"] = place, end
-                else:
-                    own.append({"start": place - length, "end": place, "upto": end, "covered": length})
-        spans = [
-            {"label": self.labels[n], "start": c["start"], "end": c["end"], "cover": c["covered"] / self.sizes[n]}
-            for n, own in chains.items() for c in own if c["covered"] >= LEAST_COVER * self.sizes[n]
-        ]
+                chain = {"start": place - length, "end": place, "upto": end, "covered": length}
+                for last in reversed(own):
+                    if place - length - last["end"] > MOST_GAP:
+                        break
+                    covered = last["covered"] + min(length, end - last["upto"], place - last["end"])
+                    if end > last["upto"] and covered > chain["covered"]:
+                        chain |= {"start": last["start"], "covered": covered}
+                own.append(chain)
+        spans = []
+        for number, own in chains.items():
+            # Of the chains with the same start, the one that covers most.
+            best: dict[int, dict] = {}
+            for chain in own:
+                if chain["covered"] > best.get(chain["start"], {"covered": 0})["covered"]:
+                    best[chain["start"]] = chain
+            spans += [
+                {"label": self.labels[number], "start": c["start"], "end": c["end"], "cover": c["covered"] / self.sizes[number]}
+                for c in best.values() if c["covered"] >= LEAST_COVER * self.sizes[number]
+            ]
         return sorted(spans, key=lambda s: (s["start"], s["end"], s["label"]))
 
 
