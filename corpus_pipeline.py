@@ -27,8 +27,13 @@ def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no language; label the unlabelled ones with the language found."""
+    """Drop texts without a letter; label the unlabelled ones with the language found.
+
+    Where no text is labelled there is no language to find, and ``lang`` stays empty.
+    """
     network = fit_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    if not network.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("found", language_column(F.col("text"), network)["lang"]).where(F.col("found") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "found")).select(docs.columns)
 
