@@ -94,8 +94,8 @@ def _random_rows(seed, n=400):
 def test_matches_sequential_rule(spark, seed):
     rows = _random_rows(seed)
     want, dropped = reference(rows)
-    labelled = assembly.label_purchases(purchases(spark, rows)).collect()
-    assert {r["offset"] for r in labelled if not r["accepted"]} == dropped
+    lost = assembly.late_lines_dropped(purchases(spark, rows)).collect()
+    assert len(lost) == len(dropped) and {r["offset"] for r in lost} == dropped
     inv = assembly.assemble_invoices(purchases(spark, rows)).collect()
     got = {}
     for r in inv:
@@ -105,12 +105,33 @@ def test_matches_sequential_rule(spark, seed):
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
 
 
-def test_bucket_size_does_not_change_sessions(spark):
+@pytest.mark.parametrize("batch_seconds", [7, 20, 60, 1000])
+def test_slices_do_not_change_invoices(spark, batch_seconds):
     rows = _random_rows(7)
-    p = purchases(spark, rows)
-    small = sessions.sessionize(p, bucket_seconds=30).select("offset", "session_no", "gap_us").collect()
-    large = sessions.sessionize(p, bucket_seconds=100000).select("offset", "session_no", "gap_us").collect()
-    assert sorted(map(tuple, small)) == sorted(map(tuple, large))
+    want = {(no, first, lines) for no, found in reference(rows)[0].items() for first, _, lines in found}
+    running = assembly.running_invoice_state(purchases(spark, rows), batch_seconds).collect()
+    last = {}
+    for r in sorted(running, key=lambda r: r["batch_end"]):
+        first = (r["first_ts"].replace(tzinfo=dt.timezone.utc) - BASE).total_seconds()
+        last[r["invoice_no"], first] = r["lines"]
+    assert {(*key, lines) for key, lines in last.items()} == want
+
+
+def test_sessions_and_silences_match_a_sorted_walk(spark):
+    rows = _random_rows(8)
+    times = {}
+    for no, s, *_ in rows:
+        times.setdefault(no, []).append(s)
+    sessions_want, silences = 0, {"first": [], "le_40s": [], "le_480s": [], "gt_480s": []}
+    for no, seconds in times.items():
+        seconds.sort()
+        for before, now in zip([None, *seconds], seconds):
+            name = "first" if before is None else "le_40s" if now - before <= 40 else "le_480s" if now - before <= 480 else "gt_480s"
+            silences[name].append(no)
+            sessions_want += name != "le_40s"
+    assert sessions.invoice_sessions(purchases(spark, rows)).count() == sessions_want
+    got = {r["bucket"]: (r["gaps"], r["invoice_numbers"]) for r in sessions.session_gap_profile(purchases(spark, rows)).collect()}
+    assert got == {name: (len(found), len(set(found))) for name, found in silences.items()}
 
 
 def test_cancellation_windows(spark):

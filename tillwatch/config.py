@@ -38,9 +38,6 @@ class Defaults:
     # Prices are summed as decimals of this scale so that means are exact
     # and independent of partitioning.
     price_scale: int = 4
-    # Time bucket of the two-level sessionization scan, seconds.  Bounds the
-    # rows one task sorts for a single invoice number.
-    scan_bucket_seconds: int = 600
     # Fixed seed of every clustering fit.
     seed: int = 42
     # Output topics of the monitoring job.

@@ -7,181 +7,129 @@ the invoice's last accepted one joins it; one more than ``gap`` and at most
 remembered); one more than ``retention`` seconds after it opens a new
 invoice.
 
-The rule is sequential, but its dependencies are short.  Accepted lines of
-one invoice are always consecutive purchases with gaps of at most ``gap``,
-so an invoice is the tail of one *session* (see ``sessions``) starting at
-its opening purchase, and its last accepted time is that session's end.
-The next invoice opens at the first purchase later than that end plus
-``retention``.  So the sequential walk only has to visit sessions, not
-purchases, and a silence longer than ``retention`` always opens a new
-invoice, which cuts the walk into independent segments:
-
-* a segment of one session (the usual case) is one whole invoice and is
-  resolved with plain column expressions;
-* longer segments are walked in a grouped pandas function over session
-  summaries.  A number has at most (time span / gap) sessions, whatever
-  its volume, so a group stays small even for a very busy invoice number.
+The rule is sequential, but accepted lines of one invoice are consecutive
+purchases with gaps of at most ``gap``.  So an invoice is the tail of one
+*session* (see ``sessions``), its last accepted time is that session's end,
+and the next invoice opens at the first purchase later than that end plus
+``retention``.  The walk has to visit sessions, not purchases, in order of
+time.  A number has at most (time span / gap) of them, whatever its volume,
+and the walk remembers one moment.
 
 The walk's verdict per session (reached or not, and the cut-off time
 ``tau`` up to which its purchases are dropped) is joined to totals per
-session and time slice, which are small however busy the number is.  Only
-the slice that ``tau`` cuts in two is read again purchase by purchase.
+number and time slice, which are small however busy the number is.  Only
+slices that ``tau`` cuts in two are read again purchase by purchase.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillwatch.config import DEFAULTS
-from tillwatch.operators.sessions import MERGE, US, merged, sessionize, summary, summed_columns, totals
-from tillwatch.session import materialize
+from tillwatch.operators.sessions import (
+    MERGE, US, merged, number_sessions, slice_start, slice_totals, summary, summed_columns, totals,
+)
+from tillwatch.session import materialize, small_or_shuffled
 
-# The segment walk runs in Python workers; ship its code with the task so
+# The walk runs in Python workers; ship its code with the task so
 # workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WALK_SCHEMA = T.StructType(
-    [
-        T.StructField("invoice_no", T.StringType()),
-        T.StructField("session_no", T.LongType()),
-        T.StructField("reached", T.BooleanType()),
-        T.StructField("tau_us", T.LongType()),
-        T.StructField("ref_us", T.LongType()),
-    ]
-)
+VERDICT = {"invoice_no": pa.string(), "session_no": pa.int64(), "reached": pa.bool_(), "tau_us": pa.int64(), "ref_us": pa.int64()}
 
 
-def walk_segment(sessions: pd.DataFrame, retention_us: int) -> pd.DataFrame:
-    """Walk the sessions of one segment (sorted by time) and mark invoice openings.
+def walk_sessions(sessions: Iterable[tuple[str, int, int, int]], retention_us: int) -> Iterator[tuple]:
+    """Which sessions (number, session, first and last time, in order) an invoice opens in.
 
-    Returns per session: ``reached`` (an invoice opens in it), ``tau_us``
-    (purchases at or before it are dropped; null when the session opens at
-    its first purchase) and ``ref_us`` (the last accepted time that dropped
-    purchases in it are measured from).
+    Gives per session: number, session, ``reached`` (an invoice opens in
+    it), ``tau_us`` (purchases up to then are dropped; None if the first
+    one opens the invoice) and ``ref_us`` (the last accepted time that
+    dropped purchases are measured from).
     """
-    sessions = sessions.sort_values("session_no")
-    start = sessions["start_us"].to_numpy(dtype=np.int64)
-    end = sessions["end_us"].to_numpy(dtype=np.int64)
-    m = len(end)
-    reached = np.zeros(m, dtype=bool)
-    tau = np.full(m, -1, dtype=np.int64)
-    has_tau = np.zeros(m, dtype=bool)
-    ref = np.full(m, -1, dtype=np.int64)
-    has_ref = np.zeros(m, dtype=bool)
-    i = 0
-    reached[0] = True
-    while True:
-        cutoff = end[i] + retention_us
-        j = int(np.searchsorted(end, cutoff, side="right"))
-        ref[i + 1 : j + 1] = end[i]
-        has_ref[i + 1 : j + 1] = True
-        if j >= m:
-            break
-        reached[j] = True
-        if start[j] <= cutoff:
-            tau[j] = cutoff
-            has_tau[j] = True
-        i = j
-    return pd.DataFrame(
-        {
-            "invoice_no": sessions["invoice_no"].to_numpy(),
-            "session_no": sessions["session_no"].to_numpy(dtype=np.int64),
-            "reached": reached,
-            "tau_us": pd.Series(tau, dtype="Int64").where(has_tau),
-            "ref_us": pd.Series(ref, dtype="Int64").where(has_ref),
-        }
-    )
+    current = last_us = None
+    for number, session, start_us, end_us in sessions:
+        if number != current:
+            current, last_us = number, None
+        until = None if last_us is None else last_us + retention_us
+        reached = until is None or end_us > until
+        late = until is not None and start_us <= until
+        yield number, session, reached, until if reached and late else None, last_us if late else None
+        if reached:
+            last_us = end_us
 
 
 def _verdicts(bounds: DataFrame, retention_seconds: int) -> DataFrame:
-    """``walk_segment``'s verdict for every session of ``bounds`` (its first and last time)."""
-    retention_us = retention_seconds * US
-    # Sessions per number are bounded by span / gap, so this window is small per number.
-    w = Window.partitionBy("invoice_no").orderBy("session_no")
-    bounds = bounds.withColumn("_prev_end", F.lag("end_us").over(w)).withColumn(
-        "_anchor",
-        (F.col("_prev_end").isNull() | (F.col("start_us") - F.col("_prev_end") > retention_us)).cast("long"),
-    )
-    bounds = bounds.withColumn("segment", F.sum("_anchor").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    bounds = bounds.withColumn(
-        "_segment_size", F.count(F.lit(1)).over(Window.partitionBy("invoice_no", "segment"))
-    )
-    simple = bounds.filter(F.col("_segment_size") == 1).select(
-        "invoice_no",
-        "session_no",
-        F.lit(True).alias("reached"),
-        F.lit(None).cast("long").alias("tau_us"),
-        F.lit(None).cast("long").alias("ref_us"),
-    )
-    walked = (
-        bounds.filter(F.col("_segment_size") > 1)
-        .select("invoice_no", "session_no", "segment", "start_us", "end_us")
-        .groupBy("invoice_no", "segment")
-        .applyInPandas(lambda pdf: walk_segment(pdf, retention_us), WALK_SCHEMA)
-    )
-    return simple.unionByName(walked)
-
-
-def _slice_of(us):
-    return F.floor(us / F.lit(DEFAULTS.scan_bucket_seconds * US))
-
-
-def accepted_totals(
-    purchases: DataFrame, gap_seconds: int, retention_seconds: int, batch_seconds: int | None = None
-) -> DataFrame:
-    """Mergeable totals of the accepted purchases, per invoice and time slice.
-
-    Keys are ``invoice_no``, ``session_no`` and ``_part``: the micro-batch
-    of ``batch_seconds`` if given, else a slice of the session scan.
-    """
-    part = _slice_of if batch_seconds is None else lambda us: _batch_of(us, batch_seconds)
-    keys = ["invoice_no", "session_no", "_part"]
-    rows = sessionize(summed_columns(purchases), gap_seconds).withColumn("_part", part(F.col("_us")))
-    parts = materialize(totals(rows, keys).withColumn("_last_us", F.unix_micros("last_updated")))
-    bounds = parts.groupBy("invoice_no", "session_no").agg(
-        F.min("_first._us").alias("start_us"), F.max("_last_us").alias("end_us")
-    )
-    verdict = materialize(_verdicts(bounds, retention_seconds).filter("reached").drop("reached", "ref_us"))
-    judged = parts.join(verdict, ["invoice_no", "session_no"])
-    whole = judged.filter(F.col("tau_us").isNull() | (F.col("_first._us") > F.col("tau_us")))
-    cut = verdict.filter("tau_us is not null").withColumn("_part", part(F.col("tau_us")))
-    rest = totals(rows.join(cut, keys).filter(F.col("_us") > F.col("tau_us")), keys)
-    # A part whose first purchase is late enough was taken whole above.
-    split = judged.filter(F.col("_first._us") <= F.col("tau_us")).select(*keys)
-    return whole.drop("tau_us", "_last_us").unionByName(rest.join(split, keys, "left_semi"))
-
-
-def label_purchases(
-    purchases: DataFrame,
-    gap_seconds: int = DEFAULTS.gap_seconds,
-    retention_seconds: int = DEFAULTS.retention_seconds,
-) -> DataFrame:
-    """Every purchase with ``accepted`` and, when accepted, its invoice's ``session_no``.
-
-    Dropped purchases carry ``gap_seconds``: the time since the last accepted
-    purchase of their invoice number.
-    """
-    rows = sessionize(purchases, gap_seconds)
-    bounds = rows.groupBy("invoice_no", "session_no").agg(
-        F.min("_us").alias("start_us"), F.max("_us").alias("end_us")
-    )
-    labelled = rows.join(_verdicts(bounds, retention_seconds), ["invoice_no", "session_no"])
-    accepted = F.col("reached") & (F.col("tau_us").isNull() | (F.col("_us") > F.col("tau_us")))
-    ref = F.when(F.col("reached") & F.col("tau_us").isNull(), F.lit(None)).otherwise(F.col("ref_us"))
-    return labelled.select(
-        *purchases.columns,
-        "_us",
-        "session_no",
-        accepted.alias("accepted"),
-        F.when(~accepted, (F.col("_us") - ref) / F.lit(float(US))).alias("gap_seconds"),
-    )
+    """``walk_sessions`` over every session of ``bounds`` (its first and last time)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        walked = walk_sessions(rows, retention_seconds * US)
+        while some := list(islice(walked, 10_000)):
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*some, strict=True), VERDICT.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, list(VERDICT))
+
+    ordered = bounds.repartition("invoice_no").sortWithinPartitions("invoice_no", "session_no")
+    schema = "invoice_no string, session_no long, reached boolean, tau_us long, ref_us long"
+    return ordered.select("invoice_no", "session_no", "start_us", "end_us").mapInArrow(run, schema)
+
+
+#: Most time slices that are named in a filter, which is applied before records are decoded.
+MOST_TIMES = 10_000
+
+
+class Assembly:
+    """Which purchases belong to an invoice, decided once per number and time slice."""
+
+    def __init__(
+        self,
+        purchases: DataFrame,
+        gap_seconds: int = DEFAULTS.gap_seconds,
+        retention_seconds: int = DEFAULTS.retention_seconds,
+        batch_seconds: int | None = None,
+    ):
+        """With ``batch_seconds`` no slice reaches over the border of such a batch."""
+        slice_us = (batch_seconds or gap_seconds) * US
+        slice_us //= next(n for n in range(1, slice_us + 1) if slice_us % n == 0 and slice_us // n <= gap_seconds * US)
+        self.slice_us = slice_us
+        self.rows = summed_columns(purchases, slice_us)
+        slices = materialize(number_sessions(slice_totals(self.rows), gap_seconds))
+        bounds = slices.groupBy("invoice_no", "session_no").agg(
+            F.min("_first_us").alias("start_us"), F.max("_last_us").alias("end_us")
+        )
+        self.slices = materialize(slices.join(_verdicts(bounds, retention_seconds), ["invoice_no", "session_no"]))
+
+    def _purchases_in(self, slices: DataFrame) -> DataFrame:
+        """The purchases of a few slices; others are passed over by their time alone."""
+        slices = small_or_shuffled(slices)
+        times = [str(r[0]) for r in slices.select("_part").distinct().limit(MOST_TIMES + 1).collect()]
+        rows = self.rows
+        if 0 < len(times) <= MOST_TIMES:
+            start = f"unix_micros(event_ts) - pmod(unix_micros(event_ts), {self.slice_us})"
+            rows = rows.filter(f"{start} in ({', '.join(times)})")
+        return rows.join(slices, ["invoice_no", "_part"])
+
+    def accepted(self) -> DataFrame:
+        """Mergeable totals of the accepted purchases, per invoice (``invoice_no``, ``session_no``) and slice (``_part``)."""
+        keys = ["invoice_no", "session_no", "_part"]
+        reached = self.slices.filter("reached")
+        whole = reached.filter("tau_us is null or _first_us > tau_us").select(*keys, *MERGE)
+        cut = reached.filter("_first_us <= tau_us and _last_us > tau_us").select(*keys, "tau_us")
+        late_part = self._purchases_in(cut).filter("_us > tau_us")
+        return whole.unionByName(totals(late_part, keys))
+
+    def dropped(self) -> DataFrame:
+        """The purchases that belong to no invoice, with ``gap_seconds`` since the last accepted one of their number."""
+        lost = self.slices.filter("not reached or _first_us <= tau_us")
+        lost = lost.select("invoice_no", "_part", "ref_us", F.when(F.col("reached"), F.col("tau_us")).alias("until_us"))
+        found = self._purchases_in(lost).filter("until_us is null or _us <= until_us")
+        return found.withColumn("gap_seconds", (F.col("_us") - F.col("ref_us")) / F.lit(float(US)))
 
 
 INVOICE_COLUMNS = [
@@ -205,7 +153,7 @@ def assemble_invoices(
 ) -> DataFrame:
     """Every invoice (closed or still open) with its totals over accepted purchases."""
     keys = ["invoice_no", "session_no"]
-    parts = accepted_totals(purchases, gap_seconds, retention_seconds)
+    parts = Assembly(purchases, gap_seconds, retention_seconds).accepted()
     return summary(merged(parts, keys), keys).select(*INVOICE_COLUMNS)
 
 
@@ -215,9 +163,8 @@ def late_lines_dropped(
     retention_seconds: int = DEFAULTS.retention_seconds,
 ) -> DataFrame:
     """Purchases dropped because their invoice had closed but was still remembered."""
-    slim = purchases.select("partition", "offset", "invoice_no", "event_ts")
-    labelled = label_purchases(slim, gap_seconds, retention_seconds)
-    return labelled.filter(~F.col("accepted")).select("partition", "offset", "invoice_no", "event_ts", "gap_seconds")
+    dropped = Assembly(purchases, gap_seconds, retention_seconds).dropped()
+    return dropped.select("partition", "offset", "invoice_no", "event_ts", "gap_seconds")
 
 
 def reopened_invoices(
@@ -235,8 +182,11 @@ def reopened_invoices(
     ).filter(F.col("invoices") >= 2)
 
 
-def _batch_of(us_col, batch_seconds: int):
-    return F.floor(us_col / F.lit(batch_seconds * US))
+def _accepted_by_batch(purchases: DataFrame, batch_seconds: int, gap_seconds: int, retention_seconds: int) -> DataFrame:
+    """Totals of the accepted purchases per invoice and batch, ``_part`` being the start of the batch."""
+    parts = Assembly(purchases, gap_seconds, retention_seconds, batch_seconds).accepted()
+    parts = parts.withColumn("_part", slice_start(F.col("_part"), batch_seconds * US))
+    return merged(parts, ["invoice_no", "session_no", "_part"])
 
 
 def invoice_init(
@@ -250,7 +200,7 @@ def invoice_init(
     Batches are epoch-aligned intervals of ``batch_seconds`` of event time.
     """
     keys = ["invoice_no", "session_no"]
-    parts = accepted_totals(purchases, gap_seconds, retention_seconds, batch_seconds)
+    parts = _accepted_by_batch(purchases, batch_seconds, gap_seconds, retention_seconds)
     # An invoice has at most one row per batch here, so the window stays small.
     order = F.row_number().over(Window.partitionBy(*keys).orderBy("_part"))
     s = summary(parts.withColumn("_n", order).filter("_n = 1"), keys)
@@ -281,13 +231,13 @@ def running_invoice_state(
     row per batch, so the running window stays small.
     """
     keys = ["invoice_no", "session_no"]
-    parts = accepted_totals(purchases, gap_seconds, retention_seconds, batch_seconds)
+    parts = _accepted_by_batch(purchases, batch_seconds, gap_seconds, retention_seconds)
     w = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
     running = parts.select(*keys, "_part", *[how(c).over(w).alias(c) for c, how in MERGE.items()])
     return summary(running, [*keys, "_part"]).select(
         "invoice_no",
         "first_ts",
-        F.timestamp_seconds((F.col("_part") + 1) * F.lit(batch_seconds)).alias("batch_end"),
+        F.timestamp_micros(F.col("_part") + F.lit(batch_seconds * US)).alias("batch_end"),
         "lines",
         "number_items",
         "avg_unit_price",

@@ -55,6 +55,8 @@ def decode_purchases(records: DataFrame) -> DataFrame:
     The decoded row is built once as a struct and unpacked by ``inline``; a
     filter on the generated ``reason`` cannot be pushed below the generator,
     so the optimizer does not copy the decoding expressions into the filter.
+    ``event_ts`` stays outside, so that a choice of times is made before
+    anything is decoded.
     """
     dec = with_decoding(records)
     row = F.struct(
@@ -68,10 +70,10 @@ def decode_purchases(records: DataFrame) -> DataFrame:
         F.col("_f5").try_cast("double").alias("unit_price"),
         F.col("_f6").alias("customer_id"),
         F.col("_f7").alias("country"),
-        F.col("msg_ts").alias("event_ts"),
         F.col("reason"),
     )
-    return dec.select(F.inline(F.array(row))).filter(F.col("reason").isNull()).drop("reason")
+    valid = dec.select(F.inline(F.array(row)), F.col("msg_ts").alias("event_ts")).filter(F.col("reason").isNull())
+    return valid.drop("reason")
 
 
 def feed_rejects(records: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULTS, FEATURES
-from tillwatch.operators.assembly import accepted_totals, label_purchases
+from tillwatch.operators.assembly import Assembly
 from tillwatch.operators.models import StoredModel
-from tillwatch.operators.sessions import US, merged, summary, summed_columns, totals
+from tillwatch.operators.sessions import US, merged, summary, totals
 
 
 def restated_invoices(
@@ -25,12 +25,11 @@ def restated_invoices(
     they meet the invoices, so a busy number costs no more than others.
     """
     keys = ["invoice_no", "_last_us"]
-    slim = summed_columns(purchases)
-    dropped = label_purchases(slim, gap_seconds, retention_seconds).filter("not accepted")
+    assembly = Assembly(purchases, gap_seconds, retention_seconds)
     # Seconds are whole microseconds as a double; rounding gives them back exactly.
     owner = F.col("_us") - F.round(F.col("gap_seconds") * US).cast("long")
-    late = totals(dropped.withColumn("_last_us", owner), keys)
-    invoices = merged(accepted_totals(purchases, gap_seconds, retention_seconds), ["invoice_no", "session_no"])
+    late = totals(assembly.dropped().withColumn("_last_us", owner), keys)
+    invoices = merged(assembly.accepted(), ["invoice_no", "session_no"])
     invoices = invoices.withColumn("_last_us", F.unix_micros("last_updated")).drop("session_no")
     hit = invoices.join(late.select(*keys, F.col("lines").alias("dropped_lines")), keys)
     whole = summary(merged(hit.drop("dropped_lines").unionByName(late), keys), keys)

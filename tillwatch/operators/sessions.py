@@ -1,99 +1,58 @@
 """Sessions of purchases: runs of one invoice number separated by silences.
 
-Purchases of one invoice number are ordered by ``(event_ts, partition,
-offset)``; a new session starts where a purchase comes more than ``gap``
-seconds after the previous one.
-
-A plain ``lag`` over ``Window.partitionBy(invoice_no)`` would sort every
-purchase of an invoice number in one task, and one number (a placeholder
-used by a till, say) can hold a large share of the whole feed.  The scan
-is therefore two-level: purchases are cut into time buckets, ``lag`` and
-running counts run per ``(invoice_no, bucket)``, and only one summary row
-per bucket crosses bucket borders.  The largest sort is bounded by one
-number's purchases within one bucket, and the per-number summary by the
-time span divided by the bucket length.
+A new session starts where a purchase comes more than ``gap`` seconds after
+the previous one of its number.  Purchases are totalled per number and time
+slice first, combined on the map side.  A slice is no longer than the gap,
+so two purchases inside one always belong together, and only the first and
+last time of each slice decide where sessions begin.  No purchase is ever
+sorted, and a busy number (a placeholder used by a till, say) costs one row
+per slice however many purchases it has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULTS
 from tillwatch.operators.features import mean_price, price_aggregates
 from tillwatch.functions.hour import invoice_hour
-from tillwatch.session import materialize
 
-ORDER = ["_us", "partition", "offset"]
 US = 1_000_000
 
 
-def sessionize(
-    purchases: DataFrame,
-    gap_seconds: int = DEFAULTS.gap_seconds,
-    bucket_seconds: int = DEFAULTS.scan_bucket_seconds,
-    key: str = "invoice_no",
-    reuse: bool = True,
-) -> DataFrame:
-    """Every purchase with ``_us`` (event time, µs), ``gap_us`` and ``session_no``.
+def slice_start(us: Column, size_us: int) -> Column:
+    """Start of the epoch-aligned time slice that holds ``us``; all in microseconds."""
+    return us - F.pmod(us, F.lit(size_us))
+
 
-    ``gap_us`` is the time since the previous purchase of the same number
-    (null for the first); ``session_no`` counts sessions from 1 per number.
-    With ``reuse`` the bucket-level scan is materialized once, since both
-    the bucket summary and the final join read it.
+def number_sessions(slices: DataFrame, gap_seconds: int = DEFAULTS.gap_seconds) -> DataFrame:
+    """``slices`` with ``session_no``, counted from 1 per invoice number, and ``gap_us`` since the slice before.
+
+    A slice has ``invoice_no``, its start ``_part``, and the first and last
+    time in it, ``_first_us`` and ``_last_us``.
     """
-    gap_us = gap_seconds * US
-    p = purchases.withColumn("_us", F.unix_micros("event_ts")).withColumn(
-        "_bucket", F.floor(F.col("_us") / F.lit(bucket_seconds * US))
-    )
-    w_in = Window.partitionBy(key, "_bucket").orderBy(*ORDER)
-    p = p.withColumn("_prev_in", F.lag("_us").over(w_in))
-    p = p.withColumn(
-        "_start_in", (F.col("_prev_in").isNotNull() & (F.col("_us") - F.col("_prev_in") > gap_us)).cast("long")
-    ).withColumn("_starts_in", F.sum("_start_in").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
-    if reuse:
-        p = materialize(p)
-
-    summary = p.groupBy(key, "_bucket").agg(
-        F.min("_us").alias("_first_us"),
-        F.max("_us").alias("_last_us"),
-        F.sum("_start_in").alias("_internal_starts"),
-    )
-    w_b = Window.partitionBy(key).orderBy("_bucket")
-    summary = (
-        summary.withColumn("_prev_last", F.lag("_last_us").over(w_b))
-        .withColumn(
-            "_first_start",
-            (F.col("_prev_last").isNull() | (F.col("_first_us") - F.col("_prev_last") > gap_us)).cast("long"),
-        )
-        .withColumn(
-            "_starts_before",
-            F.coalesce(
-                F.sum(F.col("_internal_starts") + F.col("_first_start")).over(
-                    w_b.rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select(key, "_bucket", "_prev_last", "_first_start", "_starts_before")
-    )
-    joined = p.join(summary, [key, "_bucket"])
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_last"))
-    return joined.select(
-        *purchases.columns,
-        "_us",
-        (F.col("_us") - prev).alias("gap_us"),
-        (F.col("_starts_before") + F.col("_first_start") + F.col("_starts_in")).alias("session_no"),
-    )
+    w = Window.partitionBy("invoice_no").orderBy("_part")
+    found = slices.withColumn("gap_us", F.col("_first_us") - F.lag("_last_us").over(w))
+    starts = F.coalesce(F.col("gap_us") > gap_seconds * US, F.lit(True)).cast("long")
+    return found.withColumn("session_no", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
 
 #: What summaries of purchases need of them.
 SUMMED = ("partition", "offset", "invoice_no", "quantity", "unit_price", "invoice_hour", "customer_id", "event_ts")
 
 
-def summed_columns(purchases: DataFrame) -> DataFrame:
-    """Purchases with only the columns that summaries need, the hour already read from the date."""
-    return purchases.withColumn("invoice_hour", invoice_hour(F.col("invoice_date"))).select(*SUMMED)
+def summed_columns(purchases: DataFrame, slice_us: int) -> DataFrame:
+    """Purchases with what summaries need, their hour read from the date, their time ``_us`` and their slice ``_part``."""
+    slim = purchases.withColumn("invoice_hour", invoice_hour(F.col("invoice_date"))).select(*SUMMED)
+    us = F.unix_micros("event_ts")
+    return slim.withColumn("_us", us).withColumn("_part", slice_start(us, slice_us))
+
+
+def slice_totals(rows: DataFrame) -> DataFrame:
+    """Totals of ``summed_columns`` rows per invoice number and slice."""
+    found = totals(rows, ["invoice_no", "_part"])
+    return found.withColumn("_first_us", F.col("_first._us")).withColumn("_last_us", F.unix_micros("last_updated"))
 
 
 def totals(rows: DataFrame, keys: list[str], price_scale: int = DEFAULTS.price_scale) -> DataFrame:
@@ -143,7 +102,8 @@ def invoice_sessions(purchases: DataFrame, gap_seconds: int = DEFAULTS.gap_secon
     session is known to be over.
     """
     keys = ["invoice_no", "session_no"]
-    s = summary(totals(sessionize(summed_columns(purchases), gap_seconds), keys), keys)
+    slices = number_sessions(slice_totals(summed_columns(purchases, gap_seconds * US)), gap_seconds)
+    s = summary(merged(slices, keys), keys)
     return s.select(
         "invoice_no",
         F.col("first_ts").alias("session_start"),
@@ -165,27 +125,35 @@ def session_gap_profile(
     """How silences between neighbouring purchases of a number are distributed.
 
     Buckets: ``first`` (no predecessor), ``le_40s``, ``le_480s``, ``gt_480s``
-    for the default limits.  Counting distinct numbers is a two-stage
-    aggregation (per bucket and number, then per bucket), so no task
-    receives all numbers of a bucket.
+    for the default limits.  Inside a slice all silences are within the
+    gap, so each slice adds its purchases but one there, and one silence
+    since the slice before.  Counting distinct numbers is a two-stage
+    aggregation (per number, then overall), so no task receives all
+    numbers of a bucket.
     """
-    g = F.col("gap_us")
+    us = F.unix_micros("event_ts")
+    slices = purchases.groupBy("invoice_no", slice_start(us, gap_seconds * US).alias("_part")).agg(
+        F.min(us).alias("_first_us"), F.max(us).alias("_last_us"), F.count(F.lit(1)).alias("lines")
+    )
+    g, short = F.col("gap_us"), f"le_{gap_seconds}s"
     label = (
         F.when(g.isNull(), F.lit("first"))
-        .when(g <= gap_seconds * US, F.lit(f"le_{gap_seconds}s"))
+        .when(g <= gap_seconds * US, F.lit(short))
         .when(g <= retention_seconds * US, F.lit(f"le_{retention_seconds}s"))
         .otherwise(F.lit(f"gt_{retention_seconds}s"))
     )
+    silences = F.array(
+        F.struct(label.alias("bucket"), F.lit(1).cast("long").alias("n")),
+        F.struct(F.lit(short).alias("bucket"), (F.col("lines") - 1).alias("n")),
+    )
     per_number = (
-        sessionize(purchases.select("invoice_no", "partition", "offset", "event_ts"), gap_seconds)
-        .select(label.alias("bucket"), "invoice_no")
-        .groupBy("bucket", "invoice_no")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        number_sessions(slices, gap_seconds).select("invoice_no", F.inline(silences)).filter("n > 0")
+        .groupBy("bucket", "invoice_no").agg(F.sum("n").alias("_n"))
     )
     counts = per_number.groupBy("bucket").agg(
         F.sum("_n").alias("gaps"), F.count(F.lit(1)).alias("invoice_numbers")
     )
-    names = ["first", f"le_{gap_seconds}s", f"le_{retention_seconds}s", f"gt_{retention_seconds}s"]
+    names = ["first", short, f"le_{retention_seconds}s", f"gt_{retention_seconds}s"]
     all_buckets = purchases.sparkSession.createDataFrame([(n,) for n in names], "bucket string")
     return all_buckets.join(F.broadcast(counts), "bucket", "left").select(
         "bucket",

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tillwatch") -> SparkSession:
@@ -71,3 +72,9 @@ def materialize(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def small_or_shuffled(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """The side of a join that is usually small: stored, counted, and sent to every task only up to ``most_rows`` short rows."""
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
