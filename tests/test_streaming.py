@@ -42,7 +42,7 @@ def test_busy_number_over_many_small_batches(spark, tmp_path):
     deliver(spark, rows, source, 5)
     deliver(spark, [end_of_input_record(START + dt.timedelta(days=2))], source, 1)
     messages = job.read_messages(spark, source, maxFilesPerTrigger=1)
-    job.run_until_done(job.start_assembly(spark, messages, paths, watermark="30 seconds", trigger={"availableNow": True}))
+    job.run_until_done([job.start_assembly(spark, messages, paths, watermark_seconds=30, trigger={"availableNow": True})])
     got = Counter(map(tuple, job.completed_invoices(spark, paths).collect()))
     want = expected(spark, rows)
     assert got - want == want - got == Counter()

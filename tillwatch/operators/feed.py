@@ -46,18 +46,17 @@ def with_decoding(records: DataFrame) -> DataFrame:
     ).drop("_size")
 
 
-def decode_purchases(records: DataFrame) -> DataFrame:
-    """Valid records as typed purchase lines keyed by the invoice number inside the line.
-
-    The message key is ignored.  ``event_ts`` is the record timestamp.
-    Invalid records are left out here; ``feed_rejects`` returns them.
+def decode_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Every record as a typed purchase line with ``event_ts`` (the record timestamp) and ``reason``, null if it is valid.
 
-    The decoded row is built once as a struct and unpacked by ``inline``; a
-    filter on the generated ``reason`` cannot be pushed below the generator,
-    so the optimizer does not copy the decoding expressions into the filter.
+    ``keep`` names columns of ``records`` to pass on.  The decoded row is
+    built once as a struct and unpacked by ``inline``; a filter on the
+    generated ``reason`` cannot be pushed below the generator, so the
+    optimizer does not copy the decoding expressions into the filter.
     ``event_ts`` stays outside, so that a choice of times is made before
     anything is decoded.
     """
+
     dec = with_decoding(records)
     row = F.struct(
         F.col("partition"),
@@ -72,8 +71,16 @@ def decode_purchases(records: DataFrame) -> DataFrame:
         F.col("_f7").alias("country"),
         F.col("reason"),
     )
-    valid = dec.select(F.inline(F.array(row)), F.col("msg_ts").alias("event_ts")).filter(F.col("reason").isNull())
-    return valid.drop("reason")
+    return dec.select(F.inline(F.array(row)), F.col("msg_ts").alias("event_ts"), *keep)
+
+
+def decode_purchases(records: DataFrame) -> DataFrame:
+    """Valid records as typed purchase lines keyed by the invoice number inside the line.
+
+    The message key is ignored.  Invalid records are left out here;
+    ``feed_rejects`` returns them.
+    """
+    return decode_records(records).filter(F.col("reason").isNull()).drop("reason")
 
 
 def feed_rejects(records: DataFrame) -> DataFrame:

@@ -77,9 +77,13 @@ def read_records(spark: SparkSession, source: str, folder: str) -> DataFrame:
 
 
 def decode_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """Typed purchase lines keyed by the invoice number inside the line; invalid records go to a rejects table."""
-    feed_rejects(spark, base)
-    return purchases(spark, base)
+    """Typed purchase lines keyed by the invoice number inside the line; invalid records are written beside them with their text and reason."""
+    decoded = feed.decode_records(records(spark, base), "value").withColumn("rejected", F.col("reason").isNotNull())
+    text = F.when(F.col("rejected"), F.col("value"))
+    folder = run_folder(spark, "decoded")
+    decoded.withColumn("value", text).write.partitionBy("rejected").parquet(folder)
+    # The folder name holds the flag, so purchases are read without opening a reject.
+    return spark.read.schema(decoded.schema).parquet(folder).filter("not rejected").drop("value", "reason", "rejected")
 
 
 def feed_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -209,7 +209,7 @@ def monitor(
     in their checkpoints.  ``options`` go to ``start_assembly``.
     """
     once = {"availableNow": True}
-    job.run_until_done(job.start_assembly(spark, messages, paths, trigger=once, **options))
+    job.run_until_done([job.start_assembly(spark, messages, paths, trigger=once, **options)])
     job.run_until_done(job.start_publishing(spark, paths, *models, trigger=once))
     invoices = job.completed_invoices(spark, paths)
     kmeans, bisecting = (judged_invoices(invoices, model) for model in models)

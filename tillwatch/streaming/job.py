@@ -3,11 +3,11 @@
 Two streaming queries, each with its own checkpoint:
 
 1. ``assemble``: read the feed, keep each record once (bounded by the
-   watermark), decode it (rejects go to their own sink), assemble
-   invoices with bounded state, append completed invoices to a table.
-   The file sink with its commit log writes each invoice exactly once,
-   also across restarts.
-2. ``publish``: read the completed-invoice table as a stream and derive
+   watermark), decode it, assemble invoices with bounded state.  Completed
+   invoices, rejected records, and what became of every purchase go to one
+   table with a folder per kind.  They are committed together, once per
+   batch, also across restarts.
+2. ``publish``: read the completed invoices as a stream and derive
    the invalid invoices, the sliding cancellation counts and the
    anomalies under both models.  Each output is its own sink: a Kafka
    topic when a broker is given, otherwise a parquet folder per topic.
@@ -21,7 +21,9 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +31,20 @@ from pyspark.sql import functions as F
 from tillwatch.config import DEFAULTS
 from tillwatch.operators import feed as feedops
 from tillwatch.operators import monitoring as mon
+from tillwatch.operators.assembly import INVOICE_COLUMNS
 from tillwatch.operators.models import StoredModel
 from tillwatch.sources import tables
-from tillwatch.streaming.assembler import END_OF_INPUT, OUTPUT_SCHEMA, assemble_stream
+from tillwatch.streaming.assembler import END_OF_INPUT, assemble_stream
+
+#: The table of the ``assemble`` query; which columns are filled depends on ``kind``.
+ASSEMBLY_SCHEMA = """
+    topic string, partition int, offset long, value string, reason string, event_ts timestamp, invoice_no string,
+    lines long, number_items double, avg_unit_price double, min_unit_price double, max_unit_price double,
+    invoice_hour double, customer_id string, topics long, first_ts timestamp, last_updated timestamp, kind string
+"""
+RECORD = ["topic", "partition", "offset"]
+#: The output topics.
+TOPICS = (DEFAULTS.topic_invalid, DEFAULTS.topic_cancellations, DEFAULTS.topic_kmeans, DEFAULTS.topic_bisecting)
 
 
 @dataclass
@@ -57,7 +70,7 @@ def read_messages(spark: SparkSession, source: str, fmt: str = "parquet", topic:
     if fmt == "kafka":
         raw = (
             spark.readStream.format("kafka")
-            .option("subscribe", topic)
+            .option("subscribe", topic)  # A comma-separated list of topics.
             .options(**options)
             .load()
         )
@@ -72,71 +85,94 @@ def read_messages(spark: SparkSession, source: str, fmt: str = "parquet", topic:
     return spark.readStream.schema(tables.FEED_MESSAGES).options(**options).parquet(source)
 
 
-def distinct_stream(messages: DataFrame, watermark: str, topics: str = "purchases") -> DataFrame:
-    """Records of the comma-separated ``topics``, each (topic, partition, offset) once within the watermark."""
-    return (
-        messages.filter(F.col("topic").isin([t.strip() for t in topics.split(",")]))
-        .withWatermark("msg_ts", watermark)
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    )
-
-
-def decoded_stream(messages: DataFrame, watermark: str, topics: str = "purchases") -> tuple[DataFrame, DataFrame]:
-    """Distinct records of the topics (within the watermark), as purchases and as rejects."""
-    records = distinct_stream(messages, watermark, topics)
-    return feedops.decode_purchases(records), feedops.feed_rejects(records)
+def distinct_stream(messages: DataFrame, watermark: str) -> DataFrame:
+    """Records of the stream, each (topic, partition, offset) once within the watermark."""
+    return messages.withWatermark("msg_ts", watermark).dropDuplicatesWithinWatermark(RECORD)
 
 
 def start_assembly(
     spark: SparkSession,
     messages: DataFrame,
     paths: Paths,
-    watermark: str = "5 minutes",
+    watermark_seconds: int = 300,
     trigger: dict | None = None,
     topics: str = "purchases",
     quiet_seconds: int | None = None,
 ):
-    """Start query 1; returns the invoice query and the rejects query.
+    """Start query 1 over the comma-separated ``topics``.
 
-    With ``quiet_seconds``, invoices also close on a feed that has fallen
-    silent: that long after their last purchase came in, by the clock.
+    A purchase is late if it comes more than ``watermark_seconds`` behind
+    the newest record of earlier batches.  With ``quiet_seconds``, invoices
+    also close on a feed that has fallen silent: that long after their last
+    purchase came in, by the clock.
     """
     trigger = trigger or {"processingTime": f"{DEFAULTS.batch_seconds} seconds"}
-    purchases, rejects = decoded_stream(messages, watermark, topics)
-    invoices = assemble_stream(purchases, quiet_seconds=quiet_seconds)
-    q_inv = (
-        invoices.writeStream.format("parquet")
-        .option("checkpointLocation", paths.checkpoint("assemble"))
-        .option("path", paths.table("invoices"))
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
+    wanted = messages.filter(F.col("topic").isin([t.strip() for t in topics.split(",")]))
+    # The watermark lets go of its own moment; a record exactly as old as allowed is still in time.
+    records = distinct_stream(wanted, f"{1000 * watermark_seconds + 1} milliseconds")
+    purchases = feedops.decode_records(records, "topic").filter("reason is null")
+    assembled = assemble_stream(purchases, quiet_seconds=quiet_seconds)
+    # Every record as it came, so that none can go missing without a trace.
+    came = feedops.decode_records(wanted, "topic", "value").select(
+        F.when(F.col("reason").isNull(), "purchase").otherwise("reject").alias("kind"), *RECORD, "reason", "event_ts",
+        F.when(F.col("reason").isNull(), F.col("invoice_no")).alias("invoice_no"),
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
     )
-    q_rej = (
-        rejects.writeStream.format("parquet")
-        .option("checkpointLocation", paths.checkpoint("rejects"))
-        .option("path", paths.table("rejects"))
+    both = came.unionByName(assembled, allowMissingColumns=True)
+    return (
+        both.writeStream.format("parquet")
+        .partitionBy("kind")
+        .option("checkpointLocation", paths.checkpoint("assemble"))
+        .option("path", paths.table("assembly"))
         .outputMode("append")
         .trigger(**trigger)
         .start()
     )
-    return q_inv, q_rej
+
+
+def assembly_table(spark: SparkSession, paths: Paths, kind: str) -> DataFrame:
+    """Rows of one kind that the ``assemble`` query has committed."""
+    rows = spark.read.schema(ASSEMBLY_SCHEMA).parquet(paths.table("assembly"))
+    return rows.filter((F.col("kind") == kind) & ~F.col("invoice_no").eqNullSafe(F.lit(END_OF_INPUT)))
 
 
 def invoice_stream(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The completed-invoice table as a stream, end-of-input marker included."""
-    return spark.readStream.schema(OUTPUT_SCHEMA).parquet(paths.table("invoices"))
+    """The completed invoices as a stream, end-of-input marker included."""
+    return spark.readStream.schema(ASSEMBLY_SCHEMA).parquet(paths.table("assembly")).filter("kind = 'invoice'")
+
+
+def completed_invoices(spark: SparkSession, paths: Paths, *more: str) -> DataFrame:
+    """The completed invoices written so far, with further columns such as ``topics`` (how many they came through)."""
+    return assembly_table(spark, paths, "invoice").select(*INVOICE_COLUMNS, *more)
 
 
-def completed_invoices(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The completed-invoice table as written so far (batch read, marker removed)."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(paths.table("invoices")).filter(
-        F.col("invoice_no") != F.lit(END_OF_INPUT)
+def record_outcomes(spark: SparkSession, paths: Paths) -> DataFrame:
+    """What became of every record so far: one row each, with its ``outcome``.
+
+    ``rejected``: no valid purchase.  ``late``: came too far behind the
+    newest record to be taken in.  ``dropped``: came when its invoice had
+    closed but was still remembered.  ``accepted``: part of the invoice that
+    began at ``first_ts``.  ``waiting``: not decided yet.
+    """
+    rejects = assembly_table(spark, paths, "reject").select(*RECORD, F.lit("rejected").alias("outcome")).distinct()
+    came = assembly_table(spark, paths, "purchase").select(*RECORD, "invoice_no", "event_ts").distinct()
+    taken = assembly_table(spark, paths, "taken").select(*RECORD, F.lit(True).alias("taken"))
+    moments = assembly_table(spark, paths, "moment").select(
+        "invoice_no", F.col("last_updated").alias("event_ts"), "first_ts", F.lit(True).alias("decided")
+    )
+    found = came.join(taken, RECORD, "left").join(moments, ["invoice_no", "event_ts"], "left")
+    outcome = (
+        F.when(F.col("taken").isNull(), "late").when(F.col("decided").isNull(), "waiting")
+        .when(F.col("first_ts").isNull(), "dropped").otherwise("accepted")
     )
+    first = F.when(F.col("taken"), F.col("first_ts")).alias("first_ts")
+    purchases = found.select(*RECORD, outcome.alias("outcome"), "invoice_no", "event_ts", first)
+    return purchases.unionByName(rejects, allowMissingColumns=True)
 
 
-def _sink(df: DataFrame, name: str, paths: Paths, trigger: dict, kafka: dict | None, mode: str = "append"):
-    w = df.writeStream.option("checkpointLocation", paths.checkpoint(name)).outputMode(mode).trigger(**trigger)
+def _sink(df: DataFrame, name: str, paths: Paths, trigger: dict, kafka: dict | None):
+    """Start one output topic; its own checkpoint publishes every message once, whatever happens to the others."""
+    w = df.writeStream.option("checkpointLocation", paths.checkpoint(name)).outputMode("append").trigger(**trigger)
     if kafka:
         return w.format("kafka").options(**kafka).option("topic", name).start()
     return w.format("parquet").option("path", paths.table(name)).start()
@@ -150,8 +186,12 @@ def start_publishing(
     trigger: dict | None = None,
     kafka: dict | None = None,
     horizon: str = "1 minute",
+    topics: Sequence[str] = TOPICS,
 ):
-    """Start query 2 over the invoice table; one sink per output topic.
+    """Start query 2 over the completed invoices; one sink per output topic, for those named in ``topics``.
+
+    Messages carry ``source_ts``: the first line of their invoice, or the
+    end of the window they count.
 
     The sliding count closes a window once the close-time watermark
     (``horizon`` behind the latest close seen) has passed its end, so each
@@ -160,22 +200,30 @@ def start_publishing(
     trigger = trigger or {"processingTime": f"{DEFAULTS.batch_seconds} seconds"}
     stream = invoice_stream(spark, paths)
     inv = stream.filter(F.col("invoice_no") != F.lit(END_OF_INPUT))
-    invalid = mon.invalid_invoice_messages(mon.invalid_invoices(inv))
+    invalid = mon.invalid_invoices(inv).select(
+        F.lit(DEFAULTS.topic_invalid).alias("topic"), F.col("invoice_no").alias("key"), mon.invoice_text().alias("value"),
+        F.col("first_ts").alias("source_ts"),
+    )
     # The marker stays in the count's input: its far-future close time moves
     # the watermark past every real window; its own windows never close.
     closing = stream.withColumn("_closed", mon.just_before(mon.close_ts())).withWatermark("_closed", horizon)
     counts = mon.sliding_counts_shifted(
         closing, "_closed", {"cancelled": F.count(F.when(mon.is_cancelled(), F.lit(1)))}
     )
-    cancellations = mon.cancellation_messages(counts)
-    anomalies_k = mon.anomalies(inv, kmeans, DEFAULTS.topic_kmeans)
-    anomalies_b = mon.anomalies(inv, bisecting, DEFAULTS.topic_bisecting)
-    return [
-        _sink(invalid.select("topic", "key", "value"), DEFAULTS.topic_invalid, paths, trigger, kafka),
-        _sink(cancellations, DEFAULTS.topic_cancellations, paths, trigger, kafka),
-        _sink(anomalies_k.select("topic", "key", "value"), DEFAULTS.topic_kmeans, paths, trigger, kafka),
-        _sink(anomalies_b.select("topic", "key", "value"), DEFAULTS.topic_bisecting, paths, trigger, kafka),
-    ]
+    outputs = {
+        DEFAULTS.topic_invalid: invalid,
+        DEFAULTS.topic_cancellations: mon.cancellation_messages(counts).withColumnRenamed("window_end", "source_ts"),
+        DEFAULTS.topic_kmeans: mon.anomalies(inv, kmeans, DEFAULTS.topic_kmeans).withColumnRenamed("first_ts", "source_ts"),
+        DEFAULTS.topic_bisecting: mon.anomalies(inv, bisecting, DEFAULTS.topic_bisecting).withColumnRenamed("first_ts", "source_ts"),
+    }
+    columns = ["topic", "key", "value"] if kafka else ["topic", "key", "value", "source_ts"]
+    return [_sink(outputs[topic].select(columns), topic, paths, trigger, kafka) for topic in topics]
+
+
+def published(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The messages of all four topics published so far to folders."""
+    schema = "topic string, key string, value string, source_ts timestamp"
+    return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(paths.table(topic)) for topic in TOPICS])
 
 
 def run_until_silent(query, seconds: float) -> None:
