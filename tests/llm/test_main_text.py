@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 from hypothesis import given
@@ -50,6 +51,29 @@ def test_languages_without_an_article_element(text, times):
     assert main_text(page) == f"1\n\n{text}"
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='hentry comments-closed'>{}</article>", "<div class='post comments-open'><article>{}</article></div>",
+    "<div class='content ad-free'>{}</div>", "<div id='search-page'>{}</div>", "<p><a name='top'>{}", "<a href='/x'>Back{}",
+    "<div class='widget'><h1>Title</h1>{}</div>", "<section class=notice><div class=promo>{}</div></section>",
+])
+def test_names_and_open_anchors_do_not_hide_the_text(page):
+    assert main_text(page.format(f"<p>{PROSE}</p>")).endswith(PROSE)
+    around = f"<nav>{PROSE}</nav><p>Short</p><div class='comments'><article>{PROSE * 9}</article></div><div class=ad>{MORE}</div>"
+    assert main_text(page.format(f"<p>{PROSE}</p><p>{MORE}</p>") + "</p></div></section>" + around).endswith(f"{PROSE}\n\n{MORE}")
+
+
+def test_links_around_blocks_are_links():
+    cards = f"<a href='/x'><div><h3>Title</h3><p>{MORE}</p></div></a>" * 2
+    assert main_text(f"<div><p>{PROSE}</p></div>{cards}") == PROSE
+
+
+def test_deep_nesting_takes_no_longer_than_flat_markup():
+    page = "<div class=ad><section>" * 20_000 + f"<p>{PROSE}</p>" + "</section></b></div>" * 20_000
+    begin = time.perf_counter()
+    assert main_text(page) == PROSE
+    assert time.perf_counter() - begin < 2
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<nav>a</nav>", ""), ("<article>One word", "One word"), ("<article><p>x</article><p>y", "x"),
     ("<article><p>a < b &lt;p&gt; &#233;&#x1F600;</p></article>", "a < b <p> é😀"),

@@ -1,7 +1,9 @@
 """Main text of web pages, by two passes over their blocks.
 
 The first pass decides the clear cases from where a block stands, how
-long it is, and its share of links and stop words.  Short blocks stay
+long it is, and its share of links and stop words.  Names like "ad" or
+"comments" on an element count against its text, unless the element holds
+the page's main heading or most of its prose.  Short blocks stay
 open; the second pass gives them the label of their nearest decided
 neighbours, so that a one-word paragraph of an article stays and a stray
 line of a menu goes.
@@ -11,8 +13,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,6 +70,12 @@ MARKS = frozenset(
 #: The same for what readers wrote; an article element inside is a comment, not the main text.
 READERS = frozenset("comment comments commentlist disqus discussion replies reply respond".split())
 
+#: What stands around such a word when it tells something about the page, not what the element is: "has-sidebar", "ad-free".
+ABOUT_FIRST = frozenset("has with no without".split())
+ABOUT_LAST = frozenset("free open opened closed on off enabled disabled allowed".split())
+#: Elements that only the main text has.
+MAIN_ONLY = frozenset(["main", "h1"])
+
 SHORT_CHARS = 70
 LONG_CHARS = 200
 MOST_LINKS = 0.5
@@ -81,6 +90,8 @@ _TOKEN = re.compile(
 )
 _MARK = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ANCHOR = re.compile(r"<(/?)a(?=[\s>])", re.I)
+_LINK = re.compile(r"(?:^|\s)href\s*=", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Characters of scripts that say as much as several letters or put no spaces between words.
@@ -92,49 +103,77 @@ class Block:
     """A run of text without a block element inside, and what is known about it."""
 
     within: str = "open"  # "article", "aside" or "open"
+    mark: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
-    good: bool | None = None
+
+    @cached_property
+    def size(self) -> int:
+        return _size(self.text)
+
+    @cached_property
+    def prose(self) -> int:
+        """Size of a block that reads like prose, else 0."""
+        links = self.linked > MOST_LINKS * len(self.text)
+        return 0 if links or self.size < SHORT_CHARS or not _is_prose(self.text) else self.size
 
 
-def _place(tag: str, attributes: str, around: str) -> str:
-    """Where text inside this element stands: open, article, aside, or readers (comments, for good)."""
-    if around == "readers":
+@dataclass
+class Mark:
+    """An element whose name speaks against its text; the first one of a page stands for no such element."""
+
+    around: int = 0
+    readers: bool = False
+    main: bool = False
+    prose: int = 0
+    article: int = 0
+
+
+def _marked(attributes: str) -> str:
+    """What the names of an element say about it: nothing, "aside", "readers" or "hidden"."""
+    if _HIDDEN.search(attributes):
+        return "hidden"
+    found = set()
+    for _, *values in _MARK.findall(attributes):
+        for name in "".join(values).split():
+            parts = [p.lower() for p in _NAME_PART.findall(name)]
+            if parts and parts[0] not in ABOUT_FIRST and parts[-1] not in ABOUT_LAST:
+                found.update(parts)
+    return "readers" if found & READERS else "aside" if found & MARKS else ""
+
+
+def _place(tag: str, around: str) -> str:
+    """Where text inside this element stands by its tag: open, article, aside, or hidden (for good)."""
+    if around == "hidden":
         return around
-    marks = set()
-    if attributes:
-        if _HIDDEN.search(attributes):
-            return "readers"
-        for _, *values in _MARK.findall(attributes):
-            for name in "".join(values).split():
-                parts = [p.lower() for p in _NAME_PART.findall(name)]
-                # "has-sidebar" says what else is on the page, not what this element is.
-                marks.update(parts if parts[:1] not in (["has"], ["with"], ["no"]) else ())
-    if tag not in ("body", "html") and marks & READERS:
-        return "readers"
     if tag == "main" or tag == "article" and around != "aside":
         return "article"
-    if tag in ASIDE or tag == "header" and around != "article" or tag not in ("body", "html") and marks & MARKS:
-        return "aside"
-    return around
+    return "aside" if tag in ASIDE or tag == "header" and around != "article" else around
 
 
-def page_blocks(page: str) -> Iterator[Block]:
+def page_blocks(page: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space made single."""
-    open_elements: list[tuple[str, str]] = []
-    around, links, at = "open", 0, 0
-    block = Block(around)
-
-    def finished() -> Iterator[Block]:
+    # An anchor is a link up to its end; one that is never closed, up to the end of its block.
+    anchors = [bool(found[1]) for found in _ANCHOR.finditer(page)] + [False]
+    seen_anchors = 0
+    open_elements: list[tuple[str, str, int]] = []
+    how_many: Counter[str] = Counter()
+    marks = [Mark()]
+    around, mark, linked, closed, at = "open", 0, False, False, 0
+    block, blocks = Block(), []
+
+    def finish() -> None:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
         if block.text:
-            yield block
+            blocks.append(block)
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             block.parts.append(text := page[at:token.start()])
-            block.linked += len(text) if links else 0
+            block.linked += len(text) if linked else 0
+        if "<" in token[0][1:] or not token["tag"]:
+            seen_anchors += len(_ANCHOR.findall(token[0])) - ((token["tag"] or "").lower() == "a")
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
@@ -143,22 +182,61 @@ def page_blocks(page: str) -> Iterator[Block]:
             if tag == "br":
                 block.parts.append(" ")
             elif tag == "a":
-                links = 0 if token["end"] else 1
+                seen_anchors += 1
+                linked = not token["end"] and bool(_LINK.search(token["attributes"]))
+                closed = anchors[min(seen_anchors, len(anchors) - 1)]
             continue
-        yield from finished()
+        finish()
+        linked = linked and closed
         if token["end"]:
-            names = [name for name, _ in open_elements]
-            if tag in names:
-                del open_elements[len(names) - 1 - names[::-1].index(tag):]
+            # Everything inside the element ends with it.
+            while how_many[tag]:
+                name, *_ = open_elements.pop()
+                how_many[name] -= 1
+                if name == tag:
+                    break
         elif tag not in VOID:
-            place = _place(tag, token["attributes"], around)
-            if tag not in LOOSE or place != around:
-                open_elements.append((tag, place))
-        around = open_elements[-1][1] if open_elements else "open"
-        block = Block(around)
+            place, inside = _place(tag, around), mark
+            if token["attributes"] and tag not in ("body", "html") and (says := _marked(token["attributes"])):
+                if says == "hidden":
+                    place = says
+                else:
+                    marks.append(Mark(mark, says == "readers"))
+                    inside = len(marks) - 1
+            marks[inside].main |= tag in MAIN_ONLY and place not in ("aside", "hidden")
+            if tag not in LOOSE or (place, inside) != (around, mark):
+                open_elements.append((tag, place, inside))
+                how_many[tag] += 1
+        around, mark = open_elements[-1][1:] if open_elements else ("open", 0)
+        block = Block(around, mark)
     if at < len(page):
         block.parts.append(page[at:])
-    yield from finished()
+    finish()
+    _settle(blocks, marks)
+    return blocks
+
+
+def _settle(blocks: list[Block], marks: list[Mark]) -> None:
+    """Put blocks aside that a mark speaks against, but not where the mark's element is the page's main part."""
+    if len(marks) == 1:
+        return
+    for block in blocks:
+        if block.within not in ("aside", "hidden"):
+            marks[block.mark].prose += block.prose
+            marks[block.mark].article += block.prose if block.within == "article" else 0
+    for mark in reversed(marks[1:]):  # Marks inside others come after them.
+        outer = marks[mark.around]
+        outer.main |= mark.main
+        if not mark.readers:
+            outer.prose, outer.article = outer.prose + mark.prose, outer.article + mark.article
+    page = marks[0]
+    aside = [False] * len(marks)
+    for i, mark in enumerate(marks[1:], 1):
+        most = not mark.readers and 2 * mark.prose > page.prose and mark.article == page.article
+        aside[i] = aside[mark.around] or not (mark.main or most)
+    for block in blocks:
+        if aside[block.mark]:
+            block.within = "aside"
 
 
 def _size(text: str) -> int:
@@ -176,13 +254,13 @@ def _is_prose(text: str) -> bool:
 
 def _decide(block: Block) -> bool | None:
     """First pass: whether the block is main text, or None if it is too short to tell."""
-    if block.within in ("aside", "readers"):
+    if block.within in ("aside", "hidden"):
         return False
     if block.linked > MOST_LINKS * len(block.text):
         return False
-    if _size(block.text) < SHORT_CHARS:
+    if block.size < SHORT_CHARS:
         return None
-    if block.within == "article" or _is_prose(block.text):
+    if block.within == "article" or block.prose:
         return True
     return False if len(block.text) >= LONG_CHARS else None
 
@@ -201,11 +279,11 @@ def main_text(page: str | None) -> str:
     inside an article, and only if nothing on the page is surely main text:
     a card of a few short lines is a teaser then.
     """
-    blocks = list(page_blocks(page or ""))
+    blocks = page_blocks(page or "")
     labels = [_decide(b) for b in blocks]
     unlike = [i for i, b in enumerate(blocks) if b.within == "open" and not labels[i]
-              and b.linked <= MOST_LINKS * len(b.text) and _size(b.text) >= SHORT_CHARS]
-    if unlike and not any(label and _is_prose(b.text) for b, label in zip(blocks, labels, strict=True)):
+              and b.linked <= MOST_LINKS * len(b.text) and b.size >= SHORT_CHARS]
+    if unlike and not any(label and b.prose for b, label in zip(blocks, labels, strict=True)):
         for i in unlike:
             labels[i] = True
     sure = any(labels)
@@ -245,7 +323,8 @@ def main_text_column(page: Column) -> Column:
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """``pages`` with the main text of ``html_col`` in ``text_col``, in place of a column of that name.
 
-    A null or empty page has an empty text.  Other columns are kept.
+    A null or empty page has an empty text.  Repeated rows stay, each with
+    its text; an empty table gives an empty result.  Other columns are kept.
     """
     return pages.withColumn(text_col, main_text_column(pages[html_col]))
 
