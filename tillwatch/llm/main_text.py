@@ -127,7 +127,7 @@ class Mark:
     readers: bool = False
     main: bool = False
     prose: int = 0
-    article: int = 0
+    articles: int = 0
 
 
 def _marked(attributes: str) -> str:
@@ -203,7 +203,9 @@ def page_blocks(page: str) -> list[Block]:
                 else:
                     marks.append(Mark(mark, says == "readers"))
                     inside = len(marks) - 1
-            marks[inside].main |= tag in MAIN_ONLY and place not in ("aside", "hidden")
+            if place not in ("aside", "hidden"):
+                marks[inside].main |= tag in MAIN_ONLY
+                marks[inside].articles += tag == "article"
             if tag not in LOOSE or (place, inside) != (around, mark):
                 open_elements.append((tag, place, inside))
                 how_many[tag] += 1
@@ -217,22 +219,25 @@ def page_blocks(page: str) -> list[Block]:
 
 
 def _settle(blocks: list[Block], marks: list[Mark]) -> None:
-    """Put blocks aside that a mark speaks against, but not where the mark's element is the page's main part."""
+    """Put blocks aside that a mark speaks against, but not where the mark's element is the page's main part.
+
+    That is one with the main heading, or with most of the prose and every
+    article element outside readers' comments.
+    """
     if len(marks) == 1:
         return
     for block in blocks:
         if block.within not in ("aside", "hidden"):
             marks[block.mark].prose += block.prose
-            marks[block.mark].article += block.prose if block.within == "article" else 0
     for mark in reversed(marks[1:]):  # Marks inside others come after them.
         outer = marks[mark.around]
         outer.main |= mark.main
         if not mark.readers:
-            outer.prose, outer.article = outer.prose + mark.prose, outer.article + mark.article
+            outer.prose, outer.articles = outer.prose + mark.prose, outer.articles + mark.articles
     page = marks[0]
     aside = [False] * len(marks)
     for i, mark in enumerate(marks[1:], 1):
-        most = not mark.readers and 2 * mark.prose > page.prose and mark.article == page.article
+        most = not mark.readers and 2 * mark.prose > page.prose and mark.articles == page.articles
         aside[i] = aside[mark.around] or not (mark.main or most)
     for block in blocks:
         if aside[block.mark]:
