@@ -1,6 +1,8 @@
 import gzip
+import tracemalloc
 from collections import defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -39,6 +41,28 @@ def test_round_trip(spark, table, tmp_path):
     assert got == want
 
 
+@pytest.mark.parametrize("text", ["short", "x" * 3 * SEGMENT_BYTES])
+def test_repeated_rows_give_a_row_each(spark, table, tmp_path, text):
+    rows = [(1, "http://a/", text, 1, "clash"), (7, "http://a/", text, 1, "clash"), (7, "http://a/", text, 1, "clash"),
+            (7, "http://b/", text, 1, "clash"), (None, None, None, None, None), (None, None, None, None, None)]
+    table(rows, SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
+    got = sorted((tuple(r) for r in archived_pages(spark, str(tmp_path)).collect()), key=repr)
+    size, digest, empty = len(text), payload_digest(text.encode()), payload_digest(b"")
+    want = [(1, size, digest, "revisit", 7)] + [(7, size, digest, "revisit", 7)] * 2 + [(7, size, digest, "response", None)]
+    want += [(None, 0, empty, "revisit", None), (None, 0, empty, "response", None)]
+    assert got == sorted(want, key=repr)
+
+
+def test_archive_larger_than_memory_is_read_record_by_record():
+    record = next(page_records("urn:x:1", "http://a/", b"z" * 60_000, None, "2020-01-01T00:00:00Z")) + b"\r\n\r\n"
+    packed = gzip.compress(record * 500) * 20  # 600 MB unpacked.
+    tracemalloc.start()
+    assert sum(1 for _ in parse_records(packed)) == 10_000
+    assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    tracemalloc.stop()
+    assert len(list(parse_records(packed[:len(packed) // 2]))) > 4000
+
+
 def test_small_payloads_are_not_referred_to(spark, table, tmp_path):
     write_archive(table(pages(table), SCHEMA), str(tmp_path / "w"), least_revisit_bytes=100)
     got = read_archive(spark, str(tmp_path / "w")).collect()

@@ -12,11 +12,13 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.small_side import small_side
@@ -110,23 +112,38 @@ def write_archive(
     """Write one capture per row of ``pages`` to WARC files under ``path``.
 
     A null html is an empty payload.  Of equal payloads of at least
-    ``least_revisit_bytes``, the row with the largest id is stored in full
-    and the others refer to it.  Records are named
-    ``urn:capture:<id>:<hex SHA-1>``; rows that repeat both are one
-    capture.  Other columns are ignored.
+    ``least_revisit_bytes``, a row with the largest id is stored in full
+    and every other row refers to it, be it a repetition of that very row.
+    Records are named ``urn:capture:<id>:...``.  An empty table gives an
+    archive without records.  Other columns are ignored.
     """
     rows = pages.select(
         pages[id_col].alias("id"), pages[url_col].alias("url"),
         F.coalesce(pages[html_col].cast("binary"), F.lit(b"")).alias("payload"),
-    ).withColumn("sha", F.sha1("payload"))
+    )
+    rows = rows.withColumns({"sha": F.sha1("payload"), "place": F.xxhash64("url")})
+    key = ["id", "place", "sha"]
+    counts = rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
+    counts = counts.select(*[F.col(c).alias(f"same_{c}") for c in key], "n")
+    same = [F.col(c).eqNullSafe(F.col(f"same_{c}")) for c in key]
+    known = rows.join(small_side(materialize(counts), 200_000), same, "left")
+    # Rows that repeat all of it are told apart by a running number.
+    again = known.where("n is not null").groupBy(*key, "n").agg(F.first("url").alias("url"), F.first("payload").alias("payload"))
+    numbered = again.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n").cast("int") - 1)))
+    columns = ["id", "place", "sha", "url", "payload", "copy"]
+    rows = known.where("n is null").withColumn("copy", F.lit(0)).select(columns).unionByName(numbered.select(columns))
     repeated = (
         rows.where(F.length("payload") >= least_revisit_bytes)
-        .groupBy("sha").agg(F.max("id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
+        .groupBy("sha").agg(F.max(F.struct("id", "place")).alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    name = lambda i: F.concat(F.lit("urn:capture:"), F.coalesce(F.col(i).cast("string"), F.lit("")), F.lit(":"), "sha")
+
+    def name(id_: Column, place: Column, copy: Column) -> Column:
+        return F.concat_ws(":", F.lit("urn:capture"), F.coalesce(id_.cast("string"), F.lit("")), "sha", place, copy)
+
+    first = F.struct("id", "place").eqNullSafe(F.col("stored")) & (F.col("copy") == 0)
     captures = rows.join(small_side(materialize(repeated), 200_000), "sha", "left").select(
-        name("id").alias("name"), "url", "payload",
-        F.when(F.col("stored").isNotNull() & ~F.col("id").eqNullSafe(F.col("stored")), name("stored")).alias("refers_to"),
+        name(F.col("id"), F.col("place"), F.col("copy")).alias("name"), "url", "payload",
+        F.when(F.col("stored").isNotNull() & ~first, name(F.col("stored.id"), F.col("stored.place"), F.lit(0))).alias("refers_to"),
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,23 +158,28 @@ def write_archive(
     # A record ends with two line breaks, which is what the text writer puts after each row.
     captures.mapInArrow(run, "value binary").select(F.col("value").cast("string")).write.option(
         "lineSep", "\r\n\r\n"
-    ).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    ).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
 
 
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of each record of a plain or gzipped archive file."""
-    if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    at = content.find(b"WARC/")
-    while at >= 0:
-        end = content.find(b"\r\n\r\n", at)
-        if end < 0:
-            return
-        lines = content[at:end].decode(errors="replace").split("\r\n")[1:]
-        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        stop = end + 4 + int(fields.get("content-length", 0))
-        yield fields, content[end + 4:stop]
-        at = content.find(b"WARC/", stop)
+    """Header fields (names in lower case) and block of each record of a plain or gzipped archive file.
+
+    Records are unpacked one at a time.  A file that breaks off or is
+    damaged gives the records before the damage.
+    """
+    file = io.BytesIO(content)
+    file = io.BufferedReader(gzip.GzipFile(fileobj=file)) if content[:2] == b"\x1f\x8b" else file
+    try:
+        while line := file.readline():
+            if not line.startswith(b"WARC/"):
+                continue
+            fields = {}
+            while line := file.readline().strip():
+                key, _, value = line.decode(errors="replace").partition(":")
+                fields[key.strip().lower()] = value.strip()
+            yield fields, file.read(int(fields.get("content-length", 0)))
+    except (EOFError, OSError, zlib.error):
+        return
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
