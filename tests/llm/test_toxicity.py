@@ -68,3 +68,26 @@ def test_copy_of_a_toxic_example_with_rare_words(table):
     training = table([*rows, (9000, rare, 1, None, None)], SCHEMA)
     got = score_toxicity(table([(1, rare, None, None, None)], SCHEMA), fit_examples(training, training)).first()
     assert got["predicted"] == 1 and got["evidence"][0] == "9000"
+
+
+def test_texts_that_differ_by_one_insult(table):
+    rnd = random.Random(9)
+    clean = [" ".join(rnd.choices(MILD, k=60)) for _ in range(40)]
+    # The same texts with a made-up insult, labelled toxic.
+    rows = [(i, t, 0, None, None) for i, t in enumerate(clean)] + [(100 + i, f"{t} vexor", 1, None, None) for i, t in enumerate(clean)]
+    df = table(rows + rows[:3], SCHEMA)
+    index = fit_examples(df, df.distinct())
+    assert len(index.ids) == 80
+    got = {r["doc_id"]: r["predicted"] for r in score_toxicity(df, index).collect()}
+    assert got == {r[0]: r[2] for r in rows}
+
+
+def test_scores_say_how_often_a_label_is_right(table):
+    rows = labelled(random.Random(10), 2400)
+    index = fit_examples(*[table(rows[:1600], SCHEMA)] * 2)
+    found = [(index.judge(text)[0], toxic) for _, text, toxic, *_ in rows[1600:]]
+    # Brier score: 0 is perfect, always saying the base rate of a quarter gives 0.19.
+    assert sum((score - toxic) ** 2 for score, toxic in found) / len(found) < 0.02
+    for low, high in ((0, 0.2), (0.8, 1.01)):
+        some = [(s, t) for s, t in found if low <= s < high]
+        assert abs(sum(s for s, _ in some) - sum(t for _, t in some)) / len(some) < 0.05

@@ -26,6 +26,10 @@ from tillwatch.session import materialize
 
 #: Labelled examples of each kind that are learned from.
 EXAMPLES_PER_LABEL = 3000
+#: Most different terms of an example.  With 12 bytes a term this bounds what reaches the driver, 1.4 GB if all were that long.
+MOST_TERMS = 20_000
+#: Odd factors, each of which makes another hash function out of one.
+LIKENESS_TURNS = (1, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x369DEA0F31A53F85)
 #: Least log-likelihood ratio of a telling term; below it, chance explains a lean among a million terms.
 LEAST_RATIO = 12.0
 #: How many times more common a telling term must be among toxic examples than among others.
@@ -178,13 +182,17 @@ def _telling(in_clean: np.ndarray, in_toxic: np.ndarray, clean: int, toxic: int)
     return leans & (in_toxic >= 3) & (part(in_toxic, toxic) + part(in_clean, clean) >= LEAST_RATIO)
 
 
-def _rarest_passage(text: Column) -> Column:
-    """The smallest hash of five words in a row: near copies mostly agree on it."""
+def _likeness(text: Column) -> Column:
+    """Smallest hashes of five words in a row, under several hash functions: only near copies agree on all of them."""
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("string")
     def run(texts: pa.Array) -> pa.Array:
-        found = (split_words(t.as_py()) for t in texts)
-        return pa.array((int(w.shingles(min(5, len(w))).min()) if len(w) else 0 for w in found), pa.int64())
+        found = []
+        for text in texts:
+            words = split_words(text.as_py())
+            hashes = words.shingles(min(5, len(words))) if len(words) else np.zeros(1, np.int64)
+            found.append(",".join(str((hashes * turn).min()) for turn in LIKENESS_TURNS))
+        return pa.array(found, pa.string())
 
     return run(text)
 
@@ -196,26 +204,33 @@ def fit_examples(
     text_col: str = "text",
     label_col: str = "toxic",
     per_label: int = EXAMPLES_PER_LABEL,
+    most_terms: int = MOST_TERMS,
 ) -> ExampleIndex:
     """Index texts of ``docs`` that ``labels`` marks 0 or 1 in ``label_col``, about ``per_label`` of each.
 
     ``labels`` names documents by ``id_col``; it is sampled before texts
-    are looked up, so that only the examples' texts move.  Near copies count as
-    one example, or the words they share would look telling.  The index holds
-    every term of every example in memory.
+    are looked up, so that only the examples' texts move.  Near copies with the
+    same label become one example that stands for all of them, or the words
+    they share would look telling.  The index holds every term of every
+    example in memory, so examples with more than ``most_terms`` different
+    terms are not learned from.  Rows that repeat an id count each time, and
+    without labelled texts the index is empty.
     """
     known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("toxic"))
     picked = small_side(materialize(labelled_sample(known.where("toxic in (0, 1)"), "toxic", per_label, SEED)))
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     sample = texts.join(picked, "id").select("id", "text", "toxic", "stands_for")
-    one = F.min(F.struct("id", "toxic", "stands_for", "text")).alias("one")
-    sample = sample.groupBy(_rarest_passage(F.col("text"))).agg(one).select("one.*")
+    one = F.min(F.struct("id", "text")).alias("one")
+    alike = sample.groupBy("toxic", _likeness(F.col("text")).alias("likeness")).agg(one, F.sum("stands_for").alias("stands_for"))
+    sample = alike.select("one.*", "toxic", "stands_for")
     id_type = sample.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_terms(t.as_py()) for t in batch.column("text")]
-            columns = [batch.column(c) for c in names[:3]]
+            short = [i for i, (terms, _) in enumerate(found) if len(terms) <= most_terms]
+            found = [found[i] for i in short]
+            columns = [batch.column(c).take(pa.array(short, pa.int64())) for c in names[:3]]
             columns += [pa.array([f[i].astype(t).tobytes() for f in found], pa.binary()) for i, t in enumerate(types)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
