@@ -83,3 +83,36 @@ def approx_nth_largest(scored: DataFrame, n: int, value: str = "distance", accur
         F.lit(float(threshold)).alias("threshold"),
         F.count(F.when(F.col(value) > F.lit(float(threshold)), F.lit(1))).alias("flagged"),
     )
+
+
+#: Parts in which the largest distances of a day are first looked for, so that no task ranks a whole day.
+DAY_PARTS = 64
+
+
+def daily_distances(scored: DataFrame, n: int) -> DataFrame:
+    """One summary per ``day`` of ``scored``: how many ``invoices``, and their ``n`` largest distances, falling."""
+    part = F.pmod(F.xxhash64("distance", F.monotonically_increasing_id()), F.lit(DAY_PARTS))
+    rank = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("distance")))
+    rows = scored.select("day", "distance", part.alias("part"))
+    some = rows.withColumn("rank", rank("day", "part")).filter(F.col("rank") <= n)
+    largest = some.withColumn("rank", rank("day")).filter(F.col("rank") <= n)
+    tops = largest.groupBy("day").agg(F.reverse(F.array_sort(F.collect_list("distance"))).alias("largest"))
+    return scored.groupBy("day").agg(F.count(F.lit(1)).alias("invoices")).join(tops, "day")
+
+
+def rolling_thresholds(summaries: DataFrame, n: int, spans: Sequence[int]) -> DataFrame:
+    """The n-th largest distance over the last ``days`` days up to each ``day``, from ``daily_distances`` alone.
+
+    With fewer than ``n`` invoices it is the smallest distance.  Days
+    without a summary add nothing and get no row.
+    """
+    # A day counts for every later one whose span reaches back to it.
+    reach = F.explode(F.array(*[F.struct(F.lit(d).alias("days"), F.lit(i).alias("later")) for d in spans for i in range(d)]))
+    parts = summaries.select("day", "invoices", "largest", reach.alias("r")).select(
+        F.date_add("day", F.col("r.later")).alias("day"), F.col("r.days").alias("days"), "invoices", "largest"
+    )
+    found = parts.join(summaries.select("day"), "day", "left_semi").groupBy("day", "days").agg(
+        F.sum("invoices").alias("invoices"), F.reverse(F.array_sort(F.flatten(F.collect_list("largest")))).alias("largest")
+    )
+    place = F.least(F.lit(n), F.size("largest")) - 1
+    return found.select("day", "days", "invoices", F.get("largest", place).alias("threshold"))

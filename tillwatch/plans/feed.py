@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.config import DEFAULTS, FEATURES
-from tillwatch.operators import assembly, feed, monitoring, sessions
+from tillwatch.operators import assembly, feed, monitoring, sessions, thresholds
 from tillwatch.operators import features as feat
 from tillwatch.operators import models as mdl
 from tillwatch.session import run_folder, written
@@ -264,3 +264,16 @@ def model_drift_cost(spark: SparkSession, base: str) -> DataFrame:
     return out.select(
         "model_name", "day", "invoices", "cost", (F.col("cost") / F.col("invoices")).alias("mean_distance"), "anomalies"
     )
+
+
+def rolling_thresholds(spark: SparkSession, base: str, rank: int = DEFAULTS.threshold_rank, spans=(1, 3, 7)) -> DataFrame:
+    """Anomaly thresholds over the last days of monitored invoices, from one stored summary a day.
+
+    The summaries are a table of their own, to which a daily job appends:
+    no invoice is scored twice.
+    """
+    model = _model(spark, base, MAIN_KMEANS)
+    day = F.date_from_unix_date(F.floor(F.unix_micros(monitoring.close_ts()) / F.lit(86_400_000_000)).cast("int"))
+    usable = feat.training_filter(invoices(spark, base))
+    scored = usable.select(day.alias("day"), model.nearest_leaf()["distance"].alias("distance"))
+    return thresholds.rolling_thresholds(written(thresholds.daily_distances(scored, rank), "daily-distances"), rank, spans)

@@ -338,3 +338,14 @@ def approx_invoice_size_quantiles(
     return agg.select(F.explode(F.array(*rows)).alias("_q"), "invoices").select(
         "_q.feature", "_q.p", "_q.value", F.col("invoices").cast("bigint").alias("invoices")
     )
+
+
+def import_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of purchase exports: good records into a typed table, damaged ones into quarantine; all of them.
+
+    Both are folders of one table, split by ``damaged``.
+    """
+    found = tables.purchase_files(spark, folder).withColumn("damaged", F.col("raw_record").isNotNull())
+    target = run_folder(spark, "purchases")
+    found.write.partitionBy("damaged").parquet(target)
+    return spark.read.schema(found.schema).parquet(target).drop("damaged")

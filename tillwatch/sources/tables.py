@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwatch.session import materialize
+
 TRAINING_LINES = T.StructType(
     [
         T.StructField("line_no", T.LongType()),
@@ -148,3 +150,34 @@ def purchase_csv(spark: SparkSession, path: str, header: bool = True) -> DataFra
         .csv(path)
     )
     return lines.select(F.monotonically_increasing_id().alias("line_no"), *PURCHASE_CSV.fieldNames())
+
+
+def purchase_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase lines from a folder of CSV exports whose texts may span lines, damaged records included.
+
+    ``file_name`` and ``record_no``, from 1 in each file, say where a line
+    stands.  A record with a missing field, one too many, or a number that
+    does not parse has its text in ``raw_record`` and no other value; good
+    ones have no ``raw_record``.  An empty text is null.  A file is read by
+    one task, as only its beginning tells which line breaks end a record.
+    """
+    schema = T.StructType([*PURCHASE_CSV.fields, T.StructField("raw_record", T.StringType())])
+    lines = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("columnNameOfCorruptRecord", "raw_record")
+        .csv(folder)
+    )
+    good = F.col("raw_record").isNull()
+    found = materialize(lines.select(
+        F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("place"),
+        *[F.when(good, F.col(c)).alias(c) for c in PURCHASE_CSV.fieldNames()], "raw_record",
+    ))
+    # Records of a file are numbered one after the other.
+    firsts = found.groupBy("file_name").agg(F.min("place").alias("first"))
+    return found.join(F.broadcast(firsts), "file_name").select(
+        "file_name", (F.col("place") - F.col("first") + 1).alias("record_no"), *PURCHASE_CSV.fieldNames(), "raw_record"
+    )

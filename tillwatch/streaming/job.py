@@ -32,9 +32,9 @@ from tillwatch.config import DEFAULTS
 from tillwatch.operators import feed as feedops
 from tillwatch.operators import monitoring as mon
 from tillwatch.operators.assembly import INVOICE_COLUMNS
-from tillwatch.operators.models import StoredModel
+from tillwatch.operators.models import StoredModel, load_model, save_model
 from tillwatch.sources import tables
-from tillwatch.streaming.assembler import END_OF_INPUT, assemble_stream
+from tillwatch.streaming.assembler import END_OF_INPUT, assemble_stream, remembered_invoices
 
 #: The table of the ``assemble`` query; which columns are filled depends on ``kind``.
 ASSEMBLY_SCHEMA = """
@@ -146,6 +146,15 @@ def completed_invoices(spark: SparkSession, paths: Paths, *more: str) -> DataFra
     return assembly_table(spark, paths, "invoice").select(*INVOICE_COLUMNS, *more)
 
 
+def invoices_in_state(spark: SparkSession, paths: Paths, until: dt.datetime) -> DataFrame:
+    """What the stopped ``assemble`` query remembers at ``until``, read from its checkpoint, which stays as it is."""
+    checkpoint = paths.checkpoint("assemble")
+    operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId", "operatorName").distinct().collect()
+    found = next(r["operatorId"] for r in operators if "WithState" in r["operatorName"])
+    state = spark.read.format("statestore").option("operatorId", found).load(checkpoint)
+    return remembered_invoices(state.select("key.*", "value.groupState.*"), until)
+
+
 def record_outcomes(spark: SparkSession, paths: Paths) -> DataFrame:
     """What became of every record so far: one row each, with its ``outcome``.
 
@@ -226,6 +235,56 @@ def published(spark: SparkSession, paths: Paths) -> DataFrame:
     return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(paths.table(topic)) for topic in TOPICS])
 
 
+RELEASES = "version int, valid_from timestamp, folder string"
+
+
+def release_model(spark: SparkSession, paths: Paths, version: int, model: StoredModel, valid_from: dt.datetime) -> None:
+    """Store ``model`` and put it in force for invoices that close at ``valid_from`` or later."""
+    folder = f"{paths.root}/models/version-{version}"
+    save_model(spark, model, folder)
+    spark.createDataFrame([(version, valid_from, folder)], RELEASES).write.mode("append").parquet(paths.table("releases"))
+
+
+def judged_by_release(invoices: DataFrame, releases: list[tuple[int, dt.datetime, StoredModel]]) -> DataFrame:
+    """Every invoice, judged by the version in force when it closed; the last one counts where several have begun."""
+    closed, judged = mon.close_ts(), F.lit(None)
+    for version, valid_from, model in sorted(releases, key=lambda r: (r[1], r[0])):
+        found = model.assignment()
+        own = F.struct(
+            F.lit(version).alias("version"), F.lit(model.name).alias("model_name"), F.lit(model.algorithm).alias("algorithm"),
+            found["cluster"].cast("int").alias("cluster"), found["distance"].alias("distance"),
+            (found["distance"] > F.lit(float(model.threshold))).alias("anomalous"),
+        )
+        judged = F.when(closed >= F.lit(valid_from), own).otherwise(judged)
+    return invoices.select("invoice_no", "first_ts", closed.alias("close_ts"), judged.alias("judged")).select(
+        "invoice_no", "first_ts", "close_ts", "judged.*"
+    )
+
+
+def start_judging(spark: SparkSession, paths: Paths, trigger: dict | None = None):
+    """Judge completed invoices with the releases known at each batch, and publish anomalies that name the version.
+
+    A release takes effect with the next batch, without a restart.  Each
+    batch has a folder of its own, which a repeated batch replaces.
+    """
+
+    def judge(batch: DataFrame, number: int) -> None:
+        known = spark.read.schema(RELEASES).parquet(paths.table("releases")).collect()
+        releases = [(r["version"], r["valid_from"], load_model(spark, r["folder"])) for r in known]
+        judged = judged_by_release(batch.filter(F.col("invoice_no") != END_OF_INPUT), releases)
+        folder = f"{paths.table('judged')}/batch={number}"
+        judged.write.mode("overwrite").parquet(folder)
+        anomalies = spark.read.schema(judged.schema).parquet(folder).filter("anomalous")
+        topic = F.when(F.col("algorithm") == "kmeans", DEFAULTS.topic_kmeans).otherwise(DEFAULTS.topic_bisecting)
+        text = F.concat(F.lit("Factura "), "invoice_no", F.lit(" con distancia "), mon.java_number(F.col("distance")),
+                        F.lit(", modelo "), F.col("version").cast("string"))
+        messages = anomalies.select(topic.alias("topic"), F.col("invoice_no").alias("key"), text.alias("value"))
+        messages.write.mode("overwrite").partitionBy("topic").parquet(f"{paths.table('judged-anomalies')}/batch={number}")
+
+    stream = invoice_stream(spark, paths).writeStream.foreachBatch(judge)
+    return stream.option("checkpointLocation", paths.checkpoint("judge")).trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
 def run_until_silent(query, seconds: float) -> None:
     """Stop ``query`` after the first batch that begins over ``seconds`` after the last one with input."""
     began = lambda p: dt.datetime.fromisoformat(p["timestamp"])
