@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import random
 
@@ -8,7 +9,8 @@ from tillwatch.config import FEATURES
 from tillwatch.operators import clustering as cl
 from tillwatch.operators import features as feat
 from tillwatch.operators import models
-from tillwatch.plans import training
+from tillwatch.plans import feed, training
+from tillwatch.sources import tables
 
 
 def _blobs(spark, seed=3):
@@ -124,3 +126,33 @@ def test_bisecting_sweep_falls(spark):
     costs, fits = cl.sweep(_blobs(spark), "bisecting", ks=[1, 2, 3, 6])
     assert [k for k, _ in costs] == [1, 2, 3, 6] and len(fits[6].centers) == 6
     assert all(later <= cost * (1 + 1e-9) for (_, cost), (_, later) in zip(costs, costs[1:], strict=False))
+
+
+def test_retrained_model_is_promoted_only_if_it_fits_better(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    old, new = sorted(training.retrain_and_promote(spark, base).collect(), key=lambda r: r["model_name"])
+    assert (old["model_name"], new["model_name"]) == ("kmeans_main", "kmeans_new")
+    usable = feat.training_filter(feed.invoices(spark, base))
+    rows = [(r["last_updated"] + dt.timedelta(seconds=40), [r[f] for f in FEATURES]) for r in usable.collect()]
+    off = lambda x, centers: min(sum((a - b) ** 2 for a, b in zip(x, c)) for c in centers)
+    for r in (old, new):
+        distances = [off(x, r["centers"]) for closed, x in rows if closed >= dt.datetime(2026, 11, 7)]
+        assert r["invoices"] == len(distances)
+        assert r["mean_distance"] == pytest.approx(sum(distances) / len(distances))
+        assert r["flagged"] == sum(d > r["threshold"] for d in distances)
+    assert new["in_use"] == (new["mean_distance"] < old["mean_distance"]) != old["in_use"]
+    # Every new centre is the mean of the invoices nearest to it.
+    known = [[r[f] for f in FEATURES] for r in feat.training_invoices(tables.training_lines(spark, base)).collect()]
+    known += [x for closed, x in rows if closed < dt.datetime(2026, 11, 7)]
+    for center in new["centers"]:
+        own = [x for x in known if off(x, [center]) == off(x, new["centers"])]
+        assert center == pytest.approx([sum(v) / len(own) for v in zip(*own)], rel=1e-6)
+
+
+def test_model_in_use_is_the_last_one_promoted(spark, tmp_path):
+    for name in ("first", "second"):
+        model = models.StoredModel(name, "kmeans", 1, 1.0, 1, [models.Node(0, None, 0, (1.0,) * 5)])
+        models.save_model(spark, model, str(tmp_path / name))
+        training.promote(spark, str(tmp_path), str(tmp_path / name))
+        assert training.model_in_use(spark, str(tmp_path)).name == name
+    assert models.load_model(spark, str(tmp_path / "first")).name == "first"

@@ -10,6 +10,8 @@ re-reads a file instead of replaying the whole lineage).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,13 @@ from tillwatch.operators import clustering as cl
 from tillwatch.operators import features as feat
 from tillwatch.operators import models as mdl
 from tillwatch.operators import thresholds as thr
-from tillwatch.operators.monitoring import judged_invoices
-from tillwatch.session import run_folder
+from tillwatch.operators.monitoring import close_ts, judged_invoices
+from tillwatch.session import materialize, run_folder
 from tillwatch.sources import tables
 from tillwatch.streaming import job
 
+#: Feed invoices that close from here on judge a retrained model; earlier ones train it.
+CUT = dt.datetime(2026, 11, 7, tzinfo=dt.timezone.utc)
 SWEEP = range(DEFAULTS.k_min, DEFAULTS.k_max + 1)
 
 
@@ -88,9 +92,14 @@ def sweep_curve_checks(spark: SparkSession, base: str) -> DataFrame:
     return cl.curve_checks(tables.sweep_costs(spark, base))
 
 
-def train(
+def train(spark: SparkSession, lines: DataFrame, algorithm: str, out: str, **options) -> tuple[DataFrame, mdl.StoredModel]:
+    """``train_on`` the usable invoices of purchase lines."""
+    return train_on(spark, feat.training_filter(feat.invoice_features(lines)), algorithm, out, **options)
+
+
+def train_on(
     spark: SparkSession,
-    lines: DataFrame,
+    invoices: DataFrame,
     algorithm: str,
     out: str,
     ks=SWEEP,
@@ -98,7 +107,7 @@ def train(
     ratio: float = DEFAULTS.elbow_ratio,
     overwrite: bool = False,
 ) -> tuple[DataFrame, mdl.StoredModel]:
-    """The whole training job over purchase lines; returns the centre table and the model.
+    """The whole training job over invoices; returns the centre table and the model.
 
     Writes under ``out``: ``costs`` (algorithm, k, cost), ``model`` (the
     chosen centres, and for bisecting trees the Spark ML model as
@@ -106,7 +115,7 @@ def train(
     replaced only with ``overwrite``.
     """
     mode = "overwrite" if overwrite else "errorifexists"
-    points = stored_points(spark, feat.training_filter(feat.invoice_features(lines)).select("invoice_no", *FEATURES))
+    points = stored_points(spark, invoices.select("invoice_no", *FEATURES))
     costs, fits = cl.sweep(points, algorithm, ks)
     curve = spark.createDataFrame(
         [(algorithm, int(k), float(c)) for k, c in costs], "algorithm string, k int, cost double"
@@ -214,3 +223,57 @@ def monitor(
     invoices = job.completed_invoices(spark, paths)
     kmeans, bisecting = (judged_invoices(invoices, model) for model in models)
     return kmeans.unionByName(bisecting)
+
+
+def promote(spark: SparkSession, root: str, folder: str) -> None:
+    """Put the model stored in ``folder`` in use for jobs that score with ``model_in_use(root)``; earlier ones are kept."""
+    promoted = spark.createDataFrame([(folder,)], "folder string").withColumn("promoted_at", F.current_timestamp())
+    promoted.write.mode("append").parquet(f"{root}/promotions")
+
+
+def model_in_use(spark: SparkSession, root: str) -> mdl.StoredModel:
+    """The model promoted last under ``root``."""
+    last = spark.read.parquet(f"{root}/promotions").orderBy(F.desc("promoted_at")).first()
+    return mdl.load_model(spark, last["folder"])
+
+
+def compare_models(invoices: DataFrame, models: list[mdl.StoredModel]) -> list[tuple[int, float | None, int]]:
+    """Per model: number of ``invoices``, their mean squared distance to the nearest leaf, and how many are anomalous."""
+    found = {m.name: m.nearest_leaf()["distance"] for m in models}
+    row = invoices.select(*[d.alias(name) for name, d in found.items()]).agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(m.name).alias(f"mean_{m.name}") for m in models],
+        *[F.count(F.when(F.col(m.name) > F.lit(float(m.threshold)), 1)).alias(f"over_{m.name}") for m in models],
+    ).first()
+    return [(row["n"], row[f"mean_{m.name}"], row[f"over_{m.name}"]) for m in models]
+
+
+def retrain_and_promote(spark: SparkSession, base: str, cut: dt.datetime = CUT) -> DataFrame:
+    """Train k-means on the history and the feed before ``cut``; it replaces the stored model if it fits the rest better."""
+    from tillwatch.plans import feed
+
+    root = run_folder(spark, "promote")
+    registry, centers = tables.model_registry(spark, base), tables.cluster_centers(spark, base)
+    old = mdl.load_models(registry, centers, [feed.MAIN_KMEANS])[feed.MAIN_KMEANS].check()
+    mdl.save_model(spark, old, f"{root}/{old.name}")
+    promote(spark, root, f"{root}/{old.name}")
+
+    usable = feat.training_filter(feed.invoices(spark, base)).select("invoice_no", *FEATURES, close_ts().alias("close_ts"))
+    usable = materialize(usable)
+    known = _training(spark, base).select("invoice_no", *FEATURES)
+    known = known.unionByName(usable.filter(F.col("close_ts") < F.lit(cut)).drop("close_ts"))
+    train_on(spark, known, "kmeans", f"{root}/kmeans_new")
+    new = load_trained(spark, f"{root}/kmeans_new")
+    new.name = "kmeans_new"
+
+    (n, old_mean, old_over), (_, new_mean, new_over) = compare_models(usable.filter(F.col("close_ts") >= F.lit(cut)), [old, new])
+    better = n > 0 and new_mean < old_mean
+    if better:
+        promote(spark, root, f"{root}/kmeans_new/model")
+    rows = [
+        (m.name, [list(map(float, leaf.center)) for leaf in m.leaves()], float(m.threshold), n, mean, over, used)
+        for m, mean, over, used in ((old, old_mean, old_over, not better), (new, new_mean, new_over, better))
+    ]
+    return spark.createDataFrame(
+        rows, "model_name string, centers array<array<double>>, threshold double, invoices bigint, mean_distance double, "
+        "flagged bigint, in_use boolean",
+    )
