@@ -12,6 +12,7 @@ on (quarter, every codeword within four bits): one key or six.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
@@ -29,6 +30,9 @@ from tillwatch.session import materialize
 GENERATOR = 0b110001110101
 SEED = 42
 MAX_BITS = 3
+#: A text is hashed in blocks of about this size.
+BLOCK_BYTES = 1 << 20
+_GAP = re.compile(rb"\s")
 
 
 def fingerprint(text: str | None, words: int = 3) -> int:
@@ -39,20 +43,38 @@ def fingerprint(text: str | None, words: int = 3) -> int:
     shingle is one shingle; a text without words (or null) has
     fingerprint 0.
     """
-    tokens = (text or "").encode().lower().split()
-    if not tokens:
-        return 0
+    data = (text or "").encode().lower()
+    counts, hashed, held = np.zeros(64, np.int64), 0, []
+    at = 0
+    while at < len(data):
+        # Blocks end between words, so that a very long text is never split up whole.
+        gap = _GAP.search(data, at + BLOCK_BYTES)
+        end = gap.start() if gap else len(data)
+        held += data[at:end].split()
+        at = end
+        if len(held) >= words:
+            counts += _bit_counts(_shingle_hashes(held, words))
+            hashed += len(held) - words + 1
+            held = held[len(held) - words + 1:]
+    if not hashed:
+        if not held:
+            return 0
+        counts, hashed = _bit_counts([xxhash.xxh64_intdigest(b" ".join(held), SEED)]), 1
+    return int(np.packbits(2 * counts > hashed, bitorder="little").view("<i8")[0])
+
+
+def _shingle_hashes(tokens: list[bytes], words: int) -> list[int]:
     joined = b" ".join(tokens)
-    if len(tokens) <= words:
-        hashes = [xxhash.xxh64_intdigest(joined, SEED)]
-    else:
-        gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
-        starts = np.append(0, gaps + 1)[: len(tokens) - words + 1].tolist()
-        ends = np.append(gaps, len(joined))[words - 1:].tolist()
-        hashes = [xxhash.xxh64_intdigest(joined[s:e], SEED) for s, e in zip(starts, ends, strict=True)]
+    gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    starts = np.append(0, gaps + 1)[: len(tokens) - words + 1].tolist()
+    ends = np.append(gaps, len(joined))[words - 1:].tolist()
+    return [xxhash.xxh64_intdigest(joined[s:e], SEED) for s, e in zip(starts, ends, strict=True)]
+
+
+def _bit_counts(hashes: list[int]) -> np.ndarray:
+    """How many of the hashes have each bit set."""
     bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
-    return int(np.packbits(majority, bitorder="little").view("<i8")[0])
+    return bits.sum(axis=0, dtype=np.int64)
 
 
 def fingerprint_column(text: Column, words: int = 3) -> Column:
@@ -150,7 +172,8 @@ def near_duplicates(
     bits lead to, the row's own included.  Null and empty texts have
     fingerprint 0 and link like any other.  Copies of a fingerprint take
     part once, so groups of copies cost nothing.  Rows without an id get
-    the id of their component; other columns are ignored.
+    the id of their component, and repeated rows a row each.  An empty
+    table gives an empty result; other columns are ignored.
     """
     marked = materialize(
         df.select(df[id_col].alias("id"), fingerprint_column(df[text_col], words).alias("print"))
