@@ -5,6 +5,9 @@ folder of tables, and returns documents with the same columns.  Between
 stages the documents are written as Parquet and read again, so a lost
 executor costs one stage at most.  ``doc_id`` identifies a document;
 documents without one are judged but never removed as somebody's copy.
+Rows that repeat both id and text are one document and share one decision.
+Null and empty texts have no language and go in the first stage; an empty
+table stays empty.  Columns of any other name are carried along.
 """
 
 from __future__ import annotations
@@ -34,8 +37,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     network = fit_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
     if not network.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found", language_column(F.col("text"), network)["lang"]).where(F.col("found") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "found")).select(docs.columns)
+    # The document travels as one value, so that none of its columns can clash with the language found.
+    doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    found = docs.select(doc, language_column(docs["text"], network)["lang"].alias("language")).where(F.col("language") != UNKNOWN)
+    lang = F.coalesce(F.col("doc")["lang"], F.col("language")).alias("lang")
+    return found.select([lang if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
