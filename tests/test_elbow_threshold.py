@@ -32,6 +32,15 @@ def test_nth_largest(spark, n, threshold, flagged):
     assert row["threshold"] == threshold and row["flagged"] == flagged
 
 
+def test_several_ranks_in_one_pass(spark):
+    rows = [(name, float(d)) for name, top in (("a", 50), ("b", 3)) for d in range(top) for _ in range(2)]
+    df = spark.createDataFrame(rows, "model_name string, distance double").repartition(5)
+    got = {tuple(r) for r in thr.nth_largest_each(df, {"a": 4, "b": 100}).collect()}
+    assert got == {("a", 4, 48.0), ("b", 100, 0.0)}
+    with pytest.raises(Exception, match="no distances"):
+        thr.nth_largest_each(df, {"a": 1, "c": 1}).collect()
+
+
 def test_threshold_needs_rows(spark):
     df = spark.createDataFrame([], "distance double")
     with pytest.raises(Exception):

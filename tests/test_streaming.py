@@ -48,6 +48,26 @@ def test_busy_number_over_many_small_batches(spark, tmp_path):
     assert got - want == want - got == Counter()
 
 
+def test_running_invoices_after_every_run(spark, tmp_path):
+    rnd = random.Random(12)
+    times = sorted((rnd.randrange(0, 1000, 10), str(rnd.randrange(8))) for _ in range(600))
+    rows = [message(number, i, s, rnd.choice([0.5, 1.25, 3.0])) for i, (s, number) in enumerate(times)]
+    source, paths, open_ones = str(tmp_path / "source"), job.Paths(str(tmp_path)), 0
+    for part in range(4):
+        deliver(spark, rows[part * 150:(part + 1) * 150], source, 1)
+        messages = job.read_messages(spark, source)
+        job.run_until_done([job.start_assembly(spark, messages, paths, watermark_seconds=30, trigger={"availableNow": True})])
+        # Purchases count once no earlier one can come.
+        upto = times[part * 150 + 149][0] - 30
+        known = [r for r, (s, _) in zip(rows, times) if s < upto]
+        got = job.running_invoices(spark, paths).collect()
+        assert Counter(tuple(r)[:-1] for r in got) == expected(spark, known)
+        end = START.replace(tzinfo=None) + dt.timedelta(seconds=upto)
+        assert all(r["closed"] == (end - r["last_updated"] > dt.timedelta(seconds=40)) for r in got)
+        open_ones += sum(not r["closed"] for r in got)
+    assert open_ones > 4
+
+
 def test_invoices_close_on_a_silent_feed(spark, tmp_path):
     rows = [message("1", 0, 0, 1.0), message("1", 1, 40, 2.0), message("2", 2, 50, 1.0), message("1", 3, 90, 1.0)]
     deliver(spark, rows, os.path.join(tmp_path, "feed_messages.parquet"), 1)

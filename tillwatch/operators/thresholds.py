@@ -9,7 +9,7 @@ quantile sketch instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,27 @@ def nth_largest(scored: DataFrame, n: int, value: str = "distance") -> DataFrame
     return agg.select(F.coalesce(_no_rows_error("_rows", "distances"), F.col("threshold")).alias("threshold"))
 
 
+#: Spark stops ranking early, before the shuffle, only up to this many rows per group.
+RANK_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def nth_largest_each(scored: DataFrame, ranks: Mapping[str, int], key: str = "model_name", value: str = "distance") -> DataFrame:
+    """One row per entry of ``ranks``: the ``key``, its rank ``n`` and the n-th largest value, as ``nth_largest`` finds it.
+
+    All keys are ranked in one pass.  Run it with ``RANK_LIMIT`` at the
+    largest rank or more, so that each task passes on only its best rows.
+    """
+    if min(ranks.values()) < 1:
+        raise ValueError("rank must be at least 1")
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(value)))
+    top = scored.select(key, value).withColumn("_rank", place).filter(F.col("_rank") <= max(ranks.values()))
+    wanted = F.broadcast(scored.sparkSession.createDataFrame(list(ranks.items()), f"{key} string, n int"))
+    found = top.join(wanted, key).filter(F.col("_rank") <= F.col("n")).groupBy(key).agg(F.min(value).alias("threshold"))
+    none = F.raise_error(F.lit("no distances to calibrate a threshold on"))
+    threshold = F.when(F.col("threshold").isNull(), none).otherwise(F.col("threshold"))
+    return wanted.join(found, key, "left").select(key, "n", threshold.alias("threshold"))
+
+
 def thresholds_at_ranks(scored: DataFrame, ranks: Sequence[int], value: str = "distance") -> DataFrame:
     """For each rank n: the n-th largest value and how many values lie strictly above it.
 

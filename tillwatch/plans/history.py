@@ -14,7 +14,7 @@ from tillwatch.functions.hour import invoice_hour, invoice_hour_offset
 from tillwatch.operators import features as feat
 from tillwatch.operators import models as mdl
 from tillwatch.operators import thresholds as thr
-from tillwatch.session import run_folder, written
+from tillwatch.session import run_folder, setting, written
 from tillwatch.sources import tables
 
 MAIN_KMEANS = "kmeans_main"
@@ -150,27 +150,11 @@ def clustering_cost(spark: SparkSession, base: str) -> DataFrame:
 
 
 def anomaly_threshold(spark: SparkSession, base: str) -> DataFrame:
-    """Each model's threshold recalibrated at its own rank from the training invoices.
-
-    The per-model top-k lists share one aggregation of the purchase lines:
-    the identical shuffle under every branch is planned once and reused.
-    """
-    models = _models(spark, base)
-    training = _training(spark, base)
-    parts = []
-    for name in sorted(models):
-        m = models[name]
-        n = m.distance_rank or DEFAULTS.threshold_rank
-        scored = mdl.score(training, m, keep=[])
-        parts.append(
-            thr.nth_largest(scored, n).select(
-                F.lit(name).alias("model_name"), F.lit(n).cast("int").alias("n"), "threshold"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return write_thresholds(out, run_folder(spark, "thresholds"))
+    """Each model's threshold recalibrated at its own rank from the training invoices, all in one pass."""
+    scored, models = _scored_all(spark, base)
+    ranks = {name: m.distance_rank or DEFAULTS.threshold_rank for name, m in models.items()}
+    with setting(spark, thr.RANK_LIMIT, max(ranks.values())):
+        return write_thresholds(thr.nth_largest_each(scored, ranks), run_folder(spark, "thresholds"))
 
 
 def write_thresholds(thresholds: DataFrame, folder: str) -> DataFrame:

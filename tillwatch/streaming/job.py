@@ -146,6 +146,19 @@ def completed_invoices(spark: SparkSession, paths: Paths, *more: str) -> DataFra
     return assembly_table(spark, paths, "invoice").select(*INVOICE_COLUMNS, *more)
 
 
+def running_invoices(spark: SparkSession, paths: Paths, *more: str) -> DataFrame:
+    """Every invoice that the stream has begun, with its totals after the last batch, and whether it is ``closed``.
+
+    A batch adds a row for each open invoice that it changed.  An
+    invoice's totals only grow, so the row with most lines is its latest.
+    """
+    known = [c for c in INVOICE_COLUMNS if c not in ("invoice_no", "first_ts")]
+    rows = [assembly_table(spark, paths, kind).withColumn("closed", F.lit(kind == "invoice")) for kind in ("running", "invoice")]
+    latest = F.max(F.struct("lines", "closed", *[c for c in known if c != "lines"], *more)).alias("latest")
+    found = rows[0].unionByName(rows[1]).groupBy("invoice_no", "first_ts").agg(latest).select("invoice_no", "first_ts", "latest.*")
+    return found.select(*INVOICE_COLUMNS, *more, "closed")
+
+
 def invoices_in_state(spark: SparkSession, paths: Paths, until: dt.datetime) -> DataFrame:
     """What the stopped ``assemble`` query remembers at ``until``, read from its checkpoint, which stays as it is."""
     checkpoint = paths.checkpoint("assemble")
