@@ -75,6 +75,12 @@ def test_licence_text_without_a_long_sentence(label, first, last):
     assert got["spans"][0]["cover"] == pytest.approx(len(split_words(rest)) / len(split_words(text)), abs=0.02)
 
 
+@pytest.mark.parametrize("label, text", TEMPLATES)
+def test_licences_are_told_apart(label, text):
+    got = LicenceAutomaton(PHRASES, TEMPLATES).scan(f"Some prose before. {text} And after.")
+    assert got["labels"] == [label] and got["score"] == 1
+
+
 def test_query_joins_labels(spark, table, tmp_path):
     table([(1, "MIT License or Apache License")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     got = licensed_documents(spark, str(tmp_path)).first()

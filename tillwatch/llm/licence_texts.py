@@ -33,6 +33,40 @@ TEMPLATES = [
     with the distribution."""),
     ("mpl", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
     was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE
+    SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+    IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+    INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
+    AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+    PERFORMANCE OF THIS SOFTWARE."""),
+    ("zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors
+    be held liable for any damages arising from the use of this software. Permission is granted to anyone to use this
+    software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to
+    the following restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you
+    wrote the original software. If you use this software in a product, an acknowledgment in the product documentation
+    would be appreciated but is not required. 2. Altered source versions must be plainly marked as such, and must not be
+    misrepresented as being the original software. 3. This notice may not be removed or altered from any source
+    distribution."""),
+    ("boost", """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+    software and accompanying documentation covered by this license (the "Software") to use, reproduce, display,
+    distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit
+    third-parties to whom the Software is furnished to do so, all subject to the following: The copyright notices in the
+    Software and this entire statement, including the above license grant, this restriction and the following disclaimer,
+    must be included in all copies of the Software, in whole or in part, and all derivative works of the Software, unless
+    such copies or derivative works are solely in the form of machine-executable object code generated by a source
+    language processor."""),
+    ("unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+    modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+    for any purpose, commercial or non-commercial, and by any means."""),
+    ("epl", """This program and the accompanying materials are made available under the terms of the Eclipse Public
+    License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"""),
+    ("ofl", """This Font Software is licensed under the SIL Open Font License, Version 1.1. This license is copied below,
+    and is also available with a FAQ at"""),
+    ("cc0", """The person who associated a work with this deed has dedicated the work to the public domain by waiving all
+    of his or her rights to the work worldwide under copyright law, including all related and neighboring rights, to the
+    extent allowed by law. You can copy, modify, distribute and perform the work, even for commercial purposes, all
+    without asking permission."""),
     ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("cc", "Licensed under CC BY 4.0."),
     ("cc", "Licensed under CC BY-SA 4.0."),
