@@ -9,7 +9,7 @@ from tillwatch.operators import assembly, feed
 from tillwatch.plans import delivery
 from tillwatch.sources import tables
 from tillwatch.streaming import job
-from tillwatch.streaming.assembler import end_of_input_record
+from tillwatch.streaming.assembler import BUCKETS, end_of_input_record
 
 START = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
 
@@ -48,6 +48,18 @@ def test_busy_number_over_many_small_batches(spark, tmp_path):
     assert got - want == want - got == Counter()
 
 
+def test_state_is_kept_per_bucket_not_per_number(spark, tmp_path):
+    rows = [message(str(i % 1500), i, i // 100, 1.0) for i in range(3000)]
+    source, paths = str(tmp_path / "source"), job.Paths(str(tmp_path))
+    deliver(spark, rows, source, 1)
+    query = job.start_assembly(spark, job.read_messages(spark, source), paths, trigger={"availableNow": True})
+    job.run_until_done([query])
+    kept = [o["numRowsTotal"] for b in query.recentProgress for o in b["stateOperators"] if "State" in o["operatorName"]]
+    assert 0 < max(kept) <= BUCKETS
+    found = job.invoices_in_state(spark, paths, START + dt.timedelta(seconds=30)).collect()
+    assert Counter(r["lines"] for r in found) == {2: 1500}
+
+
 def test_running_invoices_after_every_run(spark, tmp_path):
     rnd = random.Random(12)
     times = sorted((rnd.randrange(0, 1000, 10), str(rnd.randrange(8))) for _ in range(600))
