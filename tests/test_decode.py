@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from tillwatch.functions.csvline import FIELD_PATTERN, LINE_PATTERN, split_fields
 from tillwatch.operators.feed import decode_purchases, feed_rejects
 
 # Message values made up for the test, one per decoding rule.
@@ -50,3 +53,11 @@ def test_very_long_lines(spark):
     records = spark.createDataFrame([("k", v, "purchases", 0, i, None) for i, v in enumerate(values)], schema)
     assert [r["description"] == long for r in decode_purchases(records).collect()] == [True]
     assert [r["reason"] for r in feed_rejects(records).orderBy("offset").collect()] == ["field_count"] * 3
+
+
+def test_lines_without_quotes_are_split_as_the_pattern_says(spark):
+    # Made up: empty fields at either end, spaces, line breaks.
+    values = ["", ",", " , a ,,", "a,b\n", "\n,x", "a", ",,,,,,,", " ", 'a,"b,c",d', 'a,"b', None]
+    lines = spark.createDataFrame([(v,) for v in values], "value string")
+    pattern = F.when(F.col("value").rlike(LINE_PATTERN), F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(FIELD_PATTERN), 1))
+    assert [r[0] == r[1] for r in lines.select(split_fields(F.col("value")), pattern).collect()] == [True] * len(values)
