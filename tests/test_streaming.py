@@ -60,6 +60,29 @@ def test_state_is_kept_per_bucket_not_per_number(spark, tmp_path):
     assert Counter(r["lines"] for r in found) == {2: 1500}
 
 
+def test_repeated_records_count_once_without_a_state_per_record(spark, tmp_path):
+    rows = [message(str(i % 700), i, i // 100, 1.0) for i in range(2100)]
+    source, paths = str(tmp_path / "source"), job.Paths(str(tmp_path))
+    # Some records come twice in a batch, and all of them again in the next.
+    for part in (rows + rows[:300], rows + [end_of_input_record(START + dt.timedelta(days=2))]):
+        deliver(spark, part, source, 1)
+        query = job.start_assembly(spark, job.read_messages(spark, source), paths, trigger={"availableNow": True})
+        job.run_until_done([query])
+        assert all(o["numRowsTotal"] <= BUCKETS for b in query.recentProgress for o in b["stateOperators"])
+    assert Counter(map(tuple, job.completed_invoices(spark, paths).collect())) == expected(spark, rows)
+    outcomes = Counter(r["outcome"] for r in job.record_outcomes(spark, paths).collect())
+    assert outcomes == {"accepted": 2100}
+
+
+def test_what_became_of_purchases_is_written_as_lists(spark, tmp_path):
+    rows = [message(str(i % 10), i, i // 10, 1.0) for i in range(1000)]
+    source, paths = str(tmp_path / "source"), job.Paths(str(tmp_path))
+    deliver(spark, rows + [end_of_input_record(START + dt.timedelta(days=2))], source, 1)
+    job.run_until_done([job.start_assembly(spark, job.read_messages(spark, source), paths, trigger={"availableNow": True})])
+    assert job.assembly_table(spark, paths, "taken").count() <= 10
+    assert job.assembly_table(spark, paths, "moment").count() == 10
+
+
 def test_running_invoices_after_every_run(spark, tmp_path):
     rnd = random.Random(12)
     times = sorted((rnd.randrange(0, 1000, 10), str(rnd.randrange(8))) for _ in range(600))
