@@ -1,6 +1,7 @@
 """Training queries over the stored history against plain Python over the same invoices."""
 
 import os
+import threading
 
 import pytest
 
@@ -65,3 +66,10 @@ def test_feed_scored_with_a_fresh_model(spark, base):
     flagged = [r["distance"] for r in got.values() if r["anomalous"]]
     rest = [r["distance"] for r in got.values() if not r["anomalous"]]
     assert min(flagged, default=float("inf")) > max(rest, default=0.0)
+
+
+def test_both_models_are_trained_side_by_side(monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+    monkeypatch.setattr(training, "train", lambda *args, **options: both.wait())
+    monkeypatch.setattr(training, "load_trained", lambda spark, folder: folder)
+    assert training.retrain(None, None, "out") == ("out/kmeans", "out/bisecting")
