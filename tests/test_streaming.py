@@ -5,11 +5,14 @@ import os
 import random
 from collections import Counter
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from tillwatch.operators import assembly, feed
 from tillwatch.plans import delivery
 from tillwatch.sources import tables
 from tillwatch.streaming import job
-from tillwatch.streaming.assembler import BUCKETS, end_of_input_record
+from tillwatch.streaming.assembler import BUCKETS, _new_totals, by_moment, end_of_input_record, price_units
 
 START = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
 
@@ -83,6 +86,44 @@ def test_what_became_of_purchases_is_written_as_lists(spark, tmp_path):
     assert job.assembly_table(spark, paths, "moment").count() == 10
 
 
+def test_records_are_written_without_the_columns_of_invoices(spark, tmp_path):
+    rows = [message(str(i % 10), i, i // 10, 1.0) for i in range(200)]
+    source, paths = str(tmp_path / "source"), job.Paths(str(tmp_path))
+    deliver(spark, rows, source, 1)
+    job.run_until_done([job.start_assembly(spark, job.read_messages(spark, source), paths, trigger={"availableNow": True})])
+    written = spark.read.parquet(paths.table("assembly")).filter("kind = 'purchase'")
+    assert written.filter("found is null").count() == 200
+
+
+def test_prices_in_units_are_those_of_decimals(spark):
+    rnd = random.Random(3)
+    prices = [0.0, -0.0, 0.07, -12.3, 1.00005, 2.0**-10, 2.0**34, 1e11 + 0.1, 123456789012.3456, 1e13, 1e15, 1e300, float("inf")]
+    prices += [rnd.choice([1, -1]) * round(rnd.random() * 10 ** rnd.randrange(12), rnd.randrange(6)) for _ in range(3000)]
+    exact = F.col("p").try_cast("decimal(18,4)")
+    units, odd = price_units(F.col("p"))
+    found = spark.createDataFrame([(p,) for p in prices], "p double").select(
+        "p", units.alias("units"), odd.alias("odd"), F.coalesce((exact * 10000).cast("long"), F.lit(0)).alias("want"),
+        (~exact.cast("double").eqNullSafe(F.col("p"))).alias("inexact"),
+    )
+    assert found.filter("units != want or odd != inexact").collect() == []
+
+
+def test_totals_that_meet_begin_with_their_first_record():
+    rnd = random.Random(8)
+    rows = [(str(rnd.randrange(4)), rnd.randrange(30), rnd.randrange(3), i) for i in range(90)]
+    rnd.shuffle(rows)
+    batch = pd.DataFrame(rows, columns=["invoice_no", "us", "partition", "offset"]).assign(
+        topic="purchases", units=1, unit_price=0.0001, quantity=1, odd=False, invoice_hour=8.0, customer_id=""
+    )
+    batch["customer_id"] = batch["offset"].astype(str)
+    want = {}
+    for number, us, _, offset in sorted(rows, key=lambda r: (r[2], r[3])):
+        first, lines = want.get((number, us), (str(offset), 0))
+        want[number, us] = first, lines + 1
+    got = by_moment(_new_totals(batch, 0))
+    assert {(r.invoice_no, r.us): (r.customer, r.lines) for r in got.itertuples()} == want and len(got) == len(want)
+
+
 def test_running_invoices_after_every_run(spark, tmp_path):
     rnd = random.Random(12)
     times = sorted((rnd.randrange(0, 1000, 10), str(rnd.randrange(8))) for _ in range(600))
