@@ -12,7 +12,9 @@ from tillwatch.operators import assembly, feed
 from tillwatch.plans import delivery
 from tillwatch.sources import tables
 from tillwatch.streaming import job
-from tillwatch.streaming.assembler import BUCKETS, _new_totals, by_moment, end_of_input_record, price_units
+from tillwatch.streaming.assembler import (
+    BUCKETS, TOTAL, _new_totals, added_up, by_moment, end_of_input_record, price_units,
+)
 
 START = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
 
@@ -124,6 +126,18 @@ def test_totals_that_meet_begin_with_their_first_record():
     assert {(r.invoice_no, r.us): (r.customer, r.lines) for r in got.itertuples()} == want and len(got) == len(want)
 
 
+def test_only_totals_that_meet_are_summed():
+    rnd = random.Random(9)
+    numbers = [rnd.randrange(60) for _ in range(90)]
+    totals = pd.DataFrame({c: range(90) for c in TOTAL.names}).assign(invoice_no=[str(n) for n in numbers], topic="purchases", low=-1.0)
+    codes, topics = pd.factorize(totals["invoice_no"])[0], pd.factorize(totals["topic"])[0]
+    got, firsts, sizes = added_up(totals, codes, topics)
+    groups = totals.groupby("invoice_no", sort=False)
+    assert got["invoice_no"].tolist() == list(groups.groups) and sizes.tolist() == groups.size().tolist()
+    assert got["lines"].tolist() == groups["lines"].sum().tolist() and got["high"].tolist() == groups["high"].max().tolist()
+    assert got["us"].tolist() == groups["us"].min().tolist() == firsts.tolist() and set(got["low"]) == {-1.0}
+
+
 def test_running_invoices_after_every_run(spark, tmp_path):
     rnd = random.Random(12)
     times = sorted((rnd.randrange(0, 1000, 10), str(rnd.randrange(8))) for _ in range(600))
