@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import assembly, feed
 from tillwatch.plans import delivery
+from tillwatch.session import setting
 from tillwatch.sources import tables
 from tillwatch.streaming import job
 from tillwatch.streaming.assembler import (
-    BUCKETS, TOTAL, _new_totals, added_up, by_moment, end_of_input_record, price_units,
+    BUCKETS, STORED_PARTS, TOTAL, _new_totals, added_up, by_moment, end_of_input_record, price_units,
 )
 
 START = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
@@ -138,6 +139,18 @@ def test_only_totals_that_meet_are_summed():
     assert got["us"].tolist() == groups["us"].min().tolist() == firsts.tolist() and set(got["low"]) == {-1.0}
 
 
+def test_state_is_stored_in_few_parts(spark, tmp_path):
+    rows = [message(str(i), i, i // 100, 1.0) for i in range(300)] + [end_of_input_record(START + dt.timedelta(days=2))]
+    source, paths = str(tmp_path / "source"), job.Paths(str(tmp_path))
+    deliver(spark, rows, source, 1)
+    with setting(spark, "spark.sql.shuffle.partitions", 150):
+        job.run_until_done([job.start_assembly(spark, job.read_messages(spark, source), paths, trigger={"availableNow": True})])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "150"
+    kept = spark.read.format("state-metadata").load(paths.checkpoint("assemble")).agg(F.max("numPartitions")).first()[0]
+    assert kept == max(STORED_PARTS, spark.sparkContext.defaultParallelism)
+    assert job.completed_invoices(spark, paths).count() == 300
+
+
 def test_running_invoices_after_every_run(spark, tmp_path):
     rnd = random.Random(12)
     times = sorted((rnd.randrange(0, 1000, 10), str(rnd.randrange(8))) for _ in range(600))
