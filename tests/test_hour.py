@@ -17,6 +17,10 @@ CASES = [
     ("bad", -1.0, -1.0),
     ("11/2/2026 99:99", 99.0, 99.0),
     ("x 123:45", -1.0, -1.0),
+    ("6:38", -1.0, -1.0),
+    ("11/2/2026 6", -1.0, 6.0),
+    ("11/2/2026 -6:38", -1.0, -6.0),
+    ("11/2/2026 x: 7:38", 7.0, -1.0),
 ]
 
 
