@@ -1,7 +1,11 @@
+import datetime as dt
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tillwatch.functions.csvline import FIELD_PATTERN, LINE_PATTERN, split_fields
-from tillwatch.operators.feed import decode_purchases, feed_rejects
+from tillwatch.operators.feed import decode_purchases, distinct_records, feed_rejects
+from tillwatch.session import setting
 
 # Message values made up for the test, one per decoding rule.
 VALUES = [
@@ -61,3 +65,39 @@ def test_lines_without_quotes_are_split_as_the_pattern_says(spark):
     lines = spark.createDataFrame([(v,) for v in values], "value string")
     pattern = F.when(F.col("value").rlike(LINE_PATTERN), F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(FIELD_PATTERN), 1))
     assert [r[0] == r[1] for r in lines.select(split_fields(F.col("value")), pattern).collect()] == [True] * len(values)
+
+
+RECORD = "key string, value string, topic string, partition int, offset long, msg_ts timestamp"
+START = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+
+
+def test_copies_of_a_record_are_one_record(spark):
+    # Records made up for the test: copies, an offset used twice, and missing values.
+    once = [
+        ("1", "a", "purchases", 0, 1, START),
+        ("1", "b", "purchases", 0, 1, START),
+        ("1", "a", "purchases", 1, 1, START),
+        ("1", "a", "purchases", 0, 2, START),
+        ("1", "a", "purchases", 0, 1, START + dt.timedelta(seconds=1)),
+        (None, "a", "purchases", 0, 1, START),
+        ("1", None, "purchases", 0, 1, START),
+        ("1", "a", "purchases", None, None, None),
+    ]
+    others = [("1", "a", "returns", 0, 1, START), ("1", "a", None, 0, 1, START)]
+    messages = spark.createDataFrame(once * 3 + others, RECORD).repartition(5)
+    got = distinct_records(messages)
+    assert got.columns == messages.columns
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, spark.createDataFrame(once, RECORD).collect()))
+    assert distinct_records(messages.limit(0)).count() == 0
+
+
+def test_lines_of_an_invoice_meet_when_copies_do(spark):
+    """Else totals per invoice and time slice would have a row for nearly every line."""
+    rows = [(str(i % 20), f"{i % 20},{i}", "purchases", i % 3, i, START + dt.timedelta(seconds=i % 40)) for i in range(400)]
+    later = [(k, v, t, p, o + 400, at + dt.timedelta(hours=h)) for h in range(1, 20) for k, v, t, p, o, at in rows if k == "7"]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = distinct_records(spark.createDataFrame(rows + later, RECORD))
+        places = found.select("key", F.date_trunc("hour", "msg_ts").alias("hour"), F.spark_partition_id().alias("place")).distinct()
+        places = places.collect()
+    assert len(places) == 20 + 19
+    assert len({r["place"] for r in places if r["key"] == "7"}) > 1, "a busy key is spread"

cancellation_counts: bring the lines of an invoice together when copies are dropped

Symptom: cancellation_counts shuffled 429 MB over a feed of 0.08 GB (3.2 million records), more than five times what it reads.
Evidence: Dropping copied records dealt them out by a hash of the whole row, so the lines of an invoice lay in many tasks. The totals per invoice and time slice then hardly combined: 1.9 million rows (165 MB) were sent on for 323,000 totals.
Fix: distinct_records deals records out by key and 40-second slice and drops copies there. The topic, the same in every row, is left out of the shuffle. Any other key gives the same result with less saving, and a busy key is spread over its slices. Copies inside one file are now dropped after the shuffle, not before it. All queries over the feed gain from this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 837 -> 658 s, shuffle 5.71 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 3727 -> 2857 s, shuffle 42.06 -> 23.72 GB, spill 0.00 -> 0.00 GB, read 9.34 -> 9.34 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 827 -> 730 s, shuffle 5.70 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.config import DEFAULTS
 from tillwatch.functions.csvline import FIELD_NAMES, REASONS, reason_from_fields, split_fields, unquote
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -18,9 +19,15 @@ def distinct_records(messages: DataFrame, topic: str = "purchases") -> DataFrame
     A record exported twice is one record; a producer retry (same key and
     value at a new offset) is a different record and stays.
     """
-    # Copies of a record are equal in every column, so a distinct over the
-    # whole row (a hash aggregation) removes them.
-    return messages.filter(F.col("topic") == topic).distinct()
+    # Copies of a record are equal in every column.  They meet by key and time
+    # slice, where the lines of an invoice usually meet too: totals per invoice
+    # then shrink before they are sent on.  A busy key is spread over its slices.
+    near = [F.col("key"), minute_of(F.col("msg_ts"), DEFAULTS.gap_seconds)]
+    found = messages.filter(F.col("topic") == topic).drop("topic").repartition(*near)
+    # Rows are sorted by offset first, which tells most of them apart at once.
+    copies = Window.partitionBy("offset", *[c for c in found.columns if c != "offset"], near[1]).orderBy("offset")
+    first = found.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1")
+    return first.withColumn("topic", F.lit(topic)).select(messages.columns)
 
 
 def minute_of(ts: Column, seconds: int = 60) -> Column:
