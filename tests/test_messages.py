@@ -41,15 +41,18 @@ def test_cancellation_message(spark):
     assert sorted(map(tuple, got)) == [("0", "Facturas canceladas en 8 minutos: 0"), ("12", "Facturas canceladas en 8 minutos: 12")]
 
 
-def test_restated_invoice(spark):
+def test_restated_invoice(spark, capsys):
     # Two lines in time, one 70 s after them that is dropped, and one that opens a new invoice.
     lines = [("1", 0, 1.0), ("1", 30, 3.0), ("1", 100, 8.0), ("1", 700, 1.0), ("2", 5, 1.0)]
     rows = [(no, 0, i, START + dt.timedelta(seconds=s), 2, price, "11/2/2026 8:00", "7") for i, (no, s, price) in enumerate(lines)]
     purchases = spark.createDataFrame(rows, """invoice_no string, partition int, offset long, event_ts timestamp,
         quantity int, unit_price double, invoice_date string, customer_id string""")
-    (got,) = review.restated_invoices(purchases, MODEL).collect()
+    restated = review.restated_invoices(purchases, MODEL)
+    (got,) = restated.collect()
     # Before: exactly the centre.  After: mean 4 instead of 2, largest price 8 instead of 3, 6 items instead of 4.
     assert tuple(got)[0] == "1" and tuple(got)[2:] == (1, 3, 6.0, 4.0, 1.0, 8.0, 0.0, 33.0, False, True)
+    restated.explain()
+    assert "invoice_date" not in capsys.readouterr().out, "late lines are looked up once, not by each step that needs their totals"
 
 
 def test_anomaly_cases(spark):

restate_late_invoices: look up late lines once

Symptom: restate_late_invoices shuffled 394 MB over a feed of 0.08 GB and read 572 MB of shuffled rows.
Evidence: Three later steps need the totals of late lines or the invoices they belong to. Each worked them out again, so 1.9 million feed records were read from the shuffle, cleared of copies and decoded three times for 49,000 late lines of 4,700 invoices.
Fix: The totals of late lines, and the invoices that lost any, are stored once and read by the steps that follow. Both have at most a row per invoice with late lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1446 -> 958 s, shuffle 8.06 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 7294 -> 3937 s, shuffle 57.42 -> 33.60 GB, spill 0.00 -> 0.00 GB, read 14.02 -> 14.02 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 1347 -> 968 s, shuffle 8.18 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -9,6 +9,7 @@ from tillwatch.config import DEFAULTS, FEATURES
 from tillwatch.operators.assembly import Assembly
 from tillwatch.operators.models import StoredModel
 from tillwatch.operators.sessions import US, merged, summary, totals
+from tillwatch.session import materialize
 
 
 def restated_invoices(
@@ -28,10 +29,10 @@ def restated_invoices(
     assembly = Assembly(purchases, gap_seconds, retention_seconds)
     # Seconds are whole microseconds as a double; rounding gives them back exactly.
     owner = F.col("_us") - F.round(F.col("gap_seconds") * US).cast("long")
-    late = totals(assembly.dropped().withColumn("_last_us", owner), keys)
+    late = materialize(totals(assembly.dropped().withColumn("_last_us", owner), keys))
     invoices = merged(assembly.accepted(), ["invoice_no", "session_no"])
     invoices = invoices.withColumn("_last_us", F.unix_micros("last_updated")).drop("session_no")
-    hit = invoices.join(late.select(*keys, F.col("lines").alias("dropped_lines")), keys)
+    hit = materialize(invoices.join(late.select(*keys, F.col("lines").alias("dropped_lines")), keys))
     whole = summary(merged(hit.drop("dropped_lines").unionByName(late), keys), keys)
 
     distance = model.nearest_leaf()["distance"]
