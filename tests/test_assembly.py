@@ -117,6 +117,12 @@ def test_slices_do_not_change_invoices(spark, batch_seconds):
     assert {(*key, lines) for key, lines in last.items()} == want
 
 
+def test_batches_are_merged_where_they_are_added_up(spark, capsys):
+    assembly.running_invoice_state(purchases(spark, _random_rows(7))).explain()
+    after_parts, parts = capsys.readouterr().out.split("Union", 1)
+    assert parts and after_parts.count("Exchange") == 1
+
+
 def test_sessions_and_silences_match_a_sorted_walk(spark):
     rows = _random_rows(8)
     times = {}

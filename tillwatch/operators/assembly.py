running_invoice_state: merge the parts of a batch where they are added up

Symptom: running_invoice_state shuffled 383 MB over a feed of 0.08 GB.
Evidence: Totals were shuffled by invoice and batch to merge the parts of a batch, then by invoice to add up its batches. Nearly every batch has one part, so the first shuffle sent 466,000 rows (43 MB) and merged almost none.
Fix: Parts are dealt out by invoice once. Merging leaves them in the order that adding up needs, so a sort goes too. A task gets the parts of the same invoices as before. invoice_init gains in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 708 s, shuffle 6.56 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 4467 -> 3308 s, shuffle 49.91 -> 29.21 GB, spill 0.00 -> 0.00 GB, read 9.34 -> 9.34 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 859 -> 792 s, shuffle 6.55 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -186,6 +186,8 @@ def _accepted_by_batch(purchases: DataFrame, batch_seconds: int, gap_seconds: in
     """Totals of the accepted purchases per invoice and batch, ``_part`` being the start of the batch."""
     parts = Assembly(purchases, gap_seconds, retention_seconds, batch_seconds).accepted()
     parts = parts.withColumn("_part", slice_start(F.col("_part"), batch_seconds * US))
+    # There are few parts per batch, so they go where a window over the invoice needs them, and are merged there.
+    parts = parts.repartition("invoice_no", "session_no")
     return merged(parts, ["invoice_no", "session_no", "_part"])
 
 
